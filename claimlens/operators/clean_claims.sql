@@ -1,0 +1,86 @@
+-- Cleaned, pseudonymised claims (32 columns) computed directly from claim_export.
+WITH raw AS (
+    SELECT CASE WHEN COLUMNS(*) IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan',
+                                    'None', '<NA>', '#N/A')
+                THEN NULL ELSE COLUMNS(*) END
+    FROM claim_export
+),
+dated AS (
+    SELECT *,
+        COALESCE(
+            CASE WHEN regexp_full_match(claim_date, '\d{2}/\d{2}/\d{4}')
+                 THEN try_strptime(claim_date, '%d/%m/%Y') END,
+            CASE WHEN regexp_full_match(claim_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                 THEN try_strptime(claim_date, '%d/%m/%Y %H:%M') END,
+            CASE WHEN regexp_full_match(claim_date, '\d{4}-\d{2}-\d{2}')
+                 THEN try_strptime(claim_date, '%Y-%m-%d') END,
+            CASE WHEN regexp_full_match(claim_date, '\d{2}-\d{2}-\d{4}')
+                 THEN try_strptime(claim_date, '%d-%m-%Y') END) AS claim_ts,
+        COALESCE(
+            CASE WHEN regexp_full_match(service_date, '\d{2}/\d{2}/\d{4}')
+                 THEN try_strptime(service_date, '%d/%m/%Y') END,
+            CASE WHEN regexp_full_match(service_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                 THEN try_strptime(service_date, '%d/%m/%Y %H:%M') END,
+            CASE WHEN regexp_full_match(service_date, '\d{4}-\d{2}-\d{2}')
+                 THEN try_strptime(service_date, '%Y-%m-%d') END,
+            CASE WHEN regexp_full_match(service_date, '\d{2}-\d{2}-\d{4}')
+                 THEN try_strptime(service_date, '%d-%m-%Y') END) AS service_ts,
+        COALESCE(
+            CASE WHEN regexp_full_match(claim_audit_date, '\d{2}/\d{2}/\d{4}')
+                 THEN try_strptime(claim_audit_date, '%d/%m/%Y') END,
+            CASE WHEN regexp_full_match(claim_audit_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+                 THEN try_strptime(claim_audit_date, '%d/%m/%Y %H:%M') END,
+            CASE WHEN regexp_full_match(claim_audit_date, '\d{4}-\d{2}-\d{2}')
+                 THEN try_strptime(claim_audit_date, '%Y-%m-%d') END,
+            CASE WHEN regexp_full_match(claim_audit_date, '\d{2}-\d{2}-\d{4}')
+                 THEN try_strptime(claim_audit_date, '%d-%m-%Y') END,
+            CASE WHEN regexp_full_match(claim_audit_date, '\d+(\.\d+)?')
+                      AND TRY_CAST(claim_audit_date AS DECIMAL(38, 12)) BETWEEN 1 AND 2958465
+                 THEN TIMESTAMP '1899-12-30 00:00:00' + to_microseconds(CAST(round(
+                      TRY_CAST(claim_audit_date AS DECIMAL(38, 12)) * 86400000000) AS BIGINT)) END
+        ) AS audit_ts
+    FROM raw
+),
+converted AS (
+    SELECT
+        COALESCE(substr(sha256(membership_no), 1, 12), 'unknown') AS hash_membership_no,
+        COALESCE(substr(sha256(invoice_number), 1, 12), 'unknown') AS hash_invoice_no,
+        COALESCE(substr(sha256(claim_no), 1, 12), 'unknown') AS hash_claim_no,
+        COALESCE(substr(sha256(policy_code), 1, 12), 'unknown') AS hash_policy_code,
+        plan_name, payee, claim_ts AS claim_date, claim_type, claim_sub_type, payment_from,
+        provider_name, service, diagnosis_code, diagnosis,
+        CASE WHEN regexp_full_match(regexp_replace(replace(replace(invoice_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d+)?')
+             THEN CAST(regexp_replace(replace(replace(invoice_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS invoice_amount,
+        CASE WHEN regexp_full_match(regexp_replace(replace(replace(settled_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d+)?')
+             THEN CAST(regexp_replace(replace(replace(settled_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS settled_amount,
+        CASE WHEN regexp_full_match(regexp_replace(replace(replace(inv_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d+)?')
+             THEN CAST(regexp_replace(replace(replace(inv_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS inv_amount,
+        CASE WHEN regexp_full_match(regexp_replace(replace(replace(payable_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g'), '[+-]?\d+(\.\d+)?')
+             THEN CAST(regexp_replace(replace(replace(payable_amount, ',', ''), 'KES', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS payable_amount,
+        prod_currency, inv_currency, notes, group_name, icd_code, benefit_code, doctor, status,
+        audit_ts AS claim_audit_date,
+        COALESCE(service_ts, claim_ts) AS service_date,
+        CAST(service_ts IS NULL AS INTEGER) AS service_date_invalid
+    FROM dated
+),
+deduplicated AS (
+    SELECT DISTINCT * FROM converted
+)
+SELECT
+    hash_membership_no, hash_invoice_no, hash_claim_no, hash_policy_code,
+    COALESCE(plan_name, 'UNKNOWN') AS plan_name,
+    COALESCE(payee, 'UNKNOWN') AS payee,
+    claim_date, claim_type, claim_sub_type, payment_from, provider_name, service,
+    COALESCE(diagnosis_code, 'OTHERS') AS diagnosis_code,
+    COALESCE(diagnosis, 'UNKNOWN') AS diagnosis,
+    invoice_amount, settled_amount, inv_amount, payable_amount, prod_currency, inv_currency,
+    COALESCE(notes, '') AS notes,
+    COALESCE(group_name, 'INDIVIDUAL') AS group_name,
+    COALESCE(icd_code, 'UNKNOWN') AS icd_code,
+    benefit_code, status, claim_audit_date, service_date, service_date_invalid,
+    invoice_amount - inv_amount AS amount_adjustment,
+    CASE WHEN COALESCE(invoice_amount = inv_amount, FALSE) THEN 0 ELSE 1 END AS had_pre_audit_adjustment,
+    CASE WHEN settled_amount < invoice_amount * 0.80 THEN 1 ELSE 0 END AS is_suspicious,
+    CAST(icd_code IS NULL AS INTEGER) AS icd_code_missing
+FROM deduplicated
+WHERE prod_currency = 'KES' AND inv_currency = 'KES' AND benefit_code IS NOT NULL
