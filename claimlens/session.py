@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``. Only a caller that owns th
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,19 @@ def build_session(master: str | None = None, app_name: str = "claimlens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; an error when the session names none."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local-mode session without one (a test or a laptop run) gets a fresh folder of its own;
+    on a cluster a missing setting is an error, since a machine-local folder is not shared.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for lineage cuts"
-        )
-    return path
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="claimlens-checkpoints-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for lineage cuts")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
