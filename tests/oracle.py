@@ -54,12 +54,12 @@ def _norm(value, digits: int):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), digits)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 
