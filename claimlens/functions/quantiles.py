@@ -70,12 +70,27 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     plan = plan.cache()
     targets = (plan.select(*by, "_lo", "_hi", "n",
                            F.explode(F.array_distinct(F.array("_r_lo", "_r_hi"))).alias("_rank"))
-                   .distinct()
-                   .withColumn("_below", F.lit(0).cast(T.LongType()))
-                   .withColumn("_cand", F.col("n")))
-    targets = targets.cache()
-    n_targets = targets.count()
+                   .distinct())
+    resolved = _values_at_ranks(vals, targets, by, max_final_rows, bins, max_rounds)
 
+    lo = resolved.withColumnRenamed("_rank", "_r_lo").withColumnRenamed("_value", "_v_lo")
+    hi = resolved.withColumnRenamed("_rank", "_r_hi").withColumnRenamed("_value", "_v_hi")
+    joined = join_null_safe(join_null_safe(plan, lo, by + ["_r_lo"]), hi, by + ["_r_hi"])
+    joined = joined.withColumn("_q", F.col("_v_lo") + (F.col("_pos") - F.col("_r_lo"))
+                               * (F.col("_v_hi") - F.col("_v_lo")))
+    out = joined.groupBy(*by, "n").pivot("pi", list(range(len(probs)))).agg(F.first("_q"))
+    return out.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+
+
+def _values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], max_final_rows: int,
+                     bins: int, max_rounds: int) -> DataFrame:
+    """(by..., _rank, _value): the value of 0-based rank ``_rank`` among each group's values.
+
+    ``targets`` holds (by..., _lo, _hi, n, _rank) with the group's min and max as the range.
+    """
+    targets = (targets.withColumn("_below", F.lit(0).cast(T.LongType()))
+                      .withColumn("_cand", F.col("n")).cache())
+    n_targets = targets.count()
     resolved_parts = []
     for _ in range(max_rounds):
         # Targets whose range holds a single value are answered without touching the data.
@@ -87,19 +102,33 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
             break
         targets = _narrow(vals, targets, by, bins, n_targets).cache()
         n_targets = targets.count()
-
     resolved_parts.append(_finish(vals, targets, by, n_targets))
     resolved = resolved_parts[0]
     for part in resolved_parts[1:]:
         resolved = resolved.unionByName(part)
+    return resolved
 
-    lo = resolved.withColumnRenamed("_rank", "_r_lo").withColumnRenamed("_value", "_v_lo")
-    hi = resolved.withColumnRenamed("_rank", "_r_hi").withColumnRenamed("_value", "_v_hi")
-    joined = join_null_safe(join_null_safe(plan, lo, by + ["_r_lo"]), hi, by + ["_r_hi"])
-    joined = joined.withColumn("_q", F.col("_v_lo") + (F.col("_pos") - F.col("_r_lo"))
-                               * (F.col("_v_hi") - F.col("_v_lo")))
-    out = joined.groupBy(*by, "n").pivot("pi", list(range(len(probs)))).agg(F.first("_q"))
-    return out.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+
+def values_at_ranks(df: DataFrame, value: str | Column, ranks: DataFrame, by: Sequence[str] = (),
+                    max_final_rows: int = 4_000_000, bins: int = 4096, max_rounds: int = 16) -> DataFrame:
+    """Exact order statistics: for each row (by..., rank) of ``ranks`` (0-based ranks among the
+    group's non-null values, ascending), the value at that rank as ``value_at_rank``.
+
+    Uses the same narrowing as ``exact_quantiles``, so no group is ever held in one task.
+    Values are compared as doubles; keep integers below 2**53 to stay exact.
+    """
+    by = list(by)
+    val = F.col(value) if isinstance(value, str) else value
+    vals = (df.select(*[F.col(c) for c in by], val.cast(T.DoubleType()).alias("_v"))
+              .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
+                                  F.max("_v").alias("_hi"))
+    wanted = ranks.select(*by, F.col("rank").cast(T.LongType()).alias("_rank")).distinct()
+    targets = join_null_safe(wanted, stats, by, "inner").filter(
+        (F.col("_rank") >= 0) & (F.col("_rank") < F.col("n")))
+    resolved = _values_at_ranks(vals, targets.select(*by, "_lo", "_hi", "n", "_rank"), by,
+                                max_final_rows, bins, max_rounds)
+    return resolved.select(*by, F.col("_rank").alias("rank"), F.col("_value").alias("value_at_rank"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],

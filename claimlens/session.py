@@ -44,6 +44,21 @@ def build_session(master: str | None = None, app_name: str = "claimlens",
     return spark
 
 
+def ship_code_by_value() -> None:
+    """Let Python UDFs of this package run on workers where the package is not installed.
+
+    Functions of ``claimlens`` used inside UDFs are pickled by value instead of by module
+    reference, so executors only need PySpark, NumPy and pandas.
+    """
+    import claimlens
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(claimlens)
+    except ValueError:
+        pass
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
