@@ -110,20 +110,33 @@ def _values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], max_fin
 
 
 def values_at_ranks(df: DataFrame, value: str | Column, ranks: DataFrame, by: Sequence[str] = (),
-                    max_final_rows: int = 4_000_000, bins: int = 4096, max_rounds: int = 16) -> DataFrame:
+                    max_final_rows: int = 4_000_000, bins: int = 4096, max_rounds: int = 16,
+                    largest_group: int | None = None, small_group_rows: int = 2_000_000) -> DataFrame:
     """Exact order statistics: for each row (by..., rank) of ``ranks`` (0-based ranks among the
     group's non-null values, ascending), the value at that rank as ``value_at_rank``.
 
-    Uses the same narrowing as ``exact_quantiles``, so no group is ever held in one task.
+    When the largest group (measured, or ``largest_group`` if the caller knows it) has at most
+    ``small_group_rows`` values, the values are ranked directly per group; otherwise the same
+    narrowing as ``exact_quantiles`` is used, so no large group is ever held in one task.
     Values are compared as doubles; keep integers below 2**53 to stay exact.
     """
     by = list(by)
     val = F.col(value) if isinstance(value, str) else value
     vals = (df.select(*[F.col(c) for c in by], val.cast(T.DoubleType()).alias("_v"))
               .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    wanted = ranks.select(*by, F.col("rank").cast(T.LongType()).alias("_rank")).distinct()
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
                                   F.max("_v").alias("_hi"))
-    wanted = ranks.select(*by, F.col("rank").cast(T.LongType()).alias("_rank")).distinct()
+    if largest_group is None:
+        stats = stats.cache()
+        largest_group = stats.agg(F.max("n")).first()[0] or 0
+    if largest_group <= small_group_rows:
+        counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+        w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counts.withColumn("_upto", F.sum("_cnt").over(w))
+        hit = join_null_safe(ranked, F.broadcast(wanted), by, "inner").filter(
+            (F.col("_upto") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto")))
+        return hit.select(*by, F.col("_rank").alias("rank"), F.col("_v").alias("value_at_rank"))
     targets = join_null_safe(wanted, stats, by, "inner").filter(
         (F.col("_rank") >= 0) & (F.col("_rank") < F.col("n")))
     resolved = _values_at_ranks(vals, targets.select(*by, "_lo", "_hi", "n", "_rank"), by,

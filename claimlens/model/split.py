@@ -56,7 +56,7 @@ def stratified_split(df: DataFrame, label: str, key_cols: Sequence[str] | None =
     label_type = df.schema[label].dataType
     ranks = spark.createDataFrame(wanted, T.StructType([T.StructField(label, label_type),
                                                         T.StructField("rank", T.LongType())]))
-    cuts = values_at_ranks(keyed, "_h", ranks, by=[label]).collect()
+    cuts = values_at_ranks(keyed, "_h", ranks, by=[label], largest_group=max(counts.values())).collect()
     cut = {r[label]: int(r["value_at_rank"]) for r in cuts}
     below_expr = F.lit(False)
     tie_expr = F.lit(False)

@@ -26,13 +26,27 @@ def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_claims(spark, table_path(data_dir, "claim_export"))
 
 
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """One persisted DataFrame per session, folder and stage: its statistics (medians, group
+    tables) are computed once and every later job of the session reads the persisted rows."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    df = _SHARED.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _SHARED[key] = df
+    return df
+
+
 def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_claims(raw_claims(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _shared(spark, data_dir, "cleaned", lambda: clean_claims(raw_claims(spark, data_dir)))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned columns plus the nine features and the proxy label."""
-    return engineer_features(cleaned_claims(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _shared(spark, data_dir, "features", lambda: engineer_features(cleaned_claims(spark, data_dir)))
 
 
 def claim_events(spark: SparkSession, data_dir: str) -> DataFrame:
