@@ -146,7 +146,13 @@ class IsolationForestModel:
         return int(math.ceil(math.log2(self.psi))) if self.psi > 1 else 0
 
     def arrays(self) -> tuple:
-        """Flat node arrays: feature index (-1 for leaves), threshold, children, leaf value, roots."""
+        """Flat node arrays for scoring: (feature index, threshold, left child, leaf value,
+        tree roots, levels, c(psi)).
+
+        Children of a node are stored next to each other, so the next node is
+        ``left + (x >= threshold)``. A leaf points to itself with an infinite threshold, so
+        rows that reached it stay there and every level is the same few array operations.
+        """
         if self._arrays is None:
             nodes = self.nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
             sizes = nodes.groupby("tree_id").size().sort_index()
@@ -155,36 +161,41 @@ class IsolationForestModel:
             base = nodes["tree_id"].map(start_of).to_numpy(dtype=np.int64)
             index = {f: i for i, f in enumerate(self.features)}
             feat = nodes["feature"].map(lambda f: index.get(f, -1) if isinstance(f, str) else -1).to_numpy(np.int64)
+            leaf = feat < 0
             thr = nodes["threshold"].astype(float).fillna(0.0).to_numpy()
-            left = (nodes["left_child"].astype("Int64").fillna(-1).to_numpy(np.int64))
-            right = (nodes["right_child"].astype("Int64").fillna(-1).to_numpy(np.int64))
-            left = np.where(left >= 0, left + base, np.arange(len(nodes)))
-            right = np.where(right >= 0, right + base, np.arange(len(nodes)))
+            left = nodes["left_child"].astype("Int64").fillna(-1).to_numpy(np.int64)
+            right = nodes["right_child"].astype("Int64").fillna(-1).to_numpy(np.int64)
+            if not np.all(right[~leaf] == left[~leaf] + 1):
+                raise ValueError("node table must store the two children of a node next to each other")
+            own = np.arange(len(nodes), dtype=np.int64)
+            left = np.where(leaf, own, left + base)
+            thr = np.where(leaf, np.inf, thr)
+            feat = np.where(leaf, 0, feat)
             leaf_size = nodes["leaf_size"].astype("Int64").fillna(0).to_numpy(np.int64)
-            value = nodes["depth"].to_numpy(float) + average_path_length(leaf_size)
-            self._arrays = (feat, thr, left, right, value, starts, int(nodes["depth"].max()) + 1,
+            value = np.where(leaf, nodes["depth"].to_numpy(float) + average_path_length(leaf_size), 0.0)
+            self._arrays = (feat, thr, left, value, starts, int(nodes["depth"].max()),
                             float(average_path_length([self.psi])[0]))
         return self._arrays
 
 
-def raw_scores(x: np.ndarray, arrays: tuple) -> np.ndarray:
-    """-2^(-mean path length / c(psi)) for each row of ``x``."""
-    feat, thr, left, right, value, roots, levels, c_psi = arrays
-    n = x.shape[0]
-    if n == 0:
-        return np.zeros(0)
-    idx = np.repeat(roots[None, :], n, axis=0)
-    rows = np.arange(n)[:, None]
-    for _ in range(levels):
-        f = feat[idx]
-        leaf = f < 0
-        if leaf.all():
-            break
-        fx = x[rows, np.where(leaf, 0, f)]
-        nxt = np.where(fx < thr[idx], left[idx], right[idx])
-        idx = np.where(leaf, idx, nxt)
-    mean_path = value[idx].mean(axis=1)
-    return -np.power(2.0, -mean_path / (c_psi if c_psi > 0 else 1.0))
+def raw_scores(x: np.ndarray, arrays: tuple, chunk: int = 512) -> np.ndarray:
+    """-2^(-mean path length / c(psi)) for each row of ``x`` (rows are processed in chunks
+    so the per-level arrays stay small)."""
+    feat, thr, left, value, roots, levels, c_psi = arrays
+    n, d = x.shape
+    out = np.empty(n)
+    for lo in range(0, n, chunk):
+        xs = np.ascontiguousarray(x[lo:lo + chunk])
+        m = xs.shape[0]
+        flat = xs.ravel()
+        row_base = (np.arange(m, dtype=np.int64) * d)[:, None]
+        idx = np.repeat(roots[None, :], m, axis=0)
+        for _ in range(levels):
+            fx = flat[row_base + feat[idx]]
+            idx = left[idx] + (fx >= thr[idx])
+        mean_path = value[idx].mean(axis=1)
+        out[lo:lo + m] = -np.power(2.0, -mean_path / (c_psi if c_psi > 0 else 1.0))
+    return out
 
 
 def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Column:

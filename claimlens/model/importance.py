@@ -1,9 +1,9 @@
 """Permutation importance: how much shuffling one feature lowers F1 against the label.
 
-A global shuffle must not funnel rows through one partition. Rows are dealt into blocks by a
-seeded hash; inside a block, the row with rank k under one seeded order receives the feature
-value of the row with rank k under a second seeded order, which is a uniform permutation of
-the block. All (feature, repeat) copies are scored in one pass and F1 is aggregated per copy.
+A global shuffle must not funnel rows through one partition. Rows are dealt into blocks of at
+most about a million rows by a seeded hash, and the feature is permuted inside each block, so
+its link to the label is broken while every block is handled by its own task. All (feature,
+repeat) copies are scored in one pass and F1 is aggregated per copy.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ BLOCK_ROWS = 1_000_000
 
 def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence[str], repeats: int,
                     seed: int, block_rows: int = BLOCK_ROWS, n_rows: int | None = None) -> DataFrame:
-    """One copy of the test rows per (feature, repeat) with that feature permuted in blocks."""
+    """One copy of the test rows per (feature, repeat) with that feature permuted in blocks.
+
+    Inside a block the rows are put in a seeded random order and each row takes the feature
+    value of the next row in that order (the last takes the first's): a random cyclic
+    permutation, computed with one window and no join.
+    """
     feats = list(features)
     n = n_rows if n_rows is not None else test.count()
     blocks = max(1, math.ceil(n / block_rows))
@@ -35,20 +40,18 @@ def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence
     base = test.crossJoin(F.broadcast(combos))
     keys = list(key_cols) + ["_feature", "_repeat"]
     base = (base.withColumn("_block", F.pmod(seeded_hash(seed, keys, "block"), F.lit(blocks)))
-                .withColumn("_ha", seeded_hash(seed, keys, "a"))
-                .withColumn("_hb", seeded_hash(seed, keys, "b")))
-    part = ["_feature", "_repeat", "_block"]
-    receivers = base.withColumn("_k", F.row_number().over(Window.partitionBy(*part).orderBy("_ha", *key_cols)))
-    value = F.col(feats[0])
+                .withColumn("_ha", seeded_hash(seed, keys, "a")))
+    value = F.col(feats[0]).cast("double")
     for f in feats[1:]:
-        value = F.when(F.col("_feature") == f, F.col(f)).otherwise(value)
-    donors = (base.withColumn("_k", F.row_number().over(Window.partitionBy(*part).orderBy("_hb", *key_cols)))
-                  .select(*part, "_k", value.cast("double").alias("_pv")))
-    joined = receivers.join(donors, part + ["_k"], "inner")
-    out = joined
+        value = F.when(F.col("_feature") == f, F.col(f).cast("double")).otherwise(value)
+    order = Window.partitionBy("_feature", "_repeat", "_block").orderBy("_ha", *key_cols)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    donor = F.when(F.lead(F.lit(True), 1).over(order).isNull(), F.first(value).over(whole)) \
+             .otherwise(F.lead(value, 1).over(order))
+    out = base.withColumn("_pv", donor)
     for f in feats:
         out = out.withColumn(f, F.when(F.col("_feature") == f, F.col("_pv")).otherwise(F.col(f).cast("double")))
-    return out.drop("_block", "_ha", "_hb", "_k", "_pv")
+    return out.drop("_block", "_ha", "_pv")
 
 
 def permutation_importance(model: IsolationForestModel, test_scaled: DataFrame, label: str,

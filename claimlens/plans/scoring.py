@@ -76,7 +76,9 @@ def retrain_on_all_rows(spark: SparkSession, data_dir: str, contamination: float
                         n_trees: int = 200, seed: int = 42):
     """Refit scaler and forest on every feature row (nulls as 0)."""
     full = feature_table(spark, data_dir).fillna(0, subset=FULL_FEATURES)
-    keys = [c for c in KEY_COLUMNS if c in full.columns]
+    full = (full.withColumn("_rk", F.xxhash64(*KEY_COLUMNS)).withColumn("_rk2", F.hash(*KEY_COLUMNS))
+                .select(*FULL_FEATURES, "_rk", "_rk2"))
+    keys = ["_rk", "_rk2"]
     scaler = fit_standard_scaler(full, FULL_FEATURES)
     scaled = scaler.transform(full, keep=keys)
     model = fit_isolation_forest(scaled, FULL_FEATURES, contamination, n_trees, 256, seed, key_cols=keys)

@@ -60,10 +60,13 @@ _SPLITS: dict[tuple, DataFrame] = {}
 
 def split_feature_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """The feature table with ``split`` set, persisted (the split is computed once per run)."""
-    key = (data_dir, test_size, seed)
+    key = (spark.sparkContext.applicationId, data_dir, test_size, seed)
     if key not in _SPLITS:
         full = feature_table(spark, data_dir)
-        _SPLITS[key] = stratified_split(full, LABEL, KEY_COLUMNS, test_size, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        split = stratified_split(full, LABEL, KEY_COLUMNS, test_size, seed)
+        # Two compact row keys stand in for the wide cleaned columns in every later shuffle.
+        split = split.withColumn("_rk", F.xxhash64(*KEY_COLUMNS)).withColumn("_rk2", F.hash(*KEY_COLUMNS))
+        _SPLITS[key] = split.select(*FULL_FEATURES, LABEL, "split", "_rk", "_rk2").persist(StorageLevel.MEMORY_AND_DISK)
     return _SPLITS[key]
 
 
@@ -75,7 +78,7 @@ def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 def fit_variant(split: DataFrame, variant: str, seed: int = 42, n_trees: int = 200) -> tuple:
     """Scaler, contamination and forest fitted on the training rows of ``split``."""
     feats = FEATURE_SETS[variant]
-    keys = [c for c in KEY_COLUMNS if c in split.columns]
+    keys = ["_rk", "_rk2"]
     train = split.filter(F.col("split") == "train")
     scaler = fit_standard_scaler(train, feats)
     contamination = float(estimate_contamination(train, LABEL).first()["contamination"])
