@@ -139,6 +139,7 @@ class IsolationForestModel:
     contamination: float
     offset: float | None = None
     scaler: ScalerModel | None = None
+    n_train: int | None = None
     _arrays: tuple | None = field(default=None, repr=False)
 
     @property
@@ -221,11 +222,11 @@ def decision_column(model: IsolationForestModel, cols: Sequence[Column]) -> Colu
 
 def fit_isolation_forest(train: DataFrame, features: Sequence[str], contamination: float,
                          n_trees: int = 200, max_samples: int = 256, seed: int = 42,
-                         key_cols: Sequence[str] | None = None) -> IsolationForestModel:
+                         key_cols: Sequence[str] | None = None, n_rows: int | None = None) -> IsolationForestModel:
     """Fit on the (already scaled) feature columns of ``train``; the label is never an input."""
     feats = list(features)
     keys = list(key_cols) if key_cols else list(train.columns)
-    n = train.count()
+    n = n_rows if n_rows is not None else train.count()
     if n == 0:
         raise ValueError("no training rows")
     psi = min(max_samples, n)

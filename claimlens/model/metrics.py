@@ -47,6 +47,23 @@ def binary_metrics(df: DataFrame, label: str, pred: str, digits: int | None = 4)
     return binary_metrics_from_counts(confusion_counts(df, label, pred), digits)
 
 
+def bround_value(x: float | None, digits: int = 4) -> float | None:
+    """Half-even rounding of a double's decimal value, as Spark's ``bround`` does."""
+    if x is None:
+        return None
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_EVEN))
+
+
+def metrics_from_counts(tp: int, fp: int, fn: int, digits: int | None = 4) -> tuple:
+    """(precision, recall, f1) of class 1 from confusion counts; zero denominators give 0."""
+    def ratio(a, b):
+        return 0.0 if b == 0 else a / b
+    values = (ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn))
+    return values if digits is None else tuple(bround_value(v, digits) for v in values)
+
+
 def f1_value(tp: int, fp: int, fn: int) -> float:
     den = 2 * tp + fp + fn
     return 0.0 if den == 0 else 2 * tp / den

@@ -36,14 +36,22 @@ class ScalerModel:
         return ScalerModel([r[1] for r in rows], [float(r[2]) for r in rows], [float(r[3]) for r in rows])
 
 
-def fit_standard_scaler(train: DataFrame, features: Sequence[str]) -> ScalerModel:
-    """Means and population standard deviations of the training rows (an sd of 0 counts as 1)."""
+def scaler_aggregates(features: Sequence[str]) -> list:
+    """The aggregate columns ``fit_standard_scaler`` needs, to combine with other statistics."""
+    return [agg for i, f in enumerate(features) for agg in (
+        F.avg(F.col(f).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}"))]
+
+
+def scaler_from_row(row, features: Sequence[str]) -> ScalerModel:
     feats = list(features)
-    row = train.agg(*[agg for i, f in enumerate(feats) for agg in (
-        F.avg(F.col(f).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}"))]).first()
     means = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(feats))]
     sds = []
     for i in range(len(feats)):
         sd = row[f"s{i}"]
         sds.append(1.0 if sd is None or sd == 0 else float(sd))
     return ScalerModel(feats, means, sds)
+
+
+def fit_standard_scaler(train: DataFrame, features: Sequence[str]) -> ScalerModel:
+    """Means and population standard deviations of the training rows (an sd of 0 counts as 1)."""
+    return scaler_from_row(train.agg(*scaler_aggregates(features)).first(), features)

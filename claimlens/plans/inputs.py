@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.cleaning import clean_claims
 from claimlens.operators.features import engineer_features
 from claimlens.schemas import EVENT_COLUMNS
-from claimlens.sources.claims import load_raw_claims, read_table
+from claimlens.sources.claims import load_raw_claims, read_table, spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,15 +50,15 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "claim_events")).select(*EVENT_COLUMNS)
+    return spread(read_table(spark, table_path(data_dir, "claim_events")).select(*EVENT_COLUMNS))
 
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "fraud_flags"))
+    return spread(read_table(spark, table_path(data_dir, "fraud_flags")))
 
 
 def review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "review_decisions"))
+    return spread(read_table(spark, table_path(data_dir, "review_decisions")))
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

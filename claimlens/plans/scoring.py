@@ -15,21 +15,10 @@ from claimlens.operators import review as RV
 from claimlens.operators import scoring as SC
 from claimlens.plans.inputs import feature_table, fraud_flags, model_versions, rule_settings
 from claimlens.plans.review import current_claim_states
-from claimlens.plans.training import KEY_COLUMNS, _model_folder, train_variant, training_statistics
+from claimlens.plans.training import KEY_COLUMNS, _model_folder, saved_statistics, train_variant
 from claimlens.schemas import FULL_FEATURES, MODEL_VERSION_SCHEMA
 from claimlens.sources.snapshots import write_snapshot
 
-_STATS: dict[tuple, dict] = {}
-
-
-def saved_statistics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Training group statistics of the claim export, persisted once per run."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STATS:
-        _STATS[key] = {k: v.cache() for k, v in training_statistics(feature_table(spark, data_dir)).items()}
-    return _STATS[key]
-
-
 def new_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine model features of each claim's latest save, from the training statistics."""
     feats = SC.scoring_features(current_claim_states(spark, data_dir), saved_statistics(spark, data_dir))
@@ -91,8 +80,7 @@ def retrain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimlens.plans.review import false_alarms
 
     model, scaled = retrain_on_all_rows(spark, data_dir)
-    path = save_model(spark, model, _model_folder(spark, data_dir, "retrained"),
-                      stats=training_statistics(feature_table(spark, data_dir)))
+    path = save_model(spark, model, _model_folder(spark, data_dir, "retrained"), stats=saved_statistics(spark, data_dir))
     flagged = scaled.select((decision_column(model, [F.col(f) for f in FULL_FEATURES]) < 0).alias("_a")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_a").alias("k")).first()
     feedback = false_alarms(spark, data_dir).count()

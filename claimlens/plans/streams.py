@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.plans.inputs import fraud_flags, table_path
-from claimlens.plans.scoring import saved_statistics
-from claimlens.plans.training import train_variant
+from claimlens.plans.training import saved_statistics, train_variant
 from claimlens.session import unique_subdir, work_dir
 from claimlens.streaming.jobs import current_flags, current_states, run_claim_state_stream, run_score_stream
 

@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 from claimlens.model.forest import IsolationForestModel, decision_column, fit_isolation_forest, nodes_frame
 from claimlens.model.importance import permutation_importance
 from claimlens.model.metrics import (
-    binary_metrics_from_counts,
+    bround_value,
     confusion_counts,
     estimate_contamination,
+    metrics_from_counts,
     roc_auc_value,
 )
 from claimlens.model.persistence import save_model
-from claimlens.model.scaler import fit_standard_scaler
+from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
 from claimlens.model.split import stratified_split
 from claimlens.plans.inputs import feature_table
 from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FULL_FEATURES, LABEL
@@ -80,14 +81,25 @@ def fit_variant(split: DataFrame, variant: str, seed: int = 42, n_trees: int = 2
     feats = FEATURE_SETS[variant]
     keys = ["_rk", "_rk2"]
     train = split.filter(F.col("split") == "train")
-    scaler = fit_standard_scaler(train, feats)
-    contamination = float(estimate_contamination(train, LABEL).first()["contamination"])
+    # Scaler statistics, label rate and row count in one pass over the training rows.
+    row = train.agg(*scaler_aggregates(feats), F.avg(F.col(LABEL).cast("double")).alias("_label_mean"),
+                    F.count(F.lit(1)).alias("_rows")).first()
+    scaler = scaler_from_row(row, feats)
+    contamination = contamination_value(row["_label_mean"])
     train_scaled = scaler.transform(train, keep=keys + [LABEL])
-    model = fit_isolation_forest(train_scaled, feats, contamination, n_trees, 256, seed, key_cols=keys)
+    model = fit_isolation_forest(train_scaled, feats, contamination, n_trees, 256, seed, key_cols=keys,
+                                 n_rows=int(row["_rows"]))
     model.scaler = scaler
+    model.n_train = int(row["_rows"])
     return model, train, keys
 
 
+def contamination_value(label_mean: float | None, digits: int = 3, low: float = 0.01, high: float = 0.5) -> float:
+    """Label mean rounded half-even, clamped to [low, high] (as ``estimate_contamination``)."""
+    value = bround_value(label_mean or 0.0, digits)
+    return min(max(value, low), high)
+
+
 def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", seed: int = 42,
                   n_trees: int = 200, test_size: float = 0.2, repeats: int = 5) -> TrainedVariant:
     """Fit and evaluate one feature set; cached per run."""
@@ -102,23 +114,19 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
                          .withColumn("pred", (F.col("decision") < 0).cast("int"))
                          .withColumn("suspicion", -F.col("decision"))
                          .persist())
-    counts_df = confusion_counts(scored, LABEL, "pred").cache()
-    counts = counts_df.first()
-    metrics = binary_metrics_from_counts(counts_df).first()
+    counts = confusion_counts(scored, LABEL, "pred").first()
+    precision, recall, f1 = metrics_from_counts(counts["tp"], counts["fp"], counts["fn"])
     auc, _, _ = roc_auc_value(scored, LABEL, "suspicion")
-    auc_rounded = spark.range(1).select(F.bround(F.lit(auc).cast("double"), 4)).first()[0] if auc is not None else None
     importances = [r.asDict() for r in permutation_importance(model, test_scaled, LABEL, keys, repeats, seed).collect()]
-    n_train = train.count()
     n_test = int(counts["tn"] + counts["fp"] + counts["fn"] + counts["tp"])
     report = {
-        "variant": variant, "n_features": len(feats), "n_train": int(n_train), "n_test": n_test,
-        "contamination": model.contamination, "precision": float(metrics["precision"]),
-        "recall": float(metrics["recall"]), "f1": float(metrics["f1"]), "roc_auc": auc_rounded,
+        "variant": variant, "n_features": len(feats), "n_train": model.n_train, "n_test": n_test,
+        "contamination": model.contamination, "precision": precision,
+        "recall": recall, "f1": f1, "roc_auc": bround_value(auc, 4),
         "tn": int(counts["tn"]), "fp": int(counts["fp"]), "fn": int(counts["fn"]), "tp": int(counts["tp"]),
         "importances": {r["feature"]: float(r["importance"]) for r in importances},
     }
-    path = save_model(spark, model, _model_folder(spark, data_dir, variant),
-                      stats=training_statistics(feature_table(spark, data_dir)))
+    path = save_model(spark, model, _model_folder(spark, data_dir, variant), stats=saved_statistics(spark, data_dir))
     scored.unpersist()
     test_scaled.unpersist()
     result = TrainedVariant(variant, model, report, importances, path)
@@ -126,6 +134,17 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     return result
 
 
+_STATS: dict[tuple, dict] = {}
+
+
+def saved_statistics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Training group statistics of the claim export, persisted once per run."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STATS:
+        _STATS[key] = {k: v.cache() for k, v in training_statistics(feature_table(spark, data_dir)).items()}
+    return _STATS[key]
+
+
 def training_statistics(full: DataFrame) -> dict[str, DataFrame]:
     """Group statistics of the training claims, saved with the model for scoring new claims."""
     from claimlens.operators.features import benefit_benchmarks
@@ -163,8 +182,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str, variants=("fu
     reports = []
     for v in variants:
         trained = train_variant(spark, data_dir, v)
-        save_model(spark, trained.model, f"{out_dir.rstrip('/')}/model_{v}",
-                   stats=training_statistics(feature_table(spark, data_dir)))
+        save_model(spark, trained.model, f"{out_dir.rstrip('/')}/model_{v}", stats=saved_statistics(spark, data_dir))
         reports.append(trained.report)
     write_report(spark, reports, f"{out_dir.rstrip('/')}/evaluation_report")
     return reports

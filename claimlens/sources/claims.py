@@ -19,6 +19,19 @@ def null_tokens_to_null(col: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast(T.StringType())).otherwise(col)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than there are cores.
+
+    Parquet is split by row group, so a small export written as one row group is read by a
+    single task; a round-robin exchange then lets every core parse and hash it. Large inputs
+    already have more splits than cores and are left as they are (no extra shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
                schema: T.StructType | None = None) -> DataFrame:
     """Plain scan of a table in Parquet, CSV (with header) or JSON."""
@@ -68,6 +81,8 @@ def load_raw_claims(df_or_spark, path: str | None = None, fmt: str = "parquet",
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"raw claims are missing declared columns: {missing}")
+    if not isinstance(df_or_spark, DataFrame):
+        df = spread(df.select(*columns))
     return df.select(*[null_tokens_to_null(F.col(c).cast(T.StringType())).alias(c) for c in columns])
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from claimlens.operators.events import STATE_COLUMNS, evaluate_rules, latest_claim_state
 from claimlens.plans import training as TR
-from claimlens.plans.scoring import saved_statistics
+from claimlens.plans.training import saved_statistics
 from claimlens.streaming import state as ST
 from claimlens.streaming.jobs import current_flags, current_states, run_claim_state_stream, run_score_stream
 
