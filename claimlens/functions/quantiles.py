@@ -35,13 +35,15 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> D
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
                     max_final_rows: int = 4_000_000, bins: int = 4096,
-                    max_rounds: int = 16, small_group_rows: int = 2_000_000) -> DataFrame:
+                    max_rounds: int = 16, small_group_rows: int = 2_000_000,
+                    largest_group: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has at least one non-null value, with the columns
     ``by``, ``n`` (non-null count) and one double column per probability (``names``, default
     ``q0, q1, ...``). Null values are ignored. Groups of at most ``small_group_rows`` values
-    (checked by one counting pass) use Spark's exact aggregate directly.
+    (checked by one counting pass, or known to the caller as ``largest_group``) use Spark's
+    exact aggregate directly.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -50,8 +52,12 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
               .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
 
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
-                                  F.max("_v").alias("_hi")).cache()
-    largest = stats.agg(F.max("n")).first()[0]
+                                  F.max("_v").alias("_hi"))
+    if largest_group is None:
+        stats = stats.cache()
+        largest = stats.agg(F.max("n")).first()[0]
+    else:
+        largest = largest_group
     if largest is None or largest <= small_group_rows:
         # Every group is small enough for Spark's exact aggregate, whose buffer holds one
         # group's distinct values: one pass, merged per group.

@@ -215,6 +215,18 @@ def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Col
     return score(*cols)
 
 
+def spread_for_scoring(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Rows spread evenly over at least ``per_core`` tasks per core before forest scoring.
+
+    Scoring is CPU work in Python workers. Adaptive execution merges small shuffle outputs
+    into few partitions, which would leave most cores idle; a round-robin exchange with an
+    explicit partition count is never merged, and it also evens out skewed partitions. On
+    large inputs the count is the input's own partition count, so parallelism is kept.
+    """
+    target = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartition(target)
+
+
 def decision_column(model: IsolationForestModel, cols: Sequence[Column]) -> Column:
     """Decision score: raw score minus the offset; below 0 is an anomaly."""
     return raw_score_column(model, cols) - F.lit(model.offset)
@@ -233,11 +245,16 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], contaminatio
     height_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     ship_code_by_value()
     samples = tree_samples(train, feats, keys, n_trees, psi, n, seed)
-    nodes = samples.groupBy("tree_id").applyInPandas(_grow_group(feats, seed, height_limit), NODE_SCHEMA)
+    # An explicit partition count keeps adaptive execution from merging the small tree groups
+    # into one task: growing is CPU work, so the trees are spread over the cores.
+    parts = max(1, min(n_trees, train.sparkSession.sparkContext.defaultParallelism * 2))
+    nodes = (samples.repartition(parts, "tree_id").groupBy("tree_id")
+                    .applyInPandas(_grow_group(feats, seed, height_limit), NODE_SCHEMA))
     node_pdf = nodes.toPandas()
     model = IsolationForestModel(feats, node_pdf, psi, n_trees, seed, contamination)
-    scored = train.select(raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
-    q = exact_quantiles(scored, "raw", [contamination], names=["offset"]).first()
+    scored = spread_for_scoring(train.select(*feats)).select(
+        raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
+    q = exact_quantiles(scored, "raw", [contamination], names=["offset"], largest_group=n).first()
     model.offset = float(q["offset"])
     return model
 

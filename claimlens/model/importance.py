@@ -44,6 +44,11 @@ def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence
     value = F.col(feats[0]).cast("double")
     for f in feats[1:]:
         value = F.when(F.col("_feature") == f, F.col(f).cast("double")).otherwise(value)
+    # An explicit partition count over the window keys: the window and the scoring that
+    # follows run on all cores instead of the few partitions adaptive execution would keep.
+    sc = spark.sparkContext
+    parts = max(1, min(len(feats) * repeats * blocks, max(sc.defaultParallelism * 2, base.rdd.getNumPartitions())))
+    base = base.repartition(parts, "_feature", "_repeat", "_block")
     order = Window.partitionBy("_feature", "_repeat", "_block").orderBy("_ha", *key_cols)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     donor = F.when(F.lead(F.lit(True), 1).over(order).isNull(), F.first(value).over(whole)) \

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from claimlens.functions.columns import short_sha256
 from claimlens.functions.joins import sized_broadcast
-from claimlens.model.forest import IsolationForestModel, decision_column
+from claimlens.model.forest import IsolationForestModel, decision_column, spread_for_scoring
 from claimlens.operators.events import evaluate_rules, rule_fields
 from claimlens.operators.features import benchmark_ratio, cap_above, icd_is_vague_expr
 from claimlens.operators.review import risk_level
@@ -62,7 +62,7 @@ def score_claims(states: DataFrame, model: IsolationForestModel, stats: dict[str
                  threshold: float = -0.1) -> DataFrame:
     """One flag row per claim: rules, anomaly score, model flag and risk level."""
     rules = evaluate_rules(states)
-    feats = scoring_features(states, stats)
+    feats = spread_for_scoring(scoring_features(states, stats))
     scored = feats.select("claim_id", decision_column(model, scaled_columns(model)).alias("anomaly_score"))
     out = rules.join(scored, "claim_id", "inner")
     is_ml = F.col("anomaly_score") < 0

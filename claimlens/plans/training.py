@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.model.forest import IsolationForestModel, decision_column, fit_isolation_forest, nodes_frame
+from claimlens.model.forest import (
+    IsolationForestModel,
+    decision_column,
+    fit_isolation_forest,
+    nodes_frame,
+    spread_for_scoring,
+)
 from claimlens.model.importance import permutation_importance
 from claimlens.model.metrics import (
     bround_value,
@@ -109,7 +115,8 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     split = split_feature_table(spark, data_dir, test_size, seed)
     model, train, keys = fit_variant(split, variant, seed, n_trees)
     feats = model.features
-    test_scaled = model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL]).persist()
+    test_scaled = spread_for_scoring(
+        model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL])).persist()
     scored = (test_scaled.withColumn("decision", decision_column(model, [F.col(f) for f in feats]))
                          .withColumn("pred", (F.col("decision") < 0).cast("int"))
                          .withColumn("suspicion", -F.col("decision"))
@@ -215,7 +222,8 @@ def scored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     full = feature_table(spark, data_dir)
     scaled = [((F.col(f).cast("double") - F.lit(m)) / F.lit(s))
               for f, m, s in zip(model.scaler.features, model.scaler.means, model.scaler.sds)]
-    return full.select(*FULL_FEATURES, decision_column(model, scaled).alias("anomaly_score"))
+    return spread_for_scoring(full.select(*FULL_FEATURES)).select(
+        *FULL_FEATURES, decision_column(model, scaled).alias("anomaly_score"))
 
 
 def predicted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
