@@ -44,3 +44,24 @@ def rows_sharing_key(df: DataFrame, key: str, min_rows: int = 2) -> DataFrame:
                   .filter(F.col("_rows") >= min_rows).select(F.col(key).alias("_key")))
     right = sized_broadcast(repeated)
     return df.join(right, on=F.col(key).eqNullSafe(F.col("_key")), how="left_semi")
+
+
+def group_transform(df: DataFrame, key: str, fn: str, col: str, name: str | None = None) -> DataFrame:
+    """Attach a whole-group mean, count or exact median of ``col`` to every row of its ``key``.
+
+    The statistic is an aggregate joined back, not a window: a window would move every row
+    of a hot key into one task. Null keys form no group and get null.
+    """
+    from claimlens.functions.quantiles import exact_quantiles
+
+    name = name or f"{key}_{fn}_{col}"
+    keyed = df.filter(F.col(key).isNotNull())
+    if fn == "mean":
+        stats = keyed.groupBy(key).agg(F.avg(col).alias(name))
+    elif fn == "count":
+        stats = keyed.groupBy(key).agg(F.count(col).alias(name))
+    elif fn == "median":
+        stats = exact_quantiles(keyed, col, [0.5], by=[key], names=[name]).select(key, name)
+    else:
+        raise ValueError("fn must be 'mean', 'count' or 'median'")
+    return attach_group_stat(df, stats, [key])

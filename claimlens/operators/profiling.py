@@ -448,14 +448,21 @@ def top_codes(df: DataFrame, benefit_k: int = 10, icd_k: int = 20, codes=VAGUE_I
 PREVIEW_ORDER = ["hash_invoice_no", "hash_claim_no", "claim_date", "invoice_amount"]
 
 
-def preview(df: DataFrame, n: int = 5, mode: str = "first", order: Sequence[str] = PREVIEW_ORDER) -> DataFrame:
-    """The first (or last) ``n`` rows in a stable order, nulls first."""
+def preview(df: DataFrame, n: int = 5, mode: str = "first", order: Sequence[str] = PREVIEW_ORDER,
+            seed: int = 42) -> DataFrame:
+    """The first, last or a seeded random ``n`` rows in a stable order (nulls first).
+
+    'random' orders by a seeded hash of the whole row, so the same seed and data give the same
+    rows whatever the partitioning.
+    """
     if mode == "first":
         cols = [F.col(c).asc_nulls_first() for c in order]
     elif mode == "last":
         cols = [F.col(c).desc_nulls_last() for c in order]
+    elif mode == "random":
+        cols = [F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])] + [F.col(c).asc_nulls_first() for c in order]
     else:
-        raise ValueError("mode must be 'first' or 'last'")
+        raise ValueError("mode must be 'first', 'last' or 'random'")
     return df.orderBy(*cols).limit(n)
 
 

@@ -26,10 +26,14 @@ from claimlens.model.forest import (
 )
 from claimlens.model.importance import permutation_importance
 from claimlens.model.metrics import (
+    binary_metrics,
     bround_value,
+    classification_report,
     confusion_counts,
+    confusion_matrix,
     estimate_contamination,
     metrics_from_counts,
+    roc_auc,
     roc_auc_value,
 )
 from claimlens.model.persistence import save_model
@@ -238,3 +242,27 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType()),
                            T.StructField("importance_std", T.DoubleType()), T.StructField("rank", T.IntegerType())])
     return spark.createDataFrame([(r["feature"], r["importance"], r["importance_std"], r["rank"]) for r in rows], schema)
+
+
+def adjustment_flag_confusion(spark: SparkSession, data_dir: str, label: str = LABEL,
+                              pred: str = "had_pre_audit_adjustment") -> DataFrame:
+    """Confusion counts and matrix of a 0/1 column of the full feature table against the label."""
+    return confusion_matrix(feature_table(spark, data_dir), label, pred)
+
+
+def adjustment_flag_metrics(spark: SparkSession, data_dir: str, label: str = LABEL,
+                            pred: str = "had_pre_audit_adjustment") -> DataFrame:
+    """Precision, recall and F1 (half-even, 4 places) of a 0/1 column against the label."""
+    return binary_metrics(feature_table(spark, data_dir), label, pred)
+
+
+def adjustment_flag_report(spark: SparkSession, data_dir: str, label: str = LABEL,
+                           pred: str = "had_pre_audit_adjustment") -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support of a 0/1 column."""
+    return classification_report(feature_table(spark, data_dir), label, pred)
+
+
+def inflation_ratio_auc(spark: SparkSession, data_dir: str, label: str = LABEL,
+                        score: str = "invoice_inflation_ratio") -> DataFrame:
+    """Area under the ROC curve of a score column against the label (ties count half)."""
+    return roc_auc(feature_table(spark, data_dir), label, score)

@@ -143,3 +143,32 @@ def test_label_rate_by_bucket_leaves_out_empty(spark):
     got = {(r["feature"], r["bucket"]): (r["rows"], r["label_rate"]) for r in label_rate_by_bucket(df).collect()}
     assert got == {("claim_lag_days", "0-7d"): (2, 0.5), ("invoice_inflation_ratio", "=1"): (1, 1.0),
                    ("invoice_inflation_ratio", "1.5-3x"): (1, 0.0)}
+
+
+def test_group_transform_matches_pandas(spark):
+    import pandas as pd
+
+    from claimlens.functions.joins import group_transform
+
+    rows = [("a", 1.0), ("a", 3.0), ("a", 10.0), ("b", 2.0), (None, 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    pdf = pd.DataFrame(rows, columns=["k", "v"])
+    for fn in ["mean", "count", "median"]:
+        got = {}
+        for r in group_transform(df, "k", fn, "v").collect():
+            got.setdefault(r["k"], set()).add(r[f"k_{fn}_v"])
+        want = pdf.dropna(subset=["k"]).groupby("k")["v"].agg(fn).to_dict()
+        assert got.pop(None) == {None}
+        assert {k: v.pop() for k, v in got.items()} == {k: float(v) if fn != "count" else int(v) for k, v in want.items()}
+
+
+def test_preview_modes(spark):
+    from claimlens.operators.profiling import preview
+
+    rows = [(f"h{i:02d}", f"c{i}", None, float(i)) for i in range(20)] + [(None, "c", None, 1.0)]
+    df = spark.createDataFrame(rows, "hash_invoice_no string, hash_claim_no string, claim_date timestamp_ntz, invoice_amount double")
+    assert [r[0] for r in preview(df, 3).collect()] == [None, "h00", "h01"]
+    assert [r[0] for r in preview(df, 2, "last").collect()] == ["h19", "h18"]
+    a = [tuple(r) for r in preview(df, 5, "random").collect()]
+    b = [tuple(r) for r in preview(df.repartition(4), 5, "random").collect()]
+    assert a == b and len(a) == 5

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from claimlens import reference_sql
-from claimlens.plans import cleaning, features, profiling, review
+from claimlens.plans import cleaning, features, profiling, review, training
 from oracle import assert_same_rows
 
 JOBS = {
@@ -80,6 +80,10 @@ JOBS = {
     "review_outcomes": review.decision_outcomes,
     "provider_risk_summary": review.provider_risk,
     "pending_rescoring": review.claims_to_rescore,
+    "confusion_matrix": training.adjustment_flag_confusion,
+    "binary_metrics": training.adjustment_flag_metrics,
+    "classification_report": training.adjustment_flag_report,
+    "roc_auc": training.inflation_ratio_auc,
 }
 
 
