@@ -140,8 +140,18 @@ def values_at_ranks(df: DataFrame, value: str | Column, ranks: DataFrame, by: Se
         counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
         w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
         ranked = counts.withColumn("_upto", F.sum("_cnt").over(w))
-        hit = join_null_safe(ranked, F.broadcast(wanted), by, "inner").filter(
-            (F.col("_upto") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto")))
+        if by:
+            hit = join_null_safe(ranked, F.broadcast(wanted), by, "inner").filter(
+                (F.col("_upto") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto")))
+        else:
+            # Ungrouped: the wanted ranks are a short list, matched per row without a join.
+            wanted_ranks = [int(r[0]) for r in wanted.limit(FEW_TARGETS * 16 + 1).collect()]
+            if len(wanted_ranks) > FEW_TARGETS * 16:
+                raise ValueError("too many ranks for an ungrouped selection; give a group key")
+            arr = F.array(*[F.lit(k).cast(T.LongType()) for k in wanted_ranks]) if wanted_ranks \
+                else F.array().cast(T.ArrayType(T.LongType()))
+            hit = ranked.select("*", F.explode(F.filter(
+                arr, lambda k: (F.col("_upto") - F.col("_cnt") <= k) & (k < F.col("_upto")))).alias("_rank"))
         return hit.select(*by, F.col("_rank").alias("rank"), F.col("_v").alias("value_at_rank"))
     targets = join_null_safe(wanted, stats, by, "inner").filter(
         (F.col("_rank") >= 0) & (F.col("_rank") < F.col("n")))
@@ -162,17 +172,52 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, on=cond, how=how).drop(*["_r_" + c for c in keys])
 
 
+FEW_TARGETS = 64
+
+
 def _candidates(vals: DataFrame, targets: DataFrame, by: list[str], n_targets: int) -> DataFrame:
+    """(by..., _rank, _below, _lo, _hi, _v): each value paired with the targets whose range holds it.
+
+    A handful of targets (at most ``FEW_TARGETS``, counted) is inlined as a literal array and
+    matched with ``filter`` + ``explode`` on each row, so no join is planned at all; more
+    targets are matched with a null-safe equi-join on the group keys, broadcast when their
+    counted size allows.
+    """
+    if n_targets <= FEW_TARGETS or not by:
+        rows = targets.select(*by, "_rank", "_below", "_lo", "_hi").collect()
+        types = {c: vals.schema[c].dataType for c in by}
+        items = [F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in by],
+                          F.lit(r["_rank"]).cast(T.LongType()).alias("_rank"),
+                          F.lit(r["_below"]).cast(T.LongType()).alias("_below"),
+                          F.lit(r["_lo"]).cast(T.DoubleType()).alias("_lo"),
+                          F.lit(r["_hi"]).cast(T.DoubleType()).alias("_hi")) for r in rows]
+        if not items:
+            empty = vals.limit(0)
+            return empty.select(*by, F.lit(None).cast(T.LongType()).alias("_rank"),
+                                F.lit(None).cast(T.LongType()).alias("_below"),
+                                F.lit(None).cast(T.DoubleType()).alias("_lo"),
+                                F.lit(None).cast(T.DoubleType()).alias("_hi"), "_v")
+
+        def matches(t):
+            cond = (F.col("_v") >= t["_lo"]) & (F.col("_v") <= t["_hi"])
+            for c in by:
+                cond = cond & F.col(c).eqNullSafe(t[c])
+            return cond
+
+        hit = vals.select("_v", *[F.col(c).alias("_s_" + c) for c in by],
+                          F.explode(F.filter(F.array(*items), matches)).alias("_t"))
+        return hit.select(*[F.col("_t")[c].alias(c) for c in by], F.col("_t._rank").alias("_rank"),
+                          F.col("_t._below").alias("_below"), F.col("_t._lo").alias("_lo"),
+                          F.col("_t._hi").alias("_hi"), "_v")
     # Group keys are renamed on the target side: both sides descend from the same input.
     t = targets.select(*[F.col(c).alias("_t_" + c) for c in by], "_rank", "_below", "_lo", "_hi")
     t = _maybe_broadcast(t, n_targets)
     v = vals.select(*[F.col(c).alias("_s_" + c) for c in by], "_v")
-    cond = [F.col("_s_" + c).eqNullSafe(F.col("_t_" + c)) for c in by]
-    cond.append((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    cond_all = cond[0]
-    for c in cond[1:]:
-        cond_all = cond_all & c
-    joined = v.join(t, on=cond_all, how="inner")
+    cond = None
+    for c in by:
+        term = F.col("_s_" + c).eqNullSafe(F.col("_t_" + c))
+        cond = term if cond is None else cond & term
+    joined = v.join(t, on=cond, how="inner").filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     return joined.select(*[F.col("_t_" + c).alias(c) for c in by], "_rank", "_below", "_lo", "_hi", "_v")
 
 

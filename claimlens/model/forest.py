@@ -120,9 +120,11 @@ def tree_samples(train: DataFrame, features: Sequence[str], key_cols: Sequence[s
         # The pool holds exactly trees * psi rows, so this ordering runs on a bounded set.
         w = Window.orderBy("_h", *feats)
         return pool.withColumn("tree_id", ((F.row_number().over(w) - 1) % n_trees).cast(T.IntegerType()))
-    spark = train.sparkSession
-    trees = F.broadcast(spark.range(n_trees).select(F.col("id").cast(T.IntegerType()).alias("tree_id")))
-    exploded = train.select(*feats, *[c for c in key_cols if c not in feats]).crossJoin(trees)
+    # Small table (at most trees * psi rows): each row is offered to every tree, and each tree
+    # keeps its psi smallest seeded hashes.
+    exploded = train.select(*feats, *[c for c in key_cols if c not in feats],
+                            F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
+    exploded = exploded.withColumn("tree_id", F.col("tree_id").cast(T.IntegerType()))
     exploded = exploded.withColumn("_h", seeded_hash(seed, list(key_cols) + ["tree_id"], "tree"))
     w = Window.partitionBy("tree_id").orderBy("_h", *feats)
     ranked = exploded.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi)

@@ -34,10 +34,10 @@ def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence
     n = n_rows if n_rows is not None else test.count()
     blocks = max(1, math.ceil(n / block_rows))
     spark = test.sparkSession
-    combos = spark.createDataFrame([(f, r) for f in feats for r in range(repeats)],
-                                   T.StructType([T.StructField("_feature", T.StringType()),
-                                                 T.StructField("_repeat", T.IntegerType())]))
-    base = test.crossJoin(F.broadcast(combos))
+    combos = F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_repeat"))
+                       for f in feats for r in range(repeats)])
+    base = test.select("*", F.explode(combos).alias("_combo")).select(
+        *test.columns, F.col("_combo._feature").alias("_feature"), F.col("_combo._repeat").alias("_repeat"))
     keys = list(key_cols) + ["_feature", "_repeat"]
     base = (base.withColumn("_block", F.pmod(seeded_hash(seed, keys, "block"), F.lit(blocks)))
                 .withColumn("_ha", seeded_hash(seed, keys, "a")))

@@ -99,11 +99,11 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = MONEY_COLUMNS, exact:
 def describe_one(values: DataFrame, value: str, extra: dict | None = None) -> DataFrame:
     """Summary statistics of one column, plus conditional counts given as ``{name: predicate}``."""
     stats = _describe_stacked(values.select(F.lit("v").alias("column_name"), F.col(value).cast("double").alias("value")), ["v"])
-    stats = stats.drop("column_name")
     if not extra:
-        return stats
+        return stats.drop("column_name")
     counts = values.agg(*[F.count_if(pred).cast(T.LongType()).alias(name) for name, pred in extra.items()])
-    return stats.crossJoin(F.broadcast(counts))
+    counts = counts.withColumn("column_name", F.lit("v"))
+    return stats.join(F.broadcast(counts), "column_name").drop("column_name")
 
 
 def date_quality(parsed: DataFrame, cols: Sequence[str] = ("claim_date", "service_date", "claim_audit_date")) -> DataFrame:
@@ -131,12 +131,16 @@ def unparsed_values(df: DataFrame, pairs: Sequence[tuple[str, str, str]]) -> Dat
 def invalid_date_exposure(df: DataFrame) -> DataFrame:
     """Claims with an invalid service date: rows and settled money per status, and totals."""
     invalid = df.filter(F.col("service_date_invalid") == 1)
-    per_status = invalid.groupBy("status").agg(F.count(F.lit(1)).alias("status_rows"))
-    totals = invalid.agg(F.count(F.lit(1)).alias("invalid_rows"), F.sum("settled_amount").alias("settled_total"),
-                         F.bool_and(F.coalesce(F.col("settled_amount") > 0, F.lit(False))).alias("all_paid"))
-    return per_status.crossJoin(F.broadcast(totals)).select(
-        "status", F.col("status_rows").cast(T.LongType()), F.col("invalid_rows").cast(T.LongType()),
-        "settled_total", "all_paid")
+    per_status = invalid.groupBy("status").agg(
+        F.count(F.lit(1)).alias("status_rows"), F.sum("settled_amount").alias("_settled"),
+        F.bool_and(F.coalesce(F.col("settled_amount") > 0, F.lit(False))).alias("_paid"))
+    # The totals are windows over the per-status table, which has one row per status.
+    everything = Window.partitionBy(F.lit(1))
+    return per_status.select(
+        "status", F.col("status_rows").cast(T.LongType()),
+        F.sum("status_rows").over(everything).cast(T.LongType()).alias("invalid_rows"),
+        F.sum("_settled").over(everything).alias("settled_total"),
+        F.bool_and("_paid").over(everything).alias("all_paid"))
 
 
 def _cents(col: Column) -> Column:

@@ -51,3 +51,12 @@ def test_approx_quantiles_within_rank_error(spark):
     q = approx_quantiles(df, "v", [0.25, 0.5, 0.75], names=["a", "b", "c"]).first()
     for got, p in zip(q, [0.25, 0.5, 0.75]):
         assert abs(got - p * 9999) <= 0.01 * 10000
+
+
+def test_values_at_ranks_without_groups(spark):
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 3, 9]], "v double")
+    ranks = spark.createDataFrame([(0,), (2,), (4,)], "rank long")
+    for largest in (None, 0):
+        got = sorted((r["rank"], r["value_at_rank"]) for r in
+                     values_at_ranks(df, "v", ranks, largest_group=largest, max_final_rows=2, bins=4).collect())
+        assert got == [(0, 1.0), (2, 3.0), (4, 9.0)]
