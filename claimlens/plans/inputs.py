@@ -1,8 +1,8 @@
 """Shared inputs of the jobs: the raw export, the cleaned claims and the full feature table.
 
-The cleaned claims and the feature table are persisted (memory, then local disk): several
-jobs scan them more than once (medians, group statistics, the final projection), and a lost
-block is recomputed from lineage. Because the plan of a given folder is always the same,
+The cleaned claims are persisted (memory, then local disk) and the feature table is
+checkpointed to the shared checkpoint folder: several jobs scan them more than once (medians,
+group statistics, the final projection), and a lost block is recomputed from short lineage. Because the plan of a given folder is always the same,
 Spark's cache manager lets later jobs of the same session reuse the persisted data.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.cleaning import clean_claims
 from claimlens.operators.features import engineer_features
 from claimlens.schemas import EVENT_COLUMNS
+from claimlens.session import checkpoint_dir
 from claimlens.sources.claims import load_raw_claims, read_table, spread
 
 
@@ -45,8 +46,16 @@ def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned columns plus the nine features and the proxy label."""
-    return _shared(spark, data_dir, "features", lambda: engineer_features(cleaned_claims(spark, data_dir)))
+    """Cleaned columns plus the nine features and the proxy label.
+
+    The table is checkpointed to the cluster's shared checkpoint folder: training, scoring and
+    the reports all start from it, so a lost executor costs a re-read of these files rather
+    than a rerun of cleaning and feature derivation.
+    """
+    def build() -> DataFrame:
+        checkpoint_dir(spark)
+        return engineer_features(cleaned_claims(spark, data_dir)).checkpoint(eager=True)
+    return _shared(spark, data_dir, "features", build)
 
 
 def claim_events(spark: SparkSession, data_dir: str) -> DataFrame:
