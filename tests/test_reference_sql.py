@@ -7,7 +7,7 @@ import os
 import pytest
 
 from claimlens import reference_sql
-from claimlens.plans import cleaning, features, profiling, review, training
+from claimlens.plans import cleaning, features, profiling, review, scoring, training
 from oracle import assert_same_rows
 
 JOBS = {
@@ -84,6 +84,12 @@ JOBS = {
     "binary_metrics": training.adjustment_flag_metrics,
     "classification_report": training.adjustment_flag_report,
     "roc_auc": training.inflation_ratio_auc,
+    "preview_rows": profiling.first_claim_lines,
+    "sanity_check": profiling.feature_sanity_report,
+    "estimate_contamination": training.contamination_estimate,
+    "standard_scale": training.scaled_features,
+    "refused_submissions": review.refused_submissions,
+    "scoring_features": scoring.new_claim_features,
 }
 
 
