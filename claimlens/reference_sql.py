@@ -19,6 +19,7 @@ SHARED = {
     "cleaned": "clean_claims",
     "full_table": "full_table",
     "latest_state": "latest_claim_state",
+    "claim_fields": "scoring_features",
     "rule_hits": "evaluate_rules",
     "overrides": "record_overrides",
 }
