@@ -71,10 +71,20 @@ def recover_excel_dates(df: DataFrame, col: str = "claim_audit_date",
     return df.withColumn(col, F.coalesce(F.col(col), excel_serial_to_timestamp(F.col(raw_col))))
 
 
-def backfill_service_date(df: DataFrame) -> DataFrame:
-    """Flag a missing or invalid service date, then fill it from the claim date."""
-    return (df.withColumn("service_date_invalid", F.col("service_date").isNull().cast(T.IntegerType()))
-              .withColumn("service_date", F.coalesce(F.col("service_date"), F.col("claim_date"))))
+def backfill_service_date(df: DataFrame, min_year: int | None = None, max_year: int | None = None) -> DataFrame:
+    """Flag a missing or invalid service date, then fill it from the claim date.
+
+    By default only dates that failed to parse are invalid. With ``min_year``/``max_year`` a
+    real but implausible year (a typing slip such as 2202) is treated as invalid too.
+    """
+    invalid = F.col("service_date").isNull()
+    year = F.year("service_date")
+    if min_year is not None:
+        invalid = invalid | (year < F.lit(min_year))
+    if max_year is not None:
+        invalid = invalid | (year > F.lit(max_year))
+    return (df.withColumn("service_date_invalid", invalid.cast(T.IntegerType()))
+              .withColumn("service_date", F.when(invalid, F.col("claim_date")).otherwise(F.col("service_date"))))
 
 
 def parse_amounts(df: DataFrame, cols=AMOUNT_COLUMNS, keep_text: bool = False) -> DataFrame:

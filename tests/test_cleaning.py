@@ -121,3 +121,15 @@ def test_clean_claims_end_to_end(spark):
     one = got[h["I4"]]
     assert one["group_name"] == "INDIVIDUAL" and one["notes"] == "" and one["diagnosis_code"] == "OTHERS"
     assert one["hash_membership_no"] == "unknown"
+
+
+def test_backfill_with_plausible_years(spark):
+    df = spark.createDataFrame([(dt.datetime(2202, 1, 1), dt.datetime(2022, 1, 5)),
+                                (dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 5)),
+                                (None, dt.datetime(2022, 1, 5))],
+                               "service_date timestamp_ntz, claim_date timestamp_ntz")
+    default = [(r["service_date_invalid"], r["service_date"].year) for r in C.backfill_service_date(df).collect()]
+    assert default == [(0, 2202), (0, 2022), (1, 2022)]
+    bounded = [(r["service_date_invalid"], r["service_date"]) for r in
+               C.backfill_service_date(df, min_year=2000, max_year=2030).collect()]
+    assert bounded == [(1, dt.datetime(2022, 1, 5)), (0, dt.datetime(2022, 1, 1)), (1, dt.datetime(2022, 1, 5))]

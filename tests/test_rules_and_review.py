@@ -160,3 +160,13 @@ def test_rule_hit_counts_cover_every_rule(spark):
     evaluated = EV.evaluate_rules(EV.latest_claim_state(claim(spark, [{"icd_code": "Z51.9"}, {}])))
     got = {r["rule_order"]: (r["claims_fired"], r["share"]) for r in EV.rule_hit_counts(evaluated).collect()}
     assert got[0] == (1, 0.5) and got[3] == (1, 0.5) and got[1] == (0, 0.0) and len(got) == 6
+
+
+def test_query_flags_pages_and_lookup(spark):
+    rows = [flag(i, level="HIGH" if i % 2 else "LOW", created=dt.datetime(2025, 1, 1 + i)) for i in range(1, 10)]
+    df = flags_frame(spark, rows)
+    page = [(r["position"], r["claim_id"]) for r in RV.query_flags(df, risk_level_filter="HIGH", skip=1, first=2).collect()]
+    assert page == [(2, 7), (3, 5)]
+    one = RV.query_flags(df, claim_id=4).collect()
+    assert [(r["position"], r["claim_id"]) for r in one] == [(1, 4)]
+    assert RV.query_flags(df, claim_id=99).collect() == []
