@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import cleaning as C
 from claimlens.plans.inputs import raw_claims
-from claimlens.schemas import AMOUNT_COLUMNS, DATE_COLUMNS, RAW_COLUMNS
+from claimlens.schemas import AMOUNT_COLUMNS, DATE_COLUMNS
 from claimlens.sources.claims import load_raw_claims
 from claimlens.sources.snapshots import write_snapshot
 
@@ -133,5 +133,3 @@ def run_cleaning_snapshot(spark: SparkSession, data_dir: str, table_root: str) -
     """Clean the export of ``data_dir`` into a new snapshot of the cleaned table."""
     return write_snapshot(cleaned_claims_table(spark, data_dir), table_root)
 
-
-RAW_OUTPUT_COLUMNS = RAW_COLUMNS
