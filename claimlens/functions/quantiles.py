@@ -90,7 +90,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 def _values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], max_final_rows: int,
                      bins: int, max_rounds: int) -> DataFrame:
-    """(by..., _rank, _value): the value of 0-based rank ``_rank`` among each group's values.
+    """(by..., _rank, _value, _values_below): the value of 0-based rank ``_rank`` among each
+    group's values, and how many of the group's values are smaller than it.
 
     ``targets`` holds (by..., _lo, _hi, n, _rank) with the group's min and max as the range.
     """
@@ -101,7 +102,8 @@ def _values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], max_fin
     for _ in range(max_rounds):
         # Targets whose range holds a single value are answered without touching the data.
         single = targets.filter(F.col("_lo") == F.col("_hi"))
-        resolved_parts.append(single.select(*by, "_rank", F.col("_lo").alias("_value")))
+        resolved_parts.append(single.select(*by, "_rank", F.col("_lo").alias("_value"),
+                                            F.col("_below").alias("_values_below")))
         targets = targets.filter(F.col("_lo") < F.col("_hi"))
         worst = targets.agg(F.max("_cand")).first()[0]
         if worst is None or worst <= max_final_rows:
@@ -119,7 +121,8 @@ def values_at_ranks(df: DataFrame, value: str | Column, ranks: DataFrame, by: Se
                     max_final_rows: int = 4_000_000, bins: int = 4096, max_rounds: int = 16,
                     largest_group: int | None = None, small_group_rows: int = 2_000_000) -> DataFrame:
     """Exact order statistics: for each row (by..., rank) of ``ranks`` (0-based ranks among the
-    group's non-null values, ascending), the value at that rank as ``value_at_rank``.
+    group's non-null values, ascending), the value at that rank as ``value_at_rank`` and the
+    number of the group's values strictly below it as ``values_below``.
 
     When the largest group (measured, or ``largest_group`` if the caller knows it) has at most
     ``small_group_rows`` values, the values are ranked directly per group; otherwise the same
@@ -152,12 +155,14 @@ def values_at_ranks(df: DataFrame, value: str | Column, ranks: DataFrame, by: Se
                 else F.array().cast(T.ArrayType(T.LongType()))
             hit = ranked.select("*", F.explode(F.filter(
                 arr, lambda k: (F.col("_upto") - F.col("_cnt") <= k) & (k < F.col("_upto")))).alias("_rank"))
-        return hit.select(*by, F.col("_rank").alias("rank"), F.col("_v").alias("value_at_rank"))
+        return hit.select(*by, F.col("_rank").alias("rank"), F.col("_v").alias("value_at_rank"),
+                          (F.col("_upto") - F.col("_cnt")).alias("values_below"))
     targets = join_null_safe(wanted, stats, by, "inner").filter(
         (F.col("_rank") >= 0) & (F.col("_rank") < F.col("n")))
     resolved = _values_at_ranks(vals, targets.select(*by, "_lo", "_hi", "n", "_rank"), by,
                                 max_final_rows, bins, max_rounds)
-    return resolved.select(*by, F.col("_rank").alias("rank"), F.col("_value").alias("value_at_rank"))
+    return resolved.select(*by, F.col("_rank").alias("rank"), F.col("_value").alias("value_at_rank"),
+                           F.col("_values_below").alias("values_below"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -247,7 +252,7 @@ def _finish(vals: DataFrame, targets: DataFrame, by: list[str], n_targets: int)
     w = Window.partitionBy(*by, "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("_upto", F.col("_below") + F.sum("_cnt").over(w))
     hit = ranked.filter((F.col("_upto") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto")))
-    return hit.select(*by, "_rank", F.col("_v").alias("_value"))
+    return hit.select(*by, "_rank", F.col("_v").alias("_value"), (F.col("_upto") - F.col("_cnt")).alias("_values_below"))
 
 
 def exact_median(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median") -> DataFrame:

@@ -58,6 +58,7 @@ def stratified_split(df: DataFrame, label: str, key_cols: Sequence[str] | None =
                                                         T.StructField("rank", T.LongType())]))
     cuts = values_at_ranks(keyed, "_h", ranks, by=[label], largest_group=max(counts.values())).collect()
     cut = {r[label]: int(r["value_at_rank"]) for r in cuts}
+    below_counts = {r[label]: int(r["values_below"]) for r in cuts}
     below_expr = F.lit(False)
     tie_expr = F.lit(False)
     for c, h in cut.items():
@@ -65,7 +66,6 @@ def stratified_split(df: DataFrame, label: str, key_cols: Sequence[str] | None =
         below_expr = below_expr | (is_c & (F.col("_h") < F.lit(h)))
         tie_expr = tie_expr | (is_c & (F.col("_h") == F.lit(h)))
     keyed = keyed.withColumn("_below", below_expr).withColumn("_tie", tie_expr)
-    below_counts = {r[label]: int(r["count"]) for r in keyed.filter("_below").groupBy(label).count().collect()}
     need = {c: alloc[c] - below_counts.get(c, 0) for c in cut}
     w = Window.partitionBy(label).orderBy("_h2", *keys)
     ties = keyed.filter(F.col("_tie")).withColumn("_tie_rank", F.row_number().over(w))

@@ -37,11 +37,11 @@ def test_exact_quantiles_match_numpy(grouped, small_group_rows, max_final_rows):
 def test_values_at_ranks(spark, grouped, largest):
     rows, df = grouped
     ranks = spark.createDataFrame([("a", 0), ("a", 500), ("b", 1999), ("c", 0), ("b", 5000)], "g string, rank long")
-    got = {(r["g"], r["rank"]): r["value_at_rank"] for r in
-           values_at_ranks(df, "v", ranks, by=["g"], largest_group=largest, max_final_rows=20, bins=8).collect()}
+    out = values_at_ranks(df, "v", ranks, by=["g"], largest_group=largest, max_final_rows=20, bins=8).collect()
+    got = {(r["g"], r["rank"]): (r["value_at_rank"], r["values_below"]) for r in out}
     for (g, k) in [("a", 0), ("a", 500), ("b", 1999), ("c", 0)]:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
-        assert got[(g, k)] == vals[k]
+        assert got[(g, k)] == (vals[k], sum(1 for v in vals if v < vals[k]))
     assert ("b", 5000) not in got
 
 
