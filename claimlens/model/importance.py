@@ -61,12 +61,18 @@ def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence
 
 def permutation_importance(model: IsolationForestModel, test_scaled: DataFrame, label: str,
                            key_cols: Sequence[str], repeats: int = 5, seed: int = 42,
-                           digits: int = 4) -> DataFrame:
-    """One row per feature: mean and standard deviation of the F1 drop, and its rank."""
+                           digits: int = 4, baseline: dict | None = None) -> DataFrame:
+    """One row per feature: mean and standard deviation of the F1 drop, and its rank.
+
+    ``baseline`` (rows, tp, fp, fn of the unshuffled test rows), when the caller has already
+    scored them, saves one scoring pass.
+    """
     feats = model.features
     spark = test_scaled.sparkSession
-    base_pred = test_scaled.withColumn("_pred", (decision_column(model, [F.col(f) for f in feats]) < 0).cast("int"))
-    base = base_pred.agg(*_count_aggs(label)).first()
+    if baseline is None:
+        base_pred = test_scaled.withColumn("_pred", (decision_column(model, [F.col(f) for f in feats]) < 0).cast("int"))
+        baseline = base_pred.agg(*_count_aggs(label)).first().asDict()
+    base = baseline
     f1_base = f1_value(base["tp"], base["fp"], base["fn"])
     n = int(base["rows"])
     copies = permuted_copies(test_scaled.select(*feats, label, *[c for c in key_cols if c not in feats + [label]]),

@@ -128,7 +128,10 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     counts = confusion_counts(scored, LABEL, "pred").first()
     precision, recall, f1 = metrics_from_counts(counts["tp"], counts["fp"], counts["fn"])
     auc, _, _ = roc_auc_value(scored, LABEL, "suspicion")
-    importances = [r.asDict() for r in permutation_importance(model, test_scaled, LABEL, keys, repeats, seed).collect()]
+    baseline = {"rows": counts["tn"] + counts["fp"] + counts["fn"] + counts["tp"], "tp": counts["tp"],
+                "fp": counts["fp"], "fn": counts["fn"]}
+    importances = [r.asDict() for r in permutation_importance(model, test_scaled, LABEL, keys, repeats, seed,
+                                                               baseline=baseline).collect()]
     n_test = int(counts["tn"] + counts["fp"] + counts["fn"] + counts["tp"])
     report = {
         "variant": variant, "n_features": len(feats), "n_train": model.n_train, "n_test": n_test,
