@@ -58,17 +58,38 @@ def rule_fields(state: DataFrame) -> DataFrame:
                  .withColumn("approved_amount", F.coalesce(nan_to_null(F.col("approved_amount")), F.lit(0.0))))
 
 
-def rule_predicates(lag_days: int = 90, ratio: float = 3.0, high_value: float = 20000.0) -> list[Column]:
-    """The five rules as null-safe boolean columns over claim fields, in rule order."""
+def rule_late_claim(days: int = 90) -> Column:
+    """Filed more than ``days`` days after the service started; a missing date gives lag 0."""
     lag = F.coalesce(F.datediff(F.col("date_claimed"), F.col("date_from")), F.lit(0))
+    return lag > days
+
+
+def rule_inflation(ratio: float = 3.0) -> Column:
+    """Claimed over approved (claimed itself when approved is 0) above ``ratio``, strictly."""
     base = F.when(F.col("approved_amount") != 0, F.col("approved_amount")).otherwise(F.col("claimed_amount"))
     inflation = F.when(base == 0, F.lit(1.0)).otherwise(F.try_divide(F.col("claimed_amount"), base))
-    vague = F.coalesce(F.col("icd_code").isin(list(VAGUE_ICD_CODES)), F.lit(False))
-    after_audit = F.coalesce(F.col("date_claimed") > F.col("claim_audit_date"), F.lit(False))
-    high_vague = (F.col("claimed_amount") > F.lit(high_value)) & \
-        F.coalesce(F.col("icd_code").isin(list(HIGH_VALUE_VAGUE_CODES)), F.lit(False))
-    return [lag > lag_days, F.coalesce(inflation > ratio, F.lit(False)), vague, after_audit,
-            F.coalesce(high_vague, F.lit(False))]
+    return F.coalesce(inflation > ratio, F.lit(False))
+
+
+def rule_vague_code(codes=VAGUE_ICD_CODES) -> Column:
+    """The ICD code is one of the catch-all codes, exactly."""
+    return F.coalesce(F.col("icd_code").isin(list(codes)), F.lit(False))
+
+
+def rule_after_audit() -> Column:
+    """Filed after the audit date, both dates present."""
+    return F.coalesce(F.col("date_claimed") > F.col("claim_audit_date"), F.lit(False))
+
+
+def rule_high_value_vague(amount: float = 20000.0, codes=HIGH_VALUE_VAGUE_CODES) -> Column:
+    """Claimed above ``amount`` with one of the three high-value catch-all codes."""
+    return F.coalesce((F.col("claimed_amount") > F.lit(amount)) & F.col("icd_code").isin(list(codes)), F.lit(False))
+
+
+def rule_predicates(lag_days: int = 90, ratio: float = 3.0, high_value: float = 20000.0) -> list[Column]:
+    """The five rules as null-safe boolean columns over claim fields, in rule order."""
+    return [rule_late_claim(lag_days), rule_inflation(ratio), rule_vague_code(), rule_after_audit(),
+            rule_high_value_vague(high_value)]
 
 
 def evaluate_rules(state: DataFrame, rules=RULES, predicates: list[Column] | None = None) -> DataFrame:

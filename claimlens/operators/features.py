@@ -55,6 +55,12 @@ def _scalar_median(df: DataFrame, expr: Column):
     return None if row is None else row["m"]
 
 
+def impute_median(df: DataFrame, col: str) -> DataFrame:
+    """Fill nulls of ``col`` with its exact whole-table median (a one-number statistic)."""
+    median = _scalar_median(df, F.col(col))
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(median).cast(df.schema[col].dataType)))
+
+
 def whole_table_medians(df: DataFrame, ratio_cap: float = RATIO_CAP) -> dict:
     """Exact medians of the capped inflation ratio and of the floored lag, in one pass."""
     stacked = df.select(F.explode(F.array(

@@ -9,9 +9,8 @@ from claimlens.functions.joins import rows_sharing_key
 from claimlens.operators import features as FE
 from claimlens.operators.profiling import sanity_check
 from claimlens.plans.inputs import cleaned_claims, feature_table
-from claimlens.schemas import CLEAN_COLUMNS, FULL_FEATURES, LABEL, REQUIRED_FEATURE_INPUTS
+from claimlens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FULL_FEATURES, LABEL, REQUIRED_FEATURE_INPUTS
 from claimlens.sources.claims import read_stage
-from claimlens.schemas import CLEAN_SCHEMA
 
 
 def inflation_ratio_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +83,27 @@ def run_feature_engineering(spark: SparkSession, input_path: str, out_dir: str,
     cleaned = read_stage(spark, input_path, CLEAN_SCHEMA, fmt)
     FE.check_required(cleaned, REQUIRED_FEATURE_INPUTS)
     full = FE.engineer_features(cleaned).persist()
+    try:
+        paths = save_features(full, out_dir, fmt)
+        report = [r.asDict() for r in sanity_check(full).collect()]
+        rows = full.count()
+    finally:
+        full.unpersist()
+    return {"rows": rows, "sanity_check": report, **paths}
+
+
+def save_features(full: DataFrame, out_dir: str, fmt: str = "parquet") -> dict:
+    """Refuse a feature table with any null feature or label; else write the features table
+    (nine features plus label) and the full table (cleaned columns plus features).
+
+    The null check is one aggregate; nothing is written when it fails.
+    """
     nulls = FE.null_feature_count(full)
     bad = {c: n for c, n in nulls.items() if n}
     if bad:
-        full.unpersist()
         raise ValueError(f"features contain nulls, nothing written: {bad}")
     features = full.select(*FULL_FEATURES, LABEL)
-    full_cols = [c for c in CLEAN_COLUMNS if c in full.columns] + FULL_FEATURES + [LABEL]
-    full_cols = list(dict.fromkeys(full_cols))
+    full_cols = list(dict.fromkeys([c for c in CLEAN_COLUMNS if c in full.columns] + FULL_FEATURES + [LABEL]))
     base = out_dir.rstrip("/")
     if fmt == "csv":
         features.write.mode("overwrite").option("header", True).csv(f"{base}/features")
@@ -99,11 +111,7 @@ def run_feature_engineering(spark: SparkSession, input_path: str, out_dir: str,
     else:
         features.write.mode("overwrite").parquet(f"{base}/features")
         full.select(*full_cols).write.mode("overwrite").parquet(f"{base}/full")
-    report = [r.asDict() for r in sanity_check(full).collect()]
-    rows = full.count()
-    full.unpersist()
-    return {"rows": rows, "sanity_check": report, "features_path": f"{base}/features",
-            "full_path": f"{base}/full"}
+    return {"features_path": f"{base}/features", "full_path": f"{base}/full"}
 
 
 def null_feature_rows(df: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def test_drop_identifiers_tolerates_absent_columns(spark):
 
 
 def test_clean_claims_end_to_end(spark):
+    # Patient names, invoice and claim numbers below are made up for the test.
     rows = [
         raw_row(patient_name="Ann", invoice_number="I1", claim_no="C1"),
         raw_row(patient_name="Bea", invoice_number="I1", claim_no="C1"),   # same line, other patient name

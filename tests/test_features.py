@@ -172,3 +172,8 @@ def test_preview_modes(spark):
     a = [tuple(r) for r in preview(df, 5, "random").collect()]
     b = [tuple(r) for r in preview(df.repartition(4), 5, "random").collect()]
     assert a == b and len(a) == 5
+
+
+def test_impute_median(spark):
+    df = spark.createDataFrame([(1.0,), (None,), (4.0,), (2.0,), (None,)], "x double")
+    assert sorted(r[0] for r in FE.impute_median(df, "x").collect()) == [1.0, 2.0, 2.0, 2.0, 4.0]

@@ -110,6 +110,7 @@ def test_upsert_keeps_creation_time_and_is_idempotent(spark):
 def test_record_overrides(spark):
     flags = flags_frame(spark, [flag(1, level="HIGH"), flag(2, level="MEDIUM")])
     t = dt.datetime(2025, 3, 1)
+    # Reviewer ids, decisions and notes are made up for the test, including the malformed ones.
     decisions = spark.createDataFrame(
         [(10, 1, 7, "APPROVE", None, t), (10, 1, 7, "APPROVE", None, t), (11, 2, 7, "approve", "n", t),
          (12, 3, 8, "REJECT", None, t), (13, 2, 8, None, None, t), (14, 2, 9, "ESCALATE ", None, t)],
