@@ -4,20 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                     start: int = 1) -> DataFrame:
+                     start: int = 1, partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based position in ``order`` (which must be a total order).
 
-    Spark sorts with a range-partitioned exchange, so the sort is spread over all tasks; the
-    positions then come from per-partition row counts (one small job) plus the row's index
-    within its partition. A window without a partition key would instead pull every row into
-    a single task.
+    The rows are range-partitioned on the order and sorted inside each partition, so the sort
+    is spread over all tasks. One small aggregate counts the rows of each partition; the
+    running sum of those counts (one number per partition) is the offset added to each row's
+    index within its partition. A window without a partition key would instead pull every row
+    into a single task.
     """
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + start,))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, count in counts:
+        offsets.append((pid, running))
+        running += count
+    offset_table = spark.createDataFrame(offsets, T.StructType([T.StructField("_pid", T.IntegerType()),
+                                                                T.StructField("_offset", T.LongType())]))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast(T.LongType()), 33)
+    out = ranged.join(F.broadcast(offset_table), "_pid", "inner")
+    return out.withColumn(name, (F.col("_offset") + local + F.lit(start)).cast(T.LongType())) \
+              .drop("_pid", "_mid", "_offset")
