@@ -217,15 +217,26 @@ def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Col
     return score(*cols)
 
 
-def spread_for_scoring(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Rows spread evenly over at least ``per_core`` tasks per core before forest scoring.
+SMALL_SCORING_BYTES = 4 << 30
+SMALL_SCORING_ROWS = 50_000_000
+
+
+def spread_for_scoring(df: DataFrame, rows: int | None = None, per_core: int = 2,
+                       small_rows: int = SMALL_SCORING_ROWS, small_bytes: int = SMALL_SCORING_BYTES) -> DataFrame:
+    """Small inputs spread evenly over ``per_core`` tasks per core before forest scoring.
 
     Scoring is CPU work in Python workers. Adaptive execution merges small shuffle outputs
     into few partitions, which would leave most cores idle; a round-robin exchange with an
-    explicit partition count is never merged, and it also evens out skewed partitions. On
-    large inputs the count is the input's own partition count, so parallelism is kept.
+    explicit partition count is never merged. Only small inputs are moved: ``rows`` when the
+    caller knows the row count, else the optimizer's size estimate. Large inputs already run
+    in many partitions and are scored where they are, without an extra shuffle.
     """
-    target = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism * per_core)
+    from claimlens.sources.claims import estimated_bytes
+
+    small = rows <= small_rows if rows is not None else estimated_bytes(df) <= small_bytes
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if not small or df.rdd.getNumPartitions() >= target:
+        return df
     return df.repartition(target)
 
 
@@ -254,7 +265,7 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], contaminatio
                     .applyInPandas(_grow_group(feats, seed, height_limit), NODE_SCHEMA))
     node_pdf = nodes.toPandas()
     model = IsolationForestModel(feats, node_pdf, psi, n_trees, seed, contamination)
-    scored = spread_for_scoring(train.select(*feats)).select(
+    scored = spread_for_scoring(train.select(*feats), rows=n).select(
         raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
     q = exact_quantiles(scored, "raw", [contamination], names=["offset"], largest_group=n).first()
     model.offset = float(q["offset"])

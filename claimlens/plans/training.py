@@ -119,8 +119,9 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     split = split_feature_table(spark, data_dir, test_size, seed)
     model, train, keys = fit_variant(split, variant, seed, n_trees)
     feats = model.features
+    n_test_rows = split.filter(F.col("split") == "test").count()
     test_scaled = spread_for_scoring(
-        model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL])).persist()
+        model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL]), rows=n_test_rows).persist()
     scored = (test_scaled.withColumn("decision", decision_column(model, [F.col(f) for f in feats]))
                          .withColumn("pred", (F.col("decision") < 0).cast("int"))
                          .withColumn("suspicion", -F.col("decision"))
@@ -229,7 +230,7 @@ def scored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     full = feature_table(spark, data_dir)
     scaled = [((F.col(f).cast("double") - F.lit(m)) / F.lit(s))
               for f, m, s in zip(model.scaler.features, model.scaler.means, model.scaler.sds)]
-    return spread_for_scoring(full.select(*FULL_FEATURES)).select(
+    return spread_for_scoring(full.select(*FULL_FEATURES), rows=full.count()).select(
         *FULL_FEATURES, decision_column(model, scaled).alias("anomaly_score"))
 
 

@@ -19,15 +19,24 @@ def null_tokens_to_null(col: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast(T.StringType())).otherwise(col)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than there are cores.
+SMALL_INPUT_BYTES = 4 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Spread a small scan over the cluster when its files give fewer splits than there are cores.
 
     Parquet is split by row group, so a small export written as one row group is read by a
-    single task; a round-robin exchange then lets every core parse and hash it. Large inputs
-    already have more splits than cores and are left as they are (no extra shuffle).
+    single task; a round-robin exchange then lets every core parse and hash it. Inputs larger
+    than ``small_bytes`` (by the optimizer's estimate) are never re-shuffled here: their many
+    splits already spread the work, and a full exchange would cost more than it saves.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target and estimated_bytes(df) <= small_bytes:
         return df.repartition(target)
     return df
 
