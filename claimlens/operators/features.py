@@ -72,6 +72,28 @@ def whole_table_medians(df: DataFrame, ratio_cap: float = RATIO_CAP) -> dict:
     return {"ratio": found.get("ratio"), "lag": found.get("lag")}
 
 
+def feature_medians(df: DataFrame, ratio_cap: float = RATIO_CAP) -> tuple[dict, DataFrame]:
+    """The two whole-table medians and the benefit-code median invoices, from one selection.
+
+    Each claim row contributes its capped ratio, its floored lag and (under its benefit code)
+    its invoice to one stacked column; one exact-quantile pass answers all groups. The two
+    whole-table values come back as numbers, the benefit medians stay a DataFrame.
+    """
+    stacked = df.select(F.explode(F.array(
+        F.struct(F.lit("ratio").alias("stat"), F.lit(None).cast(T.StringType()).alias("code"),
+                 capped_inflation_ratio(ratio_cap).alias("v")),
+        F.struct(F.lit("lag").alias("stat"), F.lit(None).cast(T.StringType()).alias("code"),
+                 floored_lag_days().alias("v")),
+        F.struct(F.lit("bench").alias("stat"), F.col("benefit_code").cast(T.StringType()).alias("code"),
+                 F.when(F.col("benefit_code").isNotNull(), F.col("invoice_amount")).alias("v")),
+    )).alias("s")).select("s.stat", "s.code", "s.v")
+    result = exact_quantiles(stacked, "v", [0.5], by=["stat", "code"], names=["m"]).cache()
+    whole = {r["stat"]: r["m"] for r in result.filter(F.col("stat") != "bench").collect()}
+    benchmarks = (result.filter(F.col("stat") == "bench")
+                        .select(F.col("code").alias("benefit_code"), F.col("m").alias("benchmark")))
+    return {"ratio": whole.get("ratio"), "lag": whole.get("lag")}, benchmarks
+
+
 def add_invoice_inflation_ratio(df: DataFrame, cap: float = RATIO_CAP, median: float | None = None) -> DataFrame:
     """Capped invoice inflation ratio; nulls take the exact median of the capped ratios."""
     if median is None:
@@ -195,15 +217,14 @@ def engineer_features(df: DataFrame, ratio_cap: float = RATIO_CAP,
                       benchmark_cap: float = BENCHMARK_CAP) -> DataFrame:
     """Input columns plus the nine features and the proxy label.
 
-    Plan: one pass for the two whole-table medians, one for the benefit medians, then the
-    provider and member aggregates joined back; no window over claim rows. A null provider
-    gets a provider claim count of 1.
+    Plan: one exact-quantile selection for the two whole-table medians and the benefit
+    medians, then the provider and member aggregates joined back; no window over claim rows.
+    A null provider gets a provider claim count of 1.
     """
     check_required(df)
     input_cols = list(df.columns)
     df = coerce_dates(df)
-    medians = whole_table_medians(df, ratio_cap)
-    benchmarks = benefit_benchmarks(df)
+    medians, benchmarks = feature_medians(df, ratio_cap)
     out = add_invoice_inflation_ratio(df, ratio_cap, medians["ratio"])
     out = add_claim_lag_days(out, medians["lag"])
     out = add_icd_is_vague(out)
