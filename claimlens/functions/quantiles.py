@@ -36,14 +36,15 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
                     max_final_rows: int = 4_000_000, bins: int = 4096,
                     max_rounds: int = 16, small_group_rows: int = 2_000_000,
-                    largest_group: int | None = None) -> DataFrame:
+                    largest_group: int | None = None, extra: dict | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has at least one non-null value, with the columns
     ``by``, ``n`` (non-null count) and one double column per probability (``names``, default
     ``q0, q1, ...``). Null values are ignored. Groups of at most ``small_group_rows`` values
     (checked by one counting pass, or known to the caller as ``largest_group``) use Spark's
-    exact aggregate directly.
+    exact aggregate directly. ``extra`` maps output names to functions of the value column
+    (such as ``F.avg``) computed in the same pass, so summaries need no second scan.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -62,9 +63,11 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         # Every group is small enough for Spark's exact aggregate, whose buffer holds one
         # group's distinct values: one pass, merged per group.
         stats.unpersist()
+        extra_cols = [fn(F.col("_v")).alias(nm) for nm, fn in (extra or {}).items()]
         exact = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                      F.percentile("_v", [float(p) for p in probs]).alias("_qs"))
-        return exact.select(*by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
+                                      F.percentile("_v", [float(p) for p in probs]).alias("_qs"), *extra_cols)
+        return exact.select(*by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)],
+                            *[F.col(nm) for nm in (extra or {})])
     prob_rows = F.array(*[F.struct(F.lit(i).alias("pi"), F.lit(float(p)).alias("p"))
                           for i, p in enumerate(probs)])
     plan = (stats.select(*by, "n", "_lo", "_hi", F.explode(prob_rows).alias("_pp"))
@@ -85,7 +88,15 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     joined = joined.withColumn("_q", F.col("_v_lo") + (F.col("_pos") - F.col("_r_lo"))
                                * (F.col("_v_hi") - F.col("_v_lo")))
     out = joined.groupBy(*by, "n").pivot("pi", list(range(len(probs)))).agg(F.first("_q"))
-    return out.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    out = out.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    if extra:
+        more = vals.groupBy(*by).agg(*[fn(F.col("_v")).alias(nm) for nm, fn in extra.items()])
+        if by:
+            out = join_null_safe(out, more, by, "left")
+        else:
+            row = more.first()
+            out = out.select("*", *[F.lit(row[nm] if row else None).alias(nm) for nm in extra])
+    return out
 
 
 def _values_at_ranks(vals: DataFrame, targets: DataFrame, by: list[str], max_final_rows: int,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.columns import ratio_or_null
-from claimlens.functions.quantiles import approx_quantiles, exact_quantiles
+from claimlens.functions.quantiles import exact_quantiles
 from claimlens.operators.features import floored_lag_days
 from claimlens.schemas import (
     FULL_FEATURES,
@@ -74,17 +74,17 @@ def null_profile(df: DataFrame) -> DataFrame:
 def _describe_stacked(stacked: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column_name of stacked values."""
     vals = stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    moments = vals.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     if exact:
         qs = exact_quantiles(vals, "value", [0.25, 0.5, 0.75], by=["column_name"],
-                             names=["q25", "median", "q75"]).drop("n")
+                             names=["q25", "median", "q75"], extra=moments).withColumnRenamed("n", "count")
     else:
-        qs = approx_quantiles(vals, "value", [0.25, 0.5, 0.75], by=["column_name"],
-                              names=["q25", "median", "q75"])
-    out = (_names(stacked.sparkSession, columns).join(F.broadcast(moments), "column_name", "left")
-                          .join(F.broadcast(qs), "column_name", "left"))
+        qs = vals.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("count"), *[fn("value").alias(nm) for nm, fn in moments.items()],
+            F.percentile_approx("value", [0.25, 0.5, 0.75], 10_000).alias("_qs"))
+        qs = qs.select("column_name", "count", *moments, *[F.col("_qs")[i].alias(nm)
+                                                           for i, nm in enumerate(["q25", "median", "q75"])])
+    out = _names(stacked.sparkSession, columns).join(F.broadcast(qs), "column_name", "left")
     return out.orderBy("_ord").select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast(T.LongType()).alias("count"),
         "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "median",

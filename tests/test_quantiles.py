@@ -60,3 +60,18 @@ def test_values_at_ranks_without_groups(spark):
         got = sorted((r["rank"], r["value_at_rank"]) for r in
                      values_at_ranks(df, "v", ranks, largest_group=largest, max_final_rows=2, bins=4).collect())
         assert got == [(0, 1.0), (2, 3.0), (4, 9.0)]
+
+
+def test_extra_summaries_in_both_paths(grouped):
+    from pyspark.sql import functions as F
+
+    rows, df = grouped
+    for small in (10**9, 0):
+        out = {r["g"]: r for r in exact_quantiles(df, "v", [0.5], by=["g"], small_group_rows=small,
+                                                  max_final_rows=100, bins=8,
+                                                  extra={"mean": F.avg, "top": F.max}).collect()}
+        for g in ["a", "b"]:
+            vals = np.array([v for gg, v in rows if gg == g and v is not None])
+            assert out[g]["mean"] == pytest.approx(vals.mean()) and out[g]["top"] == vals.max()
+    whole = exact_quantiles(df, "v", [0.5], small_group_rows=0, extra={"low": F.min}).first()
+    assert whole["low"] == min(v for _, v in rows if v is not None)
