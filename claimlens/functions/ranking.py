@@ -37,3 +37,16 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     out = ranged.join(F.broadcast(offset_table), "_pid", "inner")
     return out.withColumn(name, (F.col("_offset") + local + F.lit(start)).cast(T.LongType())) \
               .drop("_pid", "_mid", "_offset")
+
+
+def positions_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row inside its ``group`` in ``order`` (a total order per group).
+
+    One global sort on (group, order) gives every row a global position; subtracting the
+    first position of its group (a table with one row per group) gives the rank inside the
+    group. No task holds a whole group, however many rows it has.
+    """
+    ranked = global_positions(df, [F.col(group).asc_nulls_first(), *order], "_gpos")
+    firsts = ranked.groupBy(group).agg(F.min("_gpos").alias("_first"))
+    out = ranked.join(firsts, group, "inner")
+    return out.withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast(T.IntegerType())).drop("_gpos", "_first")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from claimlens.functions.columns import ratio_or_null
 from claimlens.functions.quantiles import exact_quantiles
+from claimlens.functions.ranking import positions_within
 from claimlens.operators.features import floored_lag_days
 from claimlens.schemas import (
     FULL_FEATURES,
@@ -204,8 +205,10 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency of each non-null value per column, ranked by count descending, then value."""
     stacked = _stack(df, cols, T.StringType()).filter(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast(T.IntegerType()))
+    # Ranks come from one distributed sort, so a column with very many values is not ranked
+    # inside a single task.
+    ranked = positions_within(counts, "column_name", [F.desc("row_count"), F.asc("value")])
+    return ranked.select("column_name", "value", "row_count", "rank")
 
 
 def cardinalities(df: DataFrame, exact: bool = True) -> DataFrame:
@@ -440,8 +443,7 @@ def top_codes(df: DataFrame, benefit_k: int = 10, icd_k: int = 20, codes=VAGUE_I
         F.struct(F.lit("icd_code").alias("list"), F.col("icd_code").alias("code")))).alias("_s")).select("_s.*")
     counts = (stacked.filter(F.col("code").isNotNull()).groupBy("list", "code")
                      .agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows")))
-    w = Window.partitionBy("list").orderBy(F.desc("rows"), F.asc("code"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast(T.IntegerType()))
+    ranked = positions_within(counts, "list", [F.desc("rows"), F.asc("code")])
     keep = ((F.col("list") == "benefit_code") & (F.col("rank") <= benefit_k)) | \
            ((F.col("list") == "icd_code") & (F.col("rank") <= icd_k))
     return ranked.filter(keep).select(
