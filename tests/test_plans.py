@@ -28,6 +28,7 @@ def folder(data_root):
     features.feature_rows, review.current_claim_states, review.rule_results, profiling.member_frequency_90_days,
     profiling.provider_volume_30_days, profiling.overbilling_providers, profiling.repeated_claim_numbers,
     profiling.money_summary, review.claims_to_rescore, scoring.new_claim_features,
+    profiling.category_frequencies, profiling.most_frequent_codes, review.reviewer_queue,
 ])
 def test_plans_stay_in_the_jvm_and_never_pair_rows(spark, folder, job):
     text = plan_text(job(spark, folder))
