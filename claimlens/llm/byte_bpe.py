@@ -2,8 +2,8 @@
 
 1. Each task splits its documents into words and writes chunks: the chunk's distinct words, and its texts
    as positions in that word list.
-2. The words of all chunks are shuffled by word; equal words meet, are encoded once, and their token ids
-   go back to the chunks that asked for them.
+2. The words of all chunks are shuffled by word, packed by a hash of the word; equal words meet, are encoded
+   once, and their token ids go back to the chunks that asked for them.
 3. Each chunk looks up its positions and reassembles the token ids of its documents in order.
 
 Decoding looks up the bytes of every token id in the vocabulary, which is small and fixed.
@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import pickle
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,11 @@ import regex
 import tiktoken
 import xxhash
 import zstandard
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimlens.session import ship_code_by_value
 
@@ -42,6 +46,8 @@ LATIN_TEXT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+|
 BEYOND_LATIN = re.compile("[^\0-ʯ‐-‧‰-⁞€]")
 #: Characters of text in a chunk, unless a single text is longer.
 CHUNK_CHARS = 32_000_000
+#: Packets that a chunk's words are dealt to at least, and documents handed on at once.
+LEAST_BUCKETS, BATCH = 256, 500
 
 
 def split_words(text: str) -> list[str]:
@@ -54,25 +60,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _packed(ids: list, words: dict[str, int], places: list[np.ndarray]) -> tuple[int, bytes]:
-    """A chunk's key and its compressed content; equal chunks get equal keys."""
-    every = np.concatenate(places).astype("<u4") if places else np.zeros(0, "<u4")
-    planes = every.view(np.uint8).reshape(-1, 4).T.tobytes()  # bytes of equal weight compress better together
-    content = pickle.dumps((ids, list(words), [len(p) for p in places], planes))
-    return xxhash.xxh64_intdigest(content) - (1 << 63), zstandard.compress(content)
+def _pack(*values) -> bytes:
+    return zstandard.compress(pickle.dumps(values))
 
 
-def _unpacked(content: bytes) -> tuple[list, list[str], list[int], np.ndarray]:
-    ids, words, lengths, planes = pickle.loads(zstandard.decompress(content))
-    every = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-    return ids, words, lengths, every
+def _unpack(content: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(content))
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' bytes, those of equal weight together: they compress better so."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, words, places, room = [], {}, [], CHUNK_CHARS
 
     def row():
-        key, content = _packed(ids, words, places)
+        every = np.concatenate(places)
+        parts = _pack(list(words)), _pack(ids, [len(p) for p in places], _planes(every))
+        content = pickle.dumps(parts)
+        key = xxhash.xxh64_intdigest(content) - (1 << 63)  # equal chunks get equal keys
         return pa.record_batch([pa.array([key]), pa.array([content], pa.binary())], ["chunk", "content"])
 
     for batch in batches:
@@ -89,71 +101,85 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
-def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk, content in zip(batch.column(0), batch.column(1)):
-            words = _unpacked(content.as_py())[1]
-            for at in range(0, len(words), 50_000):
-                part = words[at:at + 50_000]
-                yield pa.record_batch([pa.array([chunk.as_py()] * len(part), pa.int64()), pa.array(part, pa.string()),
-                                       pa.array(np.arange(at, at + len(part), dtype=np.int32))],
-                                      ["chunk", "word", "place"])
+def _chunk_words(buckets: int):
+    """The distinct words of each chunk, packed by a hash of the word."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, content in zip(batch.column(0), batch.column(1)):
+                words = np.array(_unpack(pickle.loads(content.as_py())[0])[0], object)
+                bucket = np.array([zlib.crc32(w.encode()) % buckets for w in words], np.int64)
+                order = np.argsort(bucket, kind="stable")
+                for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                    if len(own):
+                        yield pa.record_batch([
+                            pa.array([int(bucket[own[0]])], pa.int32()), pa.array([chunk.as_py()], pa.int64()),
+                            pa.array([_pack(_planes(own), words[own].tolist())], pa.binary())],
+                            ["bucket", "chunk", "words"])
+    return split
+
+
+def _encoder(ranks: Broadcast):
+    """Encodes the words of a bucket, each distinct one once."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        last, known = None, {}
+        for batch in batches:
+            for bucket, chunk, content in zip(*(column.to_pylist() for column in batch.columns)):
+                if bucket != last:
+                    last, known = bucket, {}
+                places, words = _unpack(content)
+                for word in words:
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word)
+                codes = [known[word] for word in words]
+                tokens = np.fromiter(chain.from_iterable(codes), np.uint32)
+                yield pa.record_batch([pa.array([chunk], pa.int64()), pa.array(
+                    [_pack(places, _planes(np.array([len(c) for c in codes])), _planes(tokens))], pa.binary())],
+                    ["chunk", "codes"])
+    return encode
 
 
 def _reassembled(schema: pa.Schema):
     def reassemble(chunks: pa.Table, codes: pa.Table) -> pa.Table:
-        order = np.argsort(codes["place"].to_numpy(), kind="stable")
-        places = codes["place"].to_numpy()[order]
-        first = np.ones(len(places), bool)
-        first[1:] = places[1:] != places[:-1]  # equal chunks ask for the same words again
-        tokens = codes["tokens"].combine_chunks().take(pa.array(order[first]))
-        tokens = tokens.combine_chunks() if isinstance(tokens, pa.ChunkedArray) else tokens
-        ends = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:tokens.offset + len(tokens) + 1] // 4
-        flat = np.frombuffer(tokens.buffers()[2] or b"", "<u4")
-        own, texts, counts = [], [], []
+        parts = [[_numbers(planes) for planes in _unpack(content.as_py())] for content in codes["codes"]]
+        if not parts:
+            parts = [[np.zeros(0, np.uint32)] * 3]
+        places, lengths, flat = (np.concatenate(column) for column in zip(*parts))
+        size, start = np.zeros(int(places.max(initial=-1)) + 1, np.int64), np.zeros(int(places.max(initial=-1)) + 1, np.int64)
+        size[places] = lengths
+        start[places] = np.cumsum(lengths, dtype=np.int64) - lengths
+        batches = []
         for content in chunks["content"]:
-            ids, _, lengths, every = _unpacked(content.as_py())
-            at = 0
-            for one, length in zip(ids, lengths):
-                words = every[at:at + length]
-                sizes = ends[words + 1] - ends[words]
-                stops = np.cumsum(sizes, dtype=np.int64)
-                total = int(stops[-1]) if length else 0
-                picks = np.arange(total) + np.repeat(ends[words] - (stops - sizes), sizes)
-                own.append(one)
-                texts.append(flat[picks].tobytes())
-                counts.append(total)
-                at += length
-        return pa.table([pa.array(own, schema.field(0).type), pa.array(counts, pa.int64()),
-                         pa.array(texts, pa.binary())], schema=schema)
+            ids, counts, planes = _unpack(pickle.loads(content.as_py())[1])
+            every, at = _numbers(planes), 0
+            for low in range(0, len(ids), BATCH):
+                texts, totals = [], []
+                for count in counts[low:low + BATCH]:
+                    words = every[at:at + count]
+                    sizes = size[words]
+                    stops = np.cumsum(sizes)
+                    totals.append(int(stops[-1]) if count else 0)
+                    texts.append(flat[np.arange(totals[-1]) + np.repeat(start[words] - (stops - sizes), sizes)].tobytes())
+                    at += count
+                batches.append(pa.record_batch([pa.array(ids[low:low + BATCH], schema.field(0).type),
+                                                pa.array(totals, pa.int64()), pa.array(texts, pa.binary())], schema=schema))
+        return pa.Table.from_batches(batches, schema)
     return reassemble
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_tokens and token_ids (little-endian unsigned 32-bit integers)."""
     ship_code_by_value()
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
-        last, code = None, b""
-        for batch in batches:
-            codes = []
-            for word in batch.column(1).to_pylist():
-                if word != last:
-                    last, code = word, np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                codes.append(code)
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(codes, pa.binary())],
-                                  ["chunk", "place", "tokens"])
-
+    spark = docs.sparkSession
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    buckets = max(LEAST_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     chunks = texts.mapInArrow(_chunks, "chunk long, content binary").repartition("chunk")
-    codes = (chunks.mapInArrow(_chunk_words, "chunk long, word string, place int")
-             .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode, "chunk long, place int, tokens binary"))
+    codes = (chunks.mapInArrow(_chunk_words(buckets), "bucket int, chunk long, words binary")
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_encoder(ranks), "chunk long, codes binary"))
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
                            T.StructField("token_ids", T.BinaryType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
     return (chunks.groupBy("chunk").cogroup(codes.groupBy("chunk"))
             .applyInArrow(_reassembled(to_arrow_schema(schema)), schema))
 
