@@ -145,7 +145,7 @@ def _reassembled(schema: pa.Schema):
         if not parts:
             parts = [[np.zeros(0, np.uint32)] * 3]
         places, lengths, flat = (np.concatenate(column) for column in zip(*parts))
-        size, start = np.zeros(int(places.max(initial=-1)) + 1, np.int64), np.zeros(int(places.max(initial=-1)) + 1, np.int64)
+        size, start = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
         size[places] = lengths
         start[places] = np.cumsum(lengths, dtype=np.int64) - lengths
         batches = []
