@@ -45,7 +45,7 @@ LATIN_TEXT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+|
                         f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 BEYOND_LATIN = re.compile("[^\0-ʯ‐-‧‰-⁞€]")
 #: Characters of text in a chunk, unless a single text is longer.
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 12_000_000
 #: Packets that a chunk's words are dealt to at least, and documents handed on at once.
 LEAST_BUCKETS, BATCH = 256, 500
 
