@@ -29,10 +29,10 @@ def short_sha256(col: Column, length: int = 12, null_token: str = UNKNOWN_HASH,
 
 # Whole-text layouts of day-first dates: (regex, year, month, day, hour, minute) groups.
 _DATE_LAYOUTS = [
-    (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 2, 1, None, None),               # dd/MM/yyyy
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", 3, 2, 1, 4, 5),     # dd/MM/yyyy HH:mm
-    (r"^(\d{4})-(\d{2})-(\d{2})$", 1, 2, 3, None, None),               # yyyy-MM-dd
-    (r"^(\d{2})-(\d{2})-(\d{4})$", 3, 2, 1, None, None),               # dd-MM-yyyy
+    (r"^(\d{2})/(\d{2})/(\d{4})\z", 3, 2, 1, None, None),               # dd/MM/yyyy
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z", 3, 2, 1, 4, 5),     # dd/MM/yyyy HH:mm
+    (r"^(\d{4})-(\d{2})-(\d{2})\z", 1, 2, 3, None, None),               # yyyy-MM-dd
+    (r"^(\d{2})-(\d{2})-(\d{4})\z", 3, 2, 1, None, None),               # dd-MM-yyyy
 ]
 
 
@@ -66,7 +66,7 @@ def excel_serial_to_timestamp(text: Column) -> Column:
     The fraction is the time of day, rounded to the microsecond. Decimal arithmetic keeps the
     fraction exact.
     """
-    is_serial = text.rlike(r"^\d+(\.\d+)?$")
+    is_serial = text.rlike(r"^\d+(\.\d+)?\z")
     value = F.when(is_serial, text.try_cast(T.DecimalType(38, 12)))
     in_range = (value >= F.lit(1)) & (value <= F.lit(EXCEL_MAX_SERIAL))
     micros = F.round(value * F.lit(86400000000), 0).cast(T.LongType())
@@ -84,7 +84,8 @@ def parse_amount(text: Column, remove=(",", "KES")) -> Column:
     for token in remove:
         cleaned = F.replace(cleaned, F.lit(token), F.lit(""))
     cleaned = F.regexp_replace(cleaned, r"^\s+|\s+$", "")
-    return F.when(cleaned.rlike(r"^[+-]?\d+(\.\d+)?$"), cleaned.try_cast(T.DoubleType()))
+    value = F.when(cleaned.rlike(r"^[+-]?\d+(\.\d+)?\z"), cleaned.try_cast(T.DoubleType()))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def nan_to_null(col: Column) -> Column:

@@ -1,17 +1,16 @@
 """Distributed isolation forest (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting:
-  * Each tree is grown from psi = min(256, n) training rows drawn without replacement. When the
-    table is larger than trees * psi, the trees * psi rows with the smallest seeded hashes form
-    one pool that is dealt to the trees (a distributed top-k, so the table is never copied per
-    tree); on smaller tables each tree takes its own psi smallest seeded hashes.
-  * ``groupBy('tree_id').applyInPandas`` grows the trees in parallel, one small group each.
-    A node picks a random feature that is not constant in its rows and a threshold uniform
+  * Each tree is grown from psi = min(256, n) training rows drawn without replacement from one
+    pool: the trees * psi rows with the smallest seeded hashes (a distributed top-k), or all rows
+    where there are fewer. The pool's size does not depend on the table's, and it is sent to the
+    tasks that grow the trees in parallel.
+  * A node picks a random feature that is not constant in its rows and a threshold uniform
     between that feature's minimum and maximum; rows below go left. The random stream of a tree
     is seeded by (seed, tree_id) and consumed in breadth-first order, so a tree depends only on
     its sample, never on partitioning.
-  * The decision offset is the ``contamination`` quantile of the raw scores of all training
-    rows, computed exactly in Spark.
+  * The decision offset is the raw score at rank floor(contamination * n) among all training rows,
+    computed exactly in Spark, so at most that share of them scores below it.
 
 Scoring traverses all trees level by level in NumPy for each Arrow batch (a pandas UDF); the
 node arrays (at most trees * (2 * psi - 1) nodes) are shipped once as a broadcast variable.
@@ -20,16 +19,17 @@ node arrays (at most trees * (2 * psi - 1) nodes) are shipped once as a broadcas
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.functions.quantiles import exact_quantiles
+from claimlens.functions.quantiles import values_at_ranks
 from claimlens.model.scaler import ScalerModel
 from claimlens.model.split import seeded_hash
 from claimlens.session import ship_code_by_value
@@ -88,12 +88,10 @@ def grow_tree(rows: np.ndarray, rng: np.random.Generator, height_limit: int) ->
     return [tuple(n) for n in nodes]
 
 
-def _grow_group(features: list[str], seed: int, height_limit: int):
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
-        pdf = pdf.sort_values(["_h"] + features, kind="mergesort")
-        rows = pdf[features].to_numpy(dtype=float)
+def _grow_trees(pool: Broadcast, features: list[str], psi: int, seed: int, height_limit: int):
+    def grow(tree_id: int) -> pd.DataFrame:
         rng = np.random.default_rng([seed, tree_id])
+        rows = pool.value[rng.choice(len(pool.value), psi, replace=False)]
         out = grow_tree(rows, rng, height_limit)
         return pd.DataFrame({
             "tree_id": np.full(len(out), tree_id, dtype=np.int32),
@@ -106,29 +104,21 @@ def _grow_group(features: list[str], seed: int, height_limit: int):
             "leaf_size": [n[6] for n in out],
         }).astype({"node_id": "int32", "depth": "int32", "left_child": "Int32", "right_child": "Int32",
                    "leaf_size": "Int64"})
-    return grow
 
+    def grow_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for tree_id in batch["id"]:
+                yield grow(int(tree_id))
+    return grow_all
 
-def tree_samples(train: DataFrame, features: Sequence[str], key_cols: Sequence[str], n_trees: int,
-                 psi: int, n: int, seed: int) -> DataFrame:
-    """(tree_id, _h, features...) rows: psi rows per tree, without replacement within a tree."""
-    feats = list(features)
-    if n > n_trees * psi:
-        pool = (train.withColumn("_h", seeded_hash(seed, key_cols, "pool"))
-                     .orderBy("_h", *feats).limit(n_trees * psi)
-                     .select("_h", *feats))
-        # The pool holds exactly trees * psi rows, so this ordering runs on a bounded set.
-        w = Window.orderBy("_h", *feats)
-        return pool.withColumn("tree_id", ((F.row_number().over(w) - 1) % n_trees).cast(T.IntegerType()))
-    # Small table (at most trees * psi rows): each row is offered to every tree, and each tree
-    # keeps its psi smallest seeded hashes.
-    exploded = train.select(*feats, *[c for c in key_cols if c not in feats],
-                            F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
-    exploded = exploded.withColumn("tree_id", F.col("tree_id").cast(T.IntegerType()))
-    exploded = exploded.withColumn("_h", seeded_hash(seed, list(key_cols) + ["tree_id"], "tree"))
-    w = Window.partitionBy("tree_id").orderBy("_h", *feats)
-    ranked = exploded.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi)
-    return ranked.select("tree_id", "_h", *feats)
+
+def sample_pool(train: DataFrame, features: Sequence[str], key_cols: Sequence[str], size: int,
+                seed: int) -> np.ndarray:
+    """The feature rows with the ``size`` smallest seeded hashes (all rows when there are fewer)."""
+    feats = [F.col(f).cast("double").alias(f) for f in features]
+    hashed = train.select(seeded_hash(seed, key_cols, "pool").alias("_h"), *feats)
+    rows = hashed.orderBy("_h", *features).limit(size).collect()
+    return np.array([tuple(r)[1:] for r in rows], dtype=float).reshape(-1, len(feats))
 
 
 @dataclass
@@ -217,29 +207,6 @@ def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Col
     return score(*cols)
 
 
-SMALL_SCORING_BYTES = 4 << 30
-SMALL_SCORING_ROWS = 50_000_000
-
-
-def spread_for_scoring(df: DataFrame, rows: int | None = None, per_core: int = 2,
-                       small_rows: int = SMALL_SCORING_ROWS, small_bytes: int = SMALL_SCORING_BYTES) -> DataFrame:
-    """Small inputs spread evenly over ``per_core`` tasks per core before forest scoring.
-
-    Scoring is CPU work in Python workers. Adaptive execution merges small shuffle outputs
-    into few partitions, which would leave most cores idle; a round-robin exchange with an
-    explicit partition count is never merged. Only small inputs are moved: ``rows`` when the
-    caller knows the row count, else the optimizer's size estimate. Large inputs already run
-    in many partitions and are scored where they are, without an extra shuffle.
-    """
-    from claimlens.sources.claims import estimated_bytes
-
-    small = rows <= small_rows if rows is not None else estimated_bytes(df) <= small_bytes
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if not small or df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def decision_column(model: IsolationForestModel, cols: Sequence[Column]) -> Column:
     """Decision score: raw score minus the offset; below 0 is an anomaly."""
     return raw_score_column(model, cols) - F.lit(model.offset)
@@ -257,22 +224,26 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], contaminatio
     psi = min(max_samples, n)
     height_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     ship_code_by_value()
-    samples = tree_samples(train, feats, keys, n_trees, psi, n, seed)
-    # An explicit partition count keeps adaptive execution from merging the small tree groups
-    # into one task: growing is CPU work, so the trees are spread over the cores.
-    parts = max(1, min(n_trees, train.sparkSession.sparkContext.defaultParallelism * 2))
-    nodes = (samples.repartition(parts, "tree_id").groupBy("tree_id")
-                    .applyInPandas(_grow_group(feats, seed, height_limit), NODE_SCHEMA))
-    node_pdf = nodes.toPandas()
+    spark = train.sparkSession
+    pool = spark.sparkContext.broadcast(sample_pool(train, feats, keys, n_trees * psi, seed))
+    parts = max(1, min(n_trees, spark.sparkContext.defaultParallelism * 2))
+    node_pdf = spark.range(0, n_trees, 1, parts).mapInPandas(
+        _grow_trees(pool, feats, psi, seed, height_limit), NODE_SCHEMA).toPandas()
     model = IsolationForestModel(feats, node_pdf, psi, n_trees, seed, contamination)
-    scored = spread_for_scoring(train.select(*feats), rows=n).select(
-        raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
-    q = exact_quantiles(scored, "raw", [contamination], names=["offset"], largest_group=n).first()
-    model.offset = float(q["offset"])
+    scored = train.select(raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
+    # Rows strictly below the score at this rank are at most the contamination's share of all rows.
+    rank = spark.createDataFrame([(min(math.floor(contamination * n), n - 1),)], "rank long")
+    model.offset = float(values_at_ranks(scored, "raw", rank, largest_group=n).first()["value_at_rank"])
     return model
 
 
+def node_rows(nodes: pd.DataFrame) -> list[tuple]:
+    """Node rows with whole numbers, and None where a value is missing, however pandas holds them."""
+    kinds = {f.name: {"string": str, "double": float}.get(f.dataType.typeName(), int) for f in NODE_SCHEMA.fields}
+    return list(zip(*([None if pd.isna(v) else kind(v) for v in nodes[name]] for name, kind in kinds.items())))
+
+
 def nodes_frame(spark, model: IsolationForestModel) -> DataFrame:
     """The node table with the offset on every row."""
-    df = spark.createDataFrame(model.nodes, NODE_SCHEMA)
+    df = spark.createDataFrame(node_rows(model.nodes), NODE_SCHEMA)
     return df.withColumn("offset", F.lit(model.offset).cast(T.DoubleType()))

@@ -1,62 +1,45 @@
 """Permutation importance: how much shuffling one feature lowers F1 against the label.
 
-A global shuffle must not funnel rows through one partition. Rows are dealt into blocks of at
-most about a million rows by a seeded hash, and the feature is permuted inside each block, so
-its link to the label is broken while every block is handled by its own task. All (feature,
-repeat) copies are scored in one pass and F1 is aggregated per copy.
+Rows are shuffled by their places in a distributed random order, so no task holds them all. The copies
+of all features and repeats are scored in one pass, and F1 is aggregated per copy.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.functions.ranking import global_positions
 from claimlens.model.forest import IsolationForestModel, decision_column
 from claimlens.model.metrics import f1_value
 from claimlens.model.split import seeded_hash
 
-BLOCK_ROWS = 1_000_000
-
-
 def permuted_copies(test: DataFrame, features: Sequence[str], key_cols: Sequence[str], repeats: int,
-                    seed: int, block_rows: int = BLOCK_ROWS, n_rows: int | None = None) -> DataFrame:
-    """One copy of the test rows per (feature, repeat) with that feature permuted in blocks.
+                    seed: int, n_rows: int | None = None) -> DataFrame:
+    """One copy of the test rows per (feature, repeat) with that feature permuted over all rows.
 
-    Inside a block the rows are put in a seeded random order and each row takes the feature
-    value of the next row in that order (the last takes the first's): a random cyclic
-    permutation, computed with one window and no join.
+    In each repeat the rows get places in a seeded random order, and each row meets the row before it
+    (the first meets the last). Copies are made after that one exchange, each taking another feature.
     """
     feats = list(features)
     n = n_rows if n_rows is not None else test.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    spark = test.sparkSession
-    combos = F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_repeat"))
-                       for f in feats for r in range(repeats)])
-    base = test.select("*", F.explode(combos).alias("_combo")).select(
-        *test.columns, F.col("_combo._feature").alias("_feature"), F.col("_combo._repeat").alias("_repeat"))
-    keys = list(key_cols) + ["_feature", "_repeat"]
-    base = (base.withColumn("_block", F.pmod(seeded_hash(seed, keys, "block"), F.lit(blocks)))
-                .withColumn("_ha", seeded_hash(seed, keys, "a")))
-    value = F.col(feats[0]).cast("double")
-    for f in feats[1:]:
-        value = F.when(F.col("_feature") == f, F.col(f).cast("double")).otherwise(value)
-    # An explicit partition count over the window keys: the window and the scoring that
-    # follows run on all cores instead of the few partitions adaptive execution would keep.
-    sc = spark.sparkContext
-    parts = max(1, min(len(feats) * repeats * blocks, max(sc.defaultParallelism * 2, base.rdd.getNumPartitions())))
-    base = base.repartition(parts, "_feature", "_repeat", "_block")
-    order = Window.partitionBy("_feature", "_repeat", "_block").orderBy("_ha", *key_cols)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    donor = F.when(F.lead(F.lit(True), 1).over(order).isNull(), F.first(value).over(whole)) \
-             .otherwise(F.lead(value, 1).over(order))
-    out = base.withColumn("_pv", donor)
-    for f in feats:
-        out = out.withColumn(f, F.when(F.col("_feature") == f, F.col("_pv")).otherwise(F.col(f).cast("double")))
-    return out.drop("_block", "_ha", "_pv")
+    copies = []
+    for repeat in range(repeats):
+        shuffled = test.withColumn("_h", seeded_hash(seed, key_cols, f"repeat {repeat}"))
+        placed = global_positions(shuffled, [F.asc("_h"), *map(F.asc, key_cols)], "_place").drop("_h")
+        donors = placed.select((F.col("_place") % n + 1).alias("_place"),
+                               F.struct(*[F.col(f).cast("double").alias(f) for f in feats]).alias("_donor"))
+        pairs = placed.join(donors, "_place").withColumn("_feature", F.explode(F.array(*map(F.lit, feats))))
+        copies.append(pairs.select(
+            *[F.when(F.col("_feature") == f, F.col("_donor")[f]).otherwise(F.col(f).cast("double")).alias(f)
+              for f in feats], *[c for c in test.columns if c not in feats],
+            "_feature", F.lit(repeat).alias("_repeat")))
+    return reduce(DataFrame.unionByName, copies)
 
 
 def permutation_importance(model: IsolationForestModel, test_scaled: DataFrame, label: str,

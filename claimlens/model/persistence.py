@@ -14,8 +14,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from claimlens.model.forest import NODE_SCHEMA, IsolationForestModel
+from claimlens.model.forest import NODE_SCHEMA, IsolationForestModel, node_rows
 from claimlens.model.scaler import ScalerModel
+from claimlens.sources.snapshots import path_exists
 
 SCALER_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
@@ -25,7 +26,7 @@ SCALER_SCHEMA = T.StructType([
 def save_model(spark: SparkSession, model: IsolationForestModel, path: str,
                stats: dict[str, DataFrame] | None = None) -> str:
     base = path.rstrip("/")
-    spark.createDataFrame(model.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
+    spark.createDataFrame(node_rows(model.nodes), NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
     if model.scaler is not None:
         spark.createDataFrame(model.scaler.to_rows(), SCALER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/scaler")
     meta = {"features": model.features, "psi": model.psi, "n_trees": model.n_trees, "seed": model.seed,
@@ -47,11 +48,8 @@ def load_model(spark: SparkSession, path: str, expected_features: list[str] | No
         raise ValueError(f"model feature order {features} differs from {list(expected_features)}")
     nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{base}/nodes").toPandas()
     scaler = None
-    try:
-        rows = [tuple(r) for r in spark.read.parquet(f"{base}/scaler").collect()]
-        scaler = ScalerModel.from_rows(rows)
-    except Exception:
-        scaler = None
+    if path_exists(spark, f"{base}/scaler"):
+        scaler = ScalerModel.from_rows([tuple(r) for r in spark.read.parquet(f"{base}/scaler").collect()])
     if scaler is not None and len(scaler.features) != len(features):
         raise ValueError("scaler and forest disagree on the feature count")
     return IsolationForestModel(features, nodes, int(meta["psi"]), int(meta["n_trees"]), int(meta["seed"]),

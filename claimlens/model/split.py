@@ -21,9 +21,14 @@ from claimlens.functions.quantiles import values_at_ranks
 HASH_BITS = 53
 
 
+def null_marked(cols: Sequence[str]) -> list[Column]:
+    """The columns, each with a mark for null: Spark's hashes skip nulls."""
+    return [part for c in cols for part in (F.col(c), F.col(c).isNull())]
+
+
 def seeded_hash(seed: int, cols: Sequence[str], salt: str = "") -> Column:
     """A non-negative seeded hash below 2**53 (exact as a double)."""
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in cols])
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *null_marked(cols))
     return F.shiftrightunsigned(h, 64 - HASH_BITS)
 
 

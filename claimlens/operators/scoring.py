@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from claimlens.functions.columns import short_sha256
 from claimlens.functions.joins import sized_broadcast
-from claimlens.model.forest import IsolationForestModel, decision_column, spread_for_scoring
+from claimlens.model.forest import IsolationForestModel, decision_column
 from claimlens.operators.events import evaluate_rules, rule_fields
 from claimlens.operators.features import benchmark_ratio, cap_above, icd_is_vague_expr
 from claimlens.operators.review import risk_level
@@ -62,7 +62,7 @@ def score_claims(states: DataFrame, model: IsolationForestModel, stats: dict[str
                  threshold: float = -0.1) -> DataFrame:
     """One flag row per claim: rules, anomaly score, model flag and risk level."""
     rules = evaluate_rules(states)
-    feats = spread_for_scoring(scoring_features(states, stats))
+    feats = scoring_features(states, stats)
     scored = feats.select("claim_id", decision_column(model, scaled_columns(model)).alias("anomaly_score"))
     out = rules.join(scored, "claim_id", "inner")
     is_ml = F.col("anomaly_score") < 0
@@ -75,7 +75,7 @@ def score_claims(states: DataFrame, model: IsolationForestModel, stats: dict[str
 SUPPORTED_OPERATORS = ("greater_than", "in_list")
 
 
-def compile_rule_settings(settings: list[dict], fields: list[str]) -> tuple[list[tuple], list[dict]]:
+def compile_rule_settings(settings: list[dict], fields: list[str], numeric: set[str]) -> tuple[list[tuple], list[dict]]:
     """Rule rows (enabled, by rule_id) -> [(rule_name, Column)] and the rules that cannot run."""
     compiled, errors = [], []
     for rule in sorted(settings, key=lambda r: r["rule_id"]):
@@ -87,6 +87,10 @@ def compile_rule_settings(settings: list[dict], fields: list[str]) -> tuple[list
                            "reason": f"unknown field '{field}'"})
             continue
         if op == "greater_than":
+            if field not in numeric:
+                errors.append({"rule_id": rule["rule_id"], "rule_name": rule["rule_name"],
+                               "reason": f"greater_than needs a number, '{field}' is none"})
+                continue
             if rule.get("threshold") is None:
                 errors.append({"rule_id": rule["rule_id"], "rule_name": rule["rule_name"],
                                "reason": "greater_than rule without a threshold"})
@@ -106,7 +110,8 @@ def compile_rule_settings(settings: list[dict], fields: list[str]) -> tuple[list
 def apply_rule_config(fields_df: DataFrame, settings: list[dict]) -> tuple[DataFrame, list[dict]]:
     """Evaluate rules held as data; returns the per-claim result and the rules that errored."""
     fields = [c for c in fields_df.columns if c != "claim_id"]
-    compiled, errors = compile_rule_settings(settings, fields)
+    numeric = {f.name for f in fields_df.schema.fields if isinstance(f.dataType, T.NumericType)}
+    compiled, errors = compile_rule_settings(settings, fields, numeric)
     names = F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in compiled])) if compiled \
         else F.array().cast(T.ArrayType(T.StringType()))
     out = fields_df.select("claim_id", names.alias("fired_rules"))

@@ -105,7 +105,7 @@ def cleaned_claims_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cleaning(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet",
-                 input_format: str = "parquet") -> dict:
+                 input_format: str = "parquet", multi_line: bool = False) -> dict:
     """Clean the raw export at ``input_path`` and write the cleaned table to ``output_path``.
 
     Replaces earlier output. Returns the report: rows removed by de-duplication, by the
@@ -113,7 +113,7 @@ def run_cleaning(spark: SparkSession, input_path: str, output_path: str, fmt: st
     counts are observed during the write; the null counts come from one aggregate over the
     written table.
     """
-    raw = load_raw_claims(spark, input_path, fmt=input_format)
+    raw = load_raw_claims(spark, input_path, fmt=input_format, multi_line=multi_line)
     observations: dict = {}
     cleaned = C.clean_claims(raw, observations=observations)
     writer = cleaned.write.mode("overwrite")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens.functions.joins import rows_sharing_key
 from claimlens.operators import features as FE
@@ -62,8 +61,10 @@ def model_features(spark: SparkSession, data_dir: str, variant: str = "full") ->
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine features in model order and the proxy label for every cleaned claim."""
-    return feature_table(spark, data_dir).select(*FULL_FEATURES, LABEL)
+    """The nine features in model order and the proxy label for every cleaned claim; fails on any null."""
+    full = feature_table(spark, data_dir)
+    refuse_nulls(full)
+    return full.select(*FULL_FEATURES, LABEL)
 
 
 def claim_lines_sharing_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +93,19 @@ def run_feature_engineering(spark: SparkSession, input_path: str, out_dir: str,
     return {"rows": rows, "sanity_check": report, **paths}
 
 
+def refuse_nulls(full: DataFrame) -> None:
+    bad = {c: n for c, n in FE.null_feature_count(full).items() if n}
+    if bad:
+        raise ValueError(f"features contain nulls: {bad}")
+
+
 def save_features(full: DataFrame, out_dir: str, fmt: str = "parquet") -> dict:
     """Refuse a feature table with any null feature or label; else write the features table
     (nine features plus label) and the full table (cleaned columns plus features).
 
     The null check is one aggregate; nothing is written when it fails.
     """
-    nulls = FE.null_feature_count(full)
-    bad = {c: n for c, n in nulls.items() if n}
-    if bad:
-        raise ValueError(f"features contain nulls, nothing written: {bad}")
+    refuse_nulls(full)
     features = full.select(*FULL_FEATURES, LABEL)
     full_cols = list(dict.fromkeys([c for c in CLEAN_COLUMNS if c in full.columns] + FULL_FEATURES + [LABEL]))
     base = out_dir.rstrip("/")
@@ -112,12 +116,3 @@ def save_features(full: DataFrame, out_dir: str, fmt: str = "parquet") -> dict:
         features.write.mode("overwrite").parquet(f"{base}/features")
         full.select(*full_cols).write.mode("overwrite").parquet(f"{base}/full")
     return {"features_path": f"{base}/features", "full_path": f"{base}/full"}
-
-
-def null_feature_rows(df: DataFrame) -> DataFrame:
-    """Rows of a feature table with any null feature or label."""
-    cond = None
-    for c in FULL_FEATURES + [LABEL]:
-        term = F.col(c).isNull()
-        cond = term if cond is None else cond | term
-    return df.filter(cond)

@@ -1,22 +1,21 @@
 """Shared inputs of the jobs: the raw export, the cleaned claims and the full feature table.
 
-The cleaned claims are persisted (memory, then local disk) and the feature table is
-checkpointed to the shared checkpoint folder: several jobs scan them more than once (medians,
-group statistics, the final projection), and a lost block is recomputed from short lineage. Because the plan of a given folder is always the same,
-Spark's cache manager lets later jobs of the same session reuse the persisted data.
+The feature table and the tables derived from it are written to the shared folder once and read by many
+jobs, each of which scans only the columns it needs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import clean_claims
 from claimlens.operators.features import engineer_features
 from claimlens.schemas import EVENT_COLUMNS
-from claimlens.session import checkpoint_dir
-from claimlens.sources.claims import load_raw_claims, read_table, spread
+from claimlens.session import stored
+from claimlens.sources.claims import load_raw_claims, read_table
+from claimlens.sources.snapshots import path_status
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,47 +26,50 @@ def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_claims(spark, table_path(data_dir, "claim_export"))
 
 
-_SHARED: dict[tuple, DataFrame] = {}
+def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_claims(raw_claims(spark, data_dir))
 
 
-def _shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """One persisted DataFrame per session, folder and stage: its statistics (medians, group
-    tables) are computed once and every later job of the session reads the persisted rows."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
-    df = _SHARED.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
-        _SHARED[key] = df
-    return df
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Size, file count and time of the claim export: new data in a folder is another version."""
+    path = table_path(data_dir, "claim_export")
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    summary = at.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(at)
+    return summary.getLength(), summary.getFileCount(), path_status(spark, path).getModificationTime()
 
 
-def cleaned_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _shared(spark, data_dir, "cleaned", lambda: clean_claims(raw_claims(spark, data_dir)))
+_STORED: dict[tuple, DataFrame] = {}
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned columns plus the nine features and the proxy label.
+def stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from the claim export, written once per application and version of the export.
 
-    The table is checkpointed to the cluster's shared checkpoint folder: training, scoring and
-    the reports all start from it, so a lost executor costs a re-read of these files rather
-    than a rerun of cleaning and feature derivation.
+    Readers scan only the columns they need from the written table.
     """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, input_version(spark, data_dir))
+    if key not in _STORED or _STORED[key].sparkSession is not spark:
+        _STORED[key] = stored(build(), name)
+    return _STORED[key]
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned columns plus the nine features and the proxy label."""
     def build() -> DataFrame:
-        checkpoint_dir(spark)
-        return engineer_features(cleaned_claims(spark, data_dir)).checkpoint(eager=True)
-    return _shared(spark, data_dir, "features", build)
+        # Medians and group statistics read a few columns of the cleaned claims each.
+        return engineer_features(stored_once(spark, data_dir, "cleaned", lambda: cleaned_claims(spark, data_dir)))
+    return stored_once(spark, data_dir, "features", build)
 
 
 def claim_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, table_path(data_dir, "claim_events")).select(*EVENT_COLUMNS))
+    return read_table(spark, table_path(data_dir, "claim_events")).select(*EVENT_COLUMNS)
 
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, table_path(data_dir, "fraud_flags")))
+    return read_table(spark, table_path(data_dir, "fraud_flags"))
 
 
 def review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, table_path(data_dir, "review_decisions")))
+    return read_table(spark, table_path(data_dir, "review_decisions"))
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +78,3 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "rule_settings"))
-
-
-def with_row_key(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Add ``row_key``: two 64-bit hashes of the row's content, a key that does not depend on
-    partitioning or row order. Distinct rows get distinct keys with overwhelming probability."""
-    cols = cols or df.columns
-    return df.withColumn("row_key", F.struct(F.xxhash64(*cols).alias("h1"),
-                                             F.hash(*cols).cast("long").alias("h2")))

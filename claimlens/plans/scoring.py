@@ -15,10 +15,11 @@ from claimlens.operators import review as RV
 from claimlens.operators import scoring as SC
 from claimlens.plans.inputs import feature_table, fraud_flags, model_versions, rule_settings
 from claimlens.plans.review import current_claim_states
-from claimlens.plans.training import KEY_COLUMNS, _model_folder, saved_statistics, train_variant
+from claimlens.plans.training import _model_folder, saved_model, saved_statistics, train_variant, with_row_hashes
 from claimlens.schemas import FULL_FEATURES, MODEL_VERSION_SCHEMA
 from claimlens.sources.snapshots import write_snapshot
 
+
 def new_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine model features of each claim's latest save, from the training statistics."""
     feats = SC.scoring_features(current_claim_states(spark, data_dir), saved_statistics(spark, data_dir))
@@ -37,22 +38,22 @@ def configured_rules_with_errors(spark: SparkSession, data_dir: str) -> tuple[Da
     return SC.apply_rule_config(fields, settings)
 
 
-def claim_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flag row per claim from its latest save: rules, model score and risk level."""
-    trained = train_variant(spark, data_dir, "full")
-    return SC.score_claims(current_claim_states(spark, data_dir), trained.model, saved_statistics(spark, data_dir))
-
+def claim_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """One flag row per claim from its latest save: rules, the saved model's score and risk level."""
+    model, statistics = saved_model(spark, data_dir, model_path)
+    return SC.score_claims(current_claim_states(spark, data_dir), model, statistics)
 
-def run_time_of(spark: SparkSession, data_dir: str):
-    """The stamp of a scoring run: the newest save it saw, so a rerun on the same data is identical."""
-    states = current_claim_states(spark, data_dir)
-    return states.agg(F.max("updated_at")).first()[0] or dt.datetime(1970, 1, 1)
 
+def merged_flags(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                 run_time: dt.datetime | None = None) -> DataFrame:
+    """fraud_flags with every scored claim's new flag merged in (first creation time kept).
 
-def merged_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """fraud_flags with every scored claim's new flag merged in (first creation time kept)."""
-    stamp = run_time_of(spark, data_dir)
-    updates = RV.flags_from_scores(claim_scores(spark, data_dir), F.lit(stamp))
+    New values are stamped with ``run_time`` (UTC, without zone), by default the present time.
+    """
+    stamp = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # As text, the time is not shifted when the driver's clock and the session use different zones.
+    updates = RV.flags_from_scores(claim_scores(spark, data_dir, model_path),
+                                   F.lit(stamp.isoformat(sep=" ")).cast(T.TimestampNTZType()))
     return RV.upsert_flags(fraud_flags(spark, data_dir), updates)
 
 
@@ -65,8 +66,7 @@ def retrain_on_all_rows(spark: SparkSession, data_dir: str, contamination: float
                         n_trees: int = 200, seed: int = 42):
     """Refit scaler and forest on every feature row (nulls as 0)."""
     full = feature_table(spark, data_dir).fillna(0, subset=FULL_FEATURES)
-    full = (full.withColumn("_rk", F.xxhash64(*KEY_COLUMNS)).withColumn("_rk2", F.hash(*KEY_COLUMNS))
-                .select(*FULL_FEATURES, "_rk", "_rk2"))
+    full = with_row_hashes(full).select(*FULL_FEATURES, "_rk", "_rk2")
     keys = ["_rk", "_rk2"]
     scaler = fit_standard_scaler(full, FULL_FEATURES)
     scaled = scaler.transform(full, keep=keys)

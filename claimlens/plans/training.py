@@ -12,7 +12,6 @@ import hashlib
 import json
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,6 @@ from claimlens.model.forest import (
     decision_column,
     fit_isolation_forest,
     nodes_frame,
-    spread_for_scoring,
 )
 from claimlens.model.importance import permutation_importance
 from claimlens.model.metrics import (
@@ -36,10 +34,10 @@ from claimlens.model.metrics import (
     roc_auc,
     roc_auc_value,
 )
-from claimlens.model.persistence import save_model
+from claimlens.model.persistence import load_model, load_stats, save_model
 from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
-from claimlens.model.split import stratified_split
-from claimlens.plans.inputs import feature_table
+from claimlens.model.split import null_marked, stratified_split
+from claimlens.plans.inputs import feature_table, input_version, stored_once
 from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FULL_FEATURES, LABEL
 from claimlens.session import work_dir
 
@@ -66,19 +64,20 @@ class TrainedVariant:
 
 
 _TRAINED: dict[tuple, TrainedVariant] = {}
-_SPLITS: dict[tuple, DataFrame] = {}
+
+
+def with_row_hashes(df: DataFrame) -> DataFrame:
+    """Two compact row keys that stand in for the wide cleaned columns in every later shuffle."""
+    keys = null_marked(KEY_COLUMNS)
+    return df.withColumn("_rk", F.xxhash64(*keys)).withColumn("_rk2", F.hash(*keys))
 
 
 def split_feature_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """The feature table with ``split`` set, persisted (the split is computed once per run)."""
-    key = (spark.sparkContext.applicationId, data_dir, test_size, seed)
-    if key not in _SPLITS:
-        full = feature_table(spark, data_dir)
-        split = stratified_split(full, LABEL, KEY_COLUMNS, test_size, seed)
-        # Two compact row keys stand in for the wide cleaned columns in every later shuffle.
-        split = split.withColumn("_rk", F.xxhash64(*KEY_COLUMNS)).withColumn("_rk2", F.hash(*KEY_COLUMNS))
-        _SPLITS[key] = split.select(*FULL_FEATURES, LABEL, "split", "_rk", "_rk2").persist(StorageLevel.MEMORY_AND_DISK)
-    return _SPLITS[key]
+    """The feature table with ``split`` set (the split is computed once per run)."""
+    def build() -> DataFrame:
+        split = stratified_split(feature_table(spark, data_dir), LABEL, KEY_COLUMNS, test_size, seed)
+        return with_row_hashes(split).select(*FULL_FEATURES, LABEL, "split", "_rk", "_rk2")
+    return stored_once(spark, data_dir, f"split-{test_size}-{seed}", build)
 
 
 def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -113,15 +112,14 @@ def contamination_value(label_mean: float | None, digits: int = 3, low: float =
 def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", seed: int = 42,
                   n_trees: int = 200, test_size: float = 0.2, repeats: int = 5) -> TrainedVariant:
     """Fit and evaluate one feature set; cached per run."""
-    key = (data_dir, variant, seed, n_trees, test_size, repeats)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir), variant, seed, n_trees, test_size,
+           repeats)
     if key in _TRAINED:
         return _TRAINED[key]
     split = split_feature_table(spark, data_dir, test_size, seed)
     model, train, keys = fit_variant(split, variant, seed, n_trees)
     feats = model.features
-    n_test_rows = split.filter(F.col("split") == "test").count()
-    test_scaled = spread_for_scoring(
-        model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL]), rows=n_test_rows).persist()
+    test_scaled = model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL]).persist()
     scored = (test_scaled.withColumn("decision", decision_column(model, [F.col(f) for f in feats]))
                          .withColumn("pred", (F.col("decision") < 0).cast("int"))
                          .withColumn("suspicion", -F.col("decision"))
@@ -149,15 +147,14 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     return result
 
 
-_STATS: dict[tuple, dict] = {}
+STATISTICS = ("provider", "member", "benefit")
 
 
 def saved_statistics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Training group statistics of the claim export, persisted once per run."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STATS:
-        _STATS[key] = {k: v.cache() for k, v in training_statistics(feature_table(spark, data_dir)).items()}
-    return _STATS[key]
+    """Training group statistics of the claim export, written once per run."""
+    return {name: stored_once(spark, data_dir, f"statistics-{name}",
+                              lambda name=name: training_statistics(feature_table(spark, data_dir))[name])
+            for name in STATISTICS}
 
 
 def training_statistics(full: DataFrame) -> dict[str, DataFrame]:
@@ -230,8 +227,7 @@ def scored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     full = feature_table(spark, data_dir)
     scaled = [((F.col(f).cast("double") - F.lit(m)) / F.lit(s))
               for f, m, s in zip(model.scaler.features, model.scaler.means, model.scaler.sds)]
-    return spread_for_scoring(full.select(*FULL_FEATURES), rows=full.count()).select(
-        *FULL_FEATURES, decision_column(model, scaled).alias("anomaly_score"))
+    return full.select(*FULL_FEATURES, decision_column(model, scaled).alias("anomaly_score"))
 
 
 def predicted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +266,9 @@ def inflation_ratio_auc(spark: SparkSession, data_dir: str, label: str = LABEL,
                         score: str = "invoice_inflation_ratio") -> DataFrame:
     """Area under the ROC curve of a score column against the label (ties count half)."""
     return roc_auc(feature_table(spark, data_dir), label, score)
+
+
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple:
+    """The model and group statistics saved under ``model_path``, by default those of this run's full model."""
+    path = model_path or train_variant(spark, data_dir, "full").model_path
+    return load_model(spark, path, FULL_FEATURES), {name: load_stats(spark, path, name) for name in STATISTICS}

@@ -19,51 +19,35 @@ def null_tokens_to_null(col: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast(T.StringType())).otherwise(col)
 
 
-SMALL_INPUT_BYTES = 4 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Spread a small scan over the cluster when its files give fewer splits than there are cores.
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
+               schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Plain scan of a table in Parquet, CSV (with header) or JSON.
 
-    Parquet is split by row group, so a small export written as one row group is read by a
-    single task; a round-robin exchange then lets every core parse and hash it. Inputs larger
-    than ``small_bytes`` (by the optimizer's estimate) are never re-shuffled here: their many
-    splits already spread the work, and a full exchange would cost more than it saves.
+    A CSV whose quoted texts hold line breaks needs ``multi_line``; one task then reads each whole file.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and estimated_bytes(df) <= small_bytes:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
-    """Plain scan of a table in Parquet, CSV (with header) or JSON."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return (reader.option("header", True).option("multiLine", True)
+        return (reader.option("header", True).option("multiLine", multi_line)
                 .option("escape", '"').csv(path))
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def read_claims_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_claims_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+                    multi_line: bool = False) -> DataFrame:
     """Header CSV scan with every column read as text, optionally of a column subset.
 
+    Large files are read by many tasks, unless quoted texts hold line breaks (``multi_line``).
+
     No types are inferred: the raw export's dates and amounts are parsed by the cleaning
     operators, so a scan never needs a second pass over the file.
     """
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    df = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
           .option("inferSchema", False).csv(path))
     if columns:
         df = df.select(*columns)
@@ -71,7 +55,8 @@ def read_claims_csv(spark: SparkSession, path: str, columns: list[str] | None =
 
 
 def load_raw_claims(df_or_spark, path: str | None = None, fmt: str = "parquet",
-                    columns: list[str] = RAW_COLUMNS, normalize: bool = False) -> DataFrame:
+                    columns: list[str] = RAW_COLUMNS, normalize: bool = False,
+                    multi_line: bool = False) -> DataFrame:
     """The raw export as thirty text columns with the export's null tokens turned into nulls.
 
     Accepts either a DataFrame or ``(spark, path)``. A declared column that is missing is an
@@ -82,7 +67,7 @@ def load_raw_claims(df_or_spark, path: str | None = None, fmt: str = "parquet",
         df = df_or_spark
     else:
         if fmt == "csv":
-            df = read_claims_csv(df_or_spark, path)
+            df = read_claims_csv(df_or_spark, path, multi_line=multi_line)
         else:
             df = read_table(df_or_spark, path, fmt)
     if normalize:
@@ -91,14 +76,15 @@ def load_raw_claims(df_or_spark, path: str | None = None, fmt: str = "parquet",
     if missing:
         raise ValueError(f"raw claims are missing declared columns: {missing}")
     if not isinstance(df_or_spark, DataFrame):
-        df = spread(df.select(*columns))
+        df = df.select(*columns)
     return df.select(*[null_tokens_to_null(F.col(c).cast(T.StringType())).alias(c) for c in columns])
 
 
-def read_stage(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_stage(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
     """Typed reload of a stage table with a declared schema (no inference)."""
     if fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+        df = (spark.read.schema(schema).option("header", True).option("multiLine", multi_line)
               .option("escape", '"').csv(path))
         return df
     return spark.read.schema(schema).parquet(path)

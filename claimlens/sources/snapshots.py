@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder on any file system that Spark reads, or None."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(at) if system.exists(at) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return path_status(spark, path) is not None
+
+
 def _snapshot_id(batch_id: int | None) -> str:
     if batch_id is not None:
         return f"{int(batch_id):012d}"
@@ -37,10 +48,9 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int | None = None) -> str
 
 def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete snapshot, or None when the table has none yet."""
-    try:
-        rows = spark.read.text(f"{root.rstrip('/')}/_latest").collect()
-    except Exception:
+    if not path_exists(spark, f"{root.rstrip('/')}/_latest"):
         return None
+    rows = spark.read.text(f"{root.rstrip('/')}/_latest").collect()
     if not rows:
         return None
     return f"{root.rstrip('/')}/snapshot={rows[0][0].strip()}"

@@ -21,6 +21,7 @@ from claimlens.operators.review import risk_level, upsert_flags
 from claimlens.operators.events import evaluate_rules
 from claimlens.operators.scoring import scaled_columns, scoring_features
 from claimlens.schemas import EVENT_SCHEMA, FLAG_COLUMNS, FLAG_SCHEMA
+from claimlens.sources.snapshots import path_status
 from claimlens.streaming.state import base_snapshot_id, commit_snapshot, latest_table, read_snapshot_table
 
 STATE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("saves", T.LongType()),
@@ -31,13 +32,14 @@ def claim_event_stream(spark: SparkSession, source: str, max_files_per_trigger:
     """Claim saves as a stream from the Parquet files of folder ``source``.
 
     ``source`` may also name one Parquet file: the stream then watches its folder for files
-    of that name, so new part files written next to it are picked up as well.
+    of that name.
     """
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder = source.rstrip("/")
-    if folder.endswith(".parquet"):
+    status = path_status(spark, folder)
+    if status is not None and status.isFile():
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder).select(*EVENT_SCHEMA.fieldNames()).dropDuplicates(["event_id"])
@@ -63,7 +65,7 @@ def run_claim_state_stream(spark: SparkSession, source: str, state_root: str, ch
         else:
             merged = merge_claim_states(read_snapshot_table(spark, state_root, base_id, "states", STATE_SCHEMA),
                                         batch_states)
-        commit_snapshot({"states": merged.select(*STATE_COLUMNS)}, state_root, batch_id, base_id)
+        commit_snapshot({"states": merged.select(*STATE_COLUMNS)}, state_root, batch_id)
 
     return _run(claim_event_stream(spark, source, max_files_per_trigger), upsert, checkpoint, available_now)
 
@@ -103,6 +105,16 @@ def flag_updates(changed: DataFrame, flags: DataFrame, score: Column, threshold:
                       "created_at", "updated_at")
 
 
+def with_first_saves(flags: DataFrame, initial: DataFrame, states: DataFrame) -> DataFrame:
+    """Flags whose ``created_at`` does not depend on how saves fell into micro-batches: the initial
+    flag's value, else the claim's first save known so far, however late it arrived."""
+    known = initial.select("claim_id", F.col("created_at").alias("_initial"))
+    first = states.select("claim_id", "first_saved")
+    created = F.coalesce("_initial", "first_saved", "created_at").alias("created_at")
+    return (flags.join(known, "claim_id", "left").join(first, "claim_id", "left")
+            .select(*[created if c == "created_at" else c for c in FLAG_COLUMNS]))
+
+
 def run_score_stream(spark: SparkSession, source: str, initial_flags: DataFrame, model: IsolationForestModel,
                      stats: dict[str, DataFrame], root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -126,8 +138,8 @@ def run_score_stream(spark: SparkSession, source: str, initial_flags: DataFrame,
         merged = merged.select(*STATE_COLUMNS).cache()
         changed = _changed_winners(prev_states, merged)
         updates = flag_updates(changed, prev_flags, score, stats=stats)
-        flags = upsert_flags(prev_flags, updates, check=False)
-        commit_snapshot({"states": merged, "flags": flags.select(*FLAG_COLUMNS)}, root, batch_id, base_id)
+        flags = with_first_saves(upsert_flags(prev_flags, updates, check=False), start, merged)
+        commit_snapshot({"states": merged, "flags": flags}, root, batch_id)
         merged.unpersist()
 
     return _run(claim_event_stream(spark, source, max_files_per_trigger), upsert, checkpoint, available_now)

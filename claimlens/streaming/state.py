@@ -1,59 +1,51 @@
 """Replay-safe snapshot bookkeeping for ``foreachBatch`` sinks.
 
-A micro-batch ``k`` reads the snapshot of the batch before it, merges its rows and writes
-snapshot ``k``. The marker ``<root>/_marker`` (one JSON line) names the latest snapshot and
-the one it was built from. When Spark replays batch ``k`` after a failure (same id, same
-rows), the marker may already name ``k``; the batch then rebuilds from the snapshot that ``k``
-was built from, so the replay writes exactly the same snapshot again.
+A micro-batch ``k`` reads the snapshot of the batch before it, merges its rows and writes snapshot
+``k``. Then it adds a record of its own under ``<root>/commits``. Records are never changed or
+deleted, so a crash at any point leaves the earlier ones in place. When Spark replays batch ``k``
+after a failure (same id, same rows), it builds on the newest record before ``k`` and writes the same
+snapshot again. Missing records are an error, never an empty state.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _marker_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_marker"
+from claimlens.sources.snapshots import path_exists
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/snapshot={int(batch_id):012d}"
 
 
-def read_marker(spark: SparkSession, root: str) -> dict | None:
-    try:
-        rows = spark.read.text(_marker_path(root)).collect()
-    except Exception:
-        return None
-    return json.loads(rows[0][0]) if rows else None
-
-
-def write_marker(spark: SparkSession, root: str, latest: int, previous: int | None) -> None:
-    text = json.dumps({"latest": latest, "previous": previous})
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(_marker_path(root))
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of all batches whose snapshot is complete, in order. Read errors are raised."""
+    path = f"{root.rstrip('/')}/commits"
+    if not path_exists(spark, path):
+        return []
+    return sorted(int(r[0]) for r in spark.read.text(path).select("value").collect())
 
 
 def base_snapshot_id(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Id of the snapshot that batch ``batch_id`` builds on (None for the first batch)."""
-    marker = read_marker(spark, root)
-    if marker is None:
-        return None
-    if marker["latest"] == batch_id:
-        return marker["previous"]
-    return marker["latest"]
-
-
-def commit_snapshot(tables: dict[str, DataFrame], root: str, batch_id: int, base_id: int | None) -> str:
-    """Write every table of snapshot ``batch_id`` (overwriting a half-written one), then move
-    the marker, so readers only ever see complete snapshots."""
+    done = committed_batches(spark, root)
+    if done and done[-1] > batch_id:
+        raise ValueError(f"{root} already holds batch {done[-1]}: it belongs to another checkpoint")
+    earlier = [b for b in done if b < batch_id]
+    if batch_id > 0 and not earlier:
+        raise RuntimeError(f"no commit record before batch {batch_id} under {root}: earlier state is missing")
+    return earlier[-1] if earlier else None
+
+
+def commit_snapshot(tables: dict[str, DataFrame], root: str, batch_id: int) -> str:
+    """Write every table of snapshot ``batch_id`` (overwriting a half-written one), then record
+    the batch, so readers only ever see complete snapshots."""
     path = snapshot_path(root, batch_id)
-    spark = None
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{path}/{name}")
         spark = df.sparkSession
-    write_marker(spark, root, int(batch_id), base_id)
+    record = spark.createDataFrame([(str(int(batch_id)),)], "value string").coalesce(1)
+    record.write.mode("overwrite").text(f"{root.rstrip('/')}/commits/batch={int(batch_id):012d}")
     return path
 
 
@@ -64,7 +56,5 @@ def read_snapshot_table(spark: SparkSession, root: str, snapshot_id: int, name:
 
 def latest_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """A table of the newest complete snapshot, or None before the first batch."""
-    marker = read_marker(spark, root)
-    if marker is None:
-        return None
-    return read_snapshot_table(spark, root, marker["latest"], name, schema)
+    done = committed_batches(spark, root)
+    return read_snapshot_table(spark, root, done[-1], name, schema) if done else None
