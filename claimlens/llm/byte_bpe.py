@@ -139,7 +139,7 @@ def _encoder(ranks: Broadcast):
     return encode
 
 
-def _reassembled(schema: pa.Schema):
+def _reassembled(schema: pa.Schema, by_id: Broadcast | None):
     def reassemble(chunks: pa.Table, codes: pa.Table) -> pa.Table:
         parts = [[_numbers(planes) for planes in _unpack(content.as_py())] for content in codes["codes"]]
         if not parts:
@@ -161,14 +161,31 @@ def _reassembled(schema: pa.Schema):
                     totals.append(int(stops[-1]) if count else 0)
                     texts.append(flat[np.arange(totals[-1]) + np.repeat(start[words] - (stops - sizes), sizes)].tobytes())
                     at += count
-                batches.append(pa.record_batch([pa.array(ids[low:low + BATCH], schema.field(0).type),
-                                                pa.array(totals, pa.int64()), pa.array(texts, pa.binary())], schema=schema))
+                columns = [pa.array(ids[low:low + BATCH], schema.field(0).type), pa.array(totals, pa.int64()),
+                           pa.array(texts, pa.binary())]
+                if by_id:
+                    columns.append(pa.array([token_bytes(t, by_id.value) for t in texts], pa.binary()))
+                batches.append(pa.record_batch(columns, schema=schema))
         return pa.Table.from_batches(batches, schema)
     return reassemble
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_tokens and token_ids (little-endian unsigned 32-bit integers)."""
+def token_bytes(token_ids: bytes, by_id: dict[int, bytes]) -> bytes:
+    """What token ids (little-endian unsigned 32-bit integers) stand for."""
+    return b"".join(map(by_id.__getitem__, np.frombuffer(token_ids, "<u4").tolist()))
+
+
+def read_tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                     decode: bool = False) -> DataFrame:
+    """One row per document: id, n_tokens and token_ids (little-endian unsigned 32-bit integers).
+
+    With ``decode``, the column ``decoded`` holds the bytes that the ids stand for, looked up where the
+    ids are put together.
+    """
     ship_code_by_value()
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
@@ -179,20 +196,20 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_encoder(ranks), "chunk long, codes binary"))
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
-                           T.StructField("token_ids", T.BinaryType())])
+                           T.StructField("token_ids", T.BinaryType())]
+                          + [T.StructField("decoded", T.BinaryType())] * decode)
+    by_id = spark.sparkContext.broadcast(read_tokens(ranks_path)) if decode else None
     return (chunks.groupBy("chunk").cogroup(codes.groupBy("chunk"))
-            .applyInArrow(_reassembled(to_arrow_schema(schema)), schema))
+            .applyInArrow(_reassembled(to_arrow_schema(schema), by_id), schema))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with a column ``decoded``: the bytes that each row's token_ids stand for."""
     ship_code_by_value()
-    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    table = encoded.sparkSession.sparkContext.broadcast(by_id)
+    table = encoded.sparkSession.sparkContext.broadcast(read_tokens(ranks_path))
 
     @F.pandas_udf("binary")
     def decode(token_ids):
-        look = table.value.__getitem__
-        return token_ids.map(lambda ids: b"".join(map(look, np.frombuffer(ids, "<u4").tolist())))
+        return token_ids.map(lambda ids: token_bytes(ids, table.value))
 
     return encoded.withColumn("decoded", decode("token_ids"))

@@ -60,7 +60,7 @@ def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each line of each text: the document's key and the template words in the line."""
     known = F.array(*map(F.lit, vocabulary))
     lines = docs.select("key", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.select("key", F.array_intersect(_words(_lower(F.col("line"))), known).alias("words"))
+    return lines.select("key", F.array_intersect(_words(F.lower("line")), known).alias("words"))
 
 
 def matching_notices(docs: DataFrame, templates: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:

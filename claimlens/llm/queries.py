@@ -44,7 +44,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the byte-level BPE tokens of ``docs`` and of the texts they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).select(
+    return byte_bpe.encode_documents(docs, ranks, decode=True).select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
