@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.functions.joins import rows_sharing_key
 from claimlens.operators import features as FE
 from claimlens.operators.profiling import sanity_check
-from claimlens.plans.inputs import cleaned_claims, feature_table
+from claimlens.plans.inputs import cleaned_table, feature_table
 from claimlens.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FULL_FEATURES, LABEL, REQUIRED_FEATURE_INPUTS
 from claimlens.sources.claims import read_stage
 
 
 def inflation_ratio_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_invoice_inflation_ratio(cleaned_claims(spark, data_dir))
+    df = FE.add_invoice_inflation_ratio(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "invoice_amount", "settled_amount", "invoice_inflation_ratio")
 
 
 def lag_days_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_claim_lag_days(cleaned_claims(spark, data_dir))
+    df = FE.add_claim_lag_days(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "service_date", "claim_date", "claim_lag_days")
 
 
 def vague_code_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_icd_is_vague(cleaned_claims(spark, data_dir))
+    df = FE.add_icd_is_vague(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "icd_code", "icd_is_vague")
 
 
 def provider_inflation_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = cleaned_claims(spark, data_dir)
+    cleaned = cleaned_table(spark, data_dir)
     median = FE.whole_table_medians(cleaned)["ratio"]
     df = FE.add_invoice_inflation_ratio(cleaned, median=median)
     df = FE.add_provider_avg_inflation(df, global_median=median)
@@ -36,22 +36,22 @@ def provider_inflation_per_line(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def provider_count_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_provider_claim_count(cleaned_claims(spark, data_dir))
+    df = FE.add_provider_claim_count(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "provider_name", "provider_claim_count")
 
 
 def member_count_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_member_claim_count(cleaned_claims(spark, data_dir))
+    df = FE.add_member_claim_count(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "hash_membership_no", "member_claim_count")
 
 
 def benchmark_ratio_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_amount_vs_benchmark(cleaned_claims(spark, data_dir))
+    df = FE.add_amount_vs_benchmark(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "benefit_code", "invoice_amount", "amount_vs_benchmark")
 
 
 def proxy_label_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = FE.add_proxy_label(cleaned_claims(spark, data_dir))
+    df = FE.add_proxy_label(cleaned_table(spark, data_dir))
     return df.select("hash_invoice_no", "is_suspicious", LABEL)
 
 
@@ -69,7 +69,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_lines_sharing_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines whose claim number hash occurs on two or more lines."""
-    return rows_sharing_key(cleaned_claims(spark, data_dir), "hash_claim_no")
+    return rows_sharing_key(cleaned_table(spark, data_dir), "hash_claim_no")
 
 
 def run_feature_engineering(spark: SparkSession, input_path: str, out_dir: str,

@@ -52,12 +52,14 @@ def stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[
     return _STORED[key]
 
 
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned claims as a written table, for jobs that read them more than once."""
+    return stored_once(spark, data_dir, "cleaned", lambda: cleaned_claims(spark, data_dir))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned columns plus the nine features and the proxy label."""
-    def build() -> DataFrame:
-        # Medians and group statistics read a few columns of the cleaned claims each.
-        return engineer_features(stored_once(spark, data_dir, "cleaned", lambda: cleaned_claims(spark, data_dir)))
-    return stored_once(spark, data_dir, "features", build)
+    return stored_once(spark, data_dir, "features", lambda: engineer_features(cleaned_table(spark, data_dir)))
 
 
 def claim_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import cleaning as C
 from claimlens.operators import profiling as P
-from claimlens.plans.inputs import cleaned_claims, feature_table, raw_claims
+from claimlens.plans.inputs import cleaned_table, feature_table, raw_claims
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,17 +14,17 @@ def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, data_dir: str, stage: str = "raw") -> DataFrame:
-    df = cleaned_claims(spark, data_dir) if stage == "cleaned" else raw_claims(spark, data_dir)
+    df = cleaned_table(spark, data_dir) if stage == "cleaned" else raw_claims(spark, data_dir)
     return P.null_profile(df)
 
 
 def money_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.describe_numeric(cleaned_claims(spark, data_dir))
+    return P.describe_numeric(cleaned_table(spark, data_dir))
 
 
 def approx_money_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money summary with sketch quartiles, for tables too large for exact ranks."""
-    return P.describe_numeric(cleaned_claims(spark, data_dir), exact=False)
+    return P.describe_numeric(cleaned_table(spark, data_dir), exact=False)
 
 
 def claim_date_quality(spark: SparkSession, data_dir: str, stage: str = "parsed") -> DataFrame:
@@ -42,19 +42,19 @@ def unparsed_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_service_date_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.invalid_date_exposure(cleaned_claims(spark, data_dir))
+    return P.invalid_date_exposure(cleaned_table(spark, data_dir))
 
 
 def money_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.financial_totals(cleaned_claims(spark, data_dir))
+    return P.financial_totals(cleaned_table(spark, data_dir))
 
 
 def filing_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.lag_summary(cleaned_claims(spark, data_dir))
+    return P.lag_summary(cleaned_table(spark, data_dir))
 
 
 def uncapped_inflation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.inflation_summary(cleaned_claims(spark, data_dir))
+    return P.inflation_summary(cleaned_table(spark, data_dir))
 
 
 def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_claim_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.duplicate_claims(cleaned_claims(spark, data_dir))
+    return P.duplicate_claims(cleaned_table(spark, data_dir))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,12 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def party_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cardinalities(cleaned_claims(spark, data_dir))
+    return P.cardinalities(cleaned_table(spark, data_dir))
 
 
 def approx_party_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches (1% relative standard deviation)."""
-    return P.cardinalities(cleaned_claims(spark, data_dir), exact=False)
+    return P.cardinalities(cleaned_table(spark, data_dir), exact=False)
 
 
 def claim_type_and_currency_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +84,11 @@ def claim_type_and_currency_values(spark: SparkSession, data_dir: str) -> DataFr
 
 def amount_column_agreement(spark: SparkSession, data_dir: str, a: str = "invoice_amount",
                             b: str = "inv_amount") -> DataFrame:
-    return P.column_agreement(cleaned_claims(spark, data_dir), a, b)
+    return P.column_agreement(cleaned_table(spark, data_dir), a, b)
 
 
 def pre_audit_adjustment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.adjustment_summary(cleaned_claims(spark, data_dir))
+    return P.adjustment_summary(cleaned_table(spark, data_dir))
 
 
 def label_rate_per_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +108,11 @@ def alert_threshold_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_invoice_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.invoice_histogram(cleaned_claims(spark, data_dir))
+    return P.invoice_histogram(cleaned_table(spark, data_dir))
 
 
 def filing_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.lag_histogram(cleaned_claims(spark, data_dir))
+    return P.lag_histogram(cleaned_table(spark, data_dir))
 
 
 def claims_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,23 +124,23 @@ def feature_label_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underpaid_line_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.underpaid_share(cleaned_claims(spark, data_dir))
+    return P.underpaid_share(cleaned_table(spark, data_dir))
 
 
 def vague_code_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.discover_vague_codes(cleaned_claims(spark, data_dir))
+    return P.discover_vague_codes(cleaned_table(spark, data_dir))
 
 
 def member_frequency_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.member_claim_frequency(cleaned_claims(spark, data_dir), days=90)
+    return P.member_claim_frequency(cleaned_table(spark, data_dir), days=90)
 
 
 def provider_volume_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.provider_rolling_volume(cleaned_claims(spark, data_dir), days=30)
+    return P.provider_rolling_volume(cleaned_table(spark, data_dir), days=30)
 
 
 def largest_adjustments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return P.top_adjustments(cleaned_claims(spark, data_dir), k)
+    return P.top_adjustments(cleaned_table(spark, data_dir), k)
 
 
 def most_inflating_providers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -148,15 +148,15 @@ def most_inflating_providers(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def most_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.top_codes(cleaned_claims(spark, data_dir))
+    return P.top_codes(cleaned_table(spark, data_dir))
 
 
 def first_claim_lines(spark: SparkSession, data_dir: str, n: int = 5, mode: str = "first") -> DataFrame:
-    return P.preview(cleaned_claims(spark, data_dir), n, mode)
+    return P.preview(cleaned_table(spark, data_dir), n, mode)
 
 
 def settlement_pairs_sample(spark: SparkSession, data_dir: str, n: int = 15000, seed: int = 42) -> DataFrame:
-    return P.settlement_sample(cleaned_claims(spark, data_dir), n, seed)
+    return P.settlement_sample(cleaned_table(spark, data_dir), n, seed)
 
 
 def overbilling_providers(spark: SparkSession, data_dir: str, k: int = 10, min_rows: int = 1) -> DataFrame:

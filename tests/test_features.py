@@ -1,4 +1,4 @@
-"""Feature operators on the four-claim table and single-purpose frames."""
+"""Feature operators on a few hand-made claim lines and single-purpose frames."""
 
 from __future__ import annotations
 
@@ -11,95 +11,86 @@ from claimlens.operators import features as FE
 from claimlens.operators.profiling import bucket_expr, label_rate_by_bucket
 from claimlens.schemas import FULL_FEATURES, INFLATION_BUCKETS, LABEL
 
-FOUR = [
-    (1000.0, 1000.0, dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 8), "A01", "Hosp A", "c1", "m1", "OUTP", 0, 0),
-    (5000.0, 2000.0, dt.datetime(2025, 6, 1), dt.datetime(2025, 1, 1), "Z51.9", "Hosp A", "c2", "m1", "OUTP", 1, 0),
-    (2000.0, 2000.0, dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 1), "B02", "Hosp B", "c3", "m2", "INP", 0, 0),
-    (3000.0, 0.0, dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 30), "Z00.0", "Hosp B", "c4", "m3", "OUTP", 0, 0),
+D = dt.datetime
+LINES = [
+    (900.0, 600.0, D(2024, 3, 9), D(2024, 3, 4), "K35.8", "Lakeside Clinic", "q1", "p1", "DENT", 0, 0),
+    (2400.0, 2400.0, D(2024, 4, 20), D(2024, 4, 2), "Z76.9", "Lakeside Clinic", "q2", "p2", "DENT", 0, 0),
+    (1200.0, 1000.0, D(2024, 5, 11), D(2024, 5, 11), "S52.5", "Hill Hospital", "q3", "p2", "OPTI", 1, 0),
+    (700.0, 0.0, D(2024, 6, 30), D(2024, 6, 1), "Z71.9", "Hill Hospital", "q4", "p2", "DENT", 0, 0),
 ]
-FOUR_SCHEMA = ("invoice_amount double, settled_amount double, claim_date timestamp_ntz, service_date timestamp_ntz, "
+LINE_SCHEMA = ("invoice_amount double, settled_amount double, claim_date timestamp_ntz, service_date timestamp_ntz, "
                "icd_code string, provider_name string, hash_claim_no string, hash_membership_no string, "
                "benefit_code string, had_pre_audit_adjustment int, icd_code_missing int")
 
 
 @pytest.fixture(scope="module")
-def four(spark):
-    return spark.createDataFrame(FOUR, FOUR_SCHEMA)
+def lines(spark):
+    return spark.createDataFrame(LINES, LINE_SCHEMA)
 
 
 @pytest.fixture(scope="module")
-def engineered(four):
-    return {r["hash_claim_no"]: r for r in FE.engineer_features(four).collect()}
+def engineered(lines):
+    """Each feature as a list, in claim order q1 to q4."""
+    rows = sorted(FE.engineer_features(lines).collect(), key=lambda r: r["hash_claim_no"])
+    return {name: [r[name] for r in rows] for name in rows[0].asDict()}
 
 
-def test_inflation_ratio(engineered):
-    assert engineered["c1"]["invoice_inflation_ratio"] == 1.0
-    assert engineered["c2"]["invoice_inflation_ratio"] == 2.5
-    assert engineered["c3"]["invoice_inflation_ratio"] == 1.0
-    assert engineered["c4"]["invoice_inflation_ratio"] == 1.0  # settled 0: the median, not the cap
-
-
-def test_inflation_cap(spark):
-    df = spark.createDataFrame([(10000.0, 10.0)], "invoice_amount double, settled_amount double")
-    assert FE.add_invoice_inflation_ratio(df).first()["invoice_inflation_ratio"] == 10.0
+def test_inflation_ratio(engineered, spark):
+    # Nothing was settled on q4, so it takes the median of the other three.
+    assert engineered["invoice_inflation_ratio"] == pytest.approx([1.5, 1.0, 1.2, 1.2])
+    huge = spark.createDataFrame([(52000.0, 800.0)], "invoice_amount double, settled_amount double")
+    assert FE.add_invoice_inflation_ratio(huge).first()["invoice_inflation_ratio"] == 10.0
 
 
 def test_lag_days(engineered, spark):
-    assert [engineered[c]["claim_lag_days"] for c in ["c1", "c2", "c3", "c4"]] == [2.0, 151.0, 4.0, 2.0]
-    df = spark.createDataFrame([(dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 15)),
-                                (dt.datetime(2025, 1, 2, 1), dt.datetime(2025, 1, 1, 23))],
-                               "claim_date timestamp_ntz, service_date timestamp_ntz")
-    assert [r["claim_lag_days"] for r in FE.add_claim_lag_days(df).collect()] == [0.0, 0.0]
+    assert engineered["claim_lag_days"] == [5.0, 18.0, 0.0, 29.0]
+    early = spark.createDataFrame([(D(2023, 8, 3), D(2023, 9, 1)), (D(2023, 8, 4, 2), D(2023, 8, 3, 22))],
+                                  "claim_date timestamp_ntz, service_date timestamp_ntz")
+    assert [r["claim_lag_days"] for r in FE.add_claim_lag_days(early).collect()] == [0.0, 0.0]
 
 
 def test_lag_median_can_end_in_half(spark):
-    df = spark.createDataFrame([(dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 1)),
-                                (dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 1)),
-                                (None, dt.datetime(2025, 1, 1))],
+    df = spark.createDataFrame([(D(2023, 8, 9), D(2023, 8, 5)), (D(2023, 8, 12), D(2023, 8, 5)), (None, D(2023, 8, 5))],
                                "claim_date timestamp_ntz, service_date timestamp_ntz")
-    assert sorted(r["claim_lag_days"] for r in FE.add_claim_lag_days(df).collect()) == [1.0, 1.5, 2.0]
+    assert sorted(r["claim_lag_days"] for r in FE.add_claim_lag_days(df).collect()) == [4.0, 5.5, 7.0]
 
 
 def test_vague_codes(engineered, spark):
-    assert [engineered[c]["icd_is_vague"] for c in ["c1", "c2", "c3", "c4"]] == [0, 1, 0, 1]
-    df = spark.createDataFrame([("Q99.9",), ("z51.9",), ("Z51.9 ",), (None,), ("UNKNOWN",)], "icd_code string")
-    assert [r["icd_is_vague"] for r in FE.add_icd_is_vague(df).collect()] == [0, 0, 0, 0, 0]
+    assert engineered["icd_is_vague"] == [0, 1, 0, 1]
+    near_misses = spark.createDataFrame([("z76.9",), ("Z76.9 ",), ("Z76",), (None,), ("",)], "icd_code string")
+    assert {r["icd_is_vague"] for r in FE.add_icd_is_vague(near_misses).collect()} == {0}
 
 
 def test_group_features(engineered):
-    assert engineered["c1"]["provider_avg_inflation"] == 1.75
-    assert engineered["c2"]["provider_avg_inflation"] == 1.75
-    assert engineered["c3"]["provider_avg_inflation"] == 1.0
-    assert [engineered[c]["provider_claim_count"] for c in ["c1", "c2", "c3", "c4"]] == [2, 2, 2, 2]
-    assert [engineered[c]["member_claim_count"] for c in ["c1", "c2", "c3", "c4"]] == [2, 2, 1, 1]
+    assert engineered["provider_avg_inflation"] == pytest.approx([1.25, 1.25, 1.2, 1.2])
+    assert engineered["provider_claim_count"] == [2, 2, 2, 2]
+    assert engineered["member_claim_count"] == [1, 3, 3, 3]
 
 
 def test_benchmark_ratio(engineered, spark):
-    assert engineered["c1"]["amount_vs_benchmark"] == pytest.approx(1 / 3)
-    assert engineered["c2"]["amount_vs_benchmark"] == pytest.approx(5 / 3)
-    assert engineered["c3"]["amount_vs_benchmark"] == 1.0
-    assert engineered["c4"]["amount_vs_benchmark"] == 1.0
-    capped = spark.createDataFrame([("X", 100.0), ("X", 100.0), ("X", 100000.0)], "benefit_code string, invoice_amount double")
-    assert max(r["amount_vs_benchmark"] for r in FE.add_amount_vs_benchmark(capped).collect()) <= 10
-    zeros = spark.createDataFrame([("Y", 0.0), ("Y", 0.0), ("Y", 5.0), ("Y", None)], "benefit_code string, invoice_amount double")
-    assert sorted(r["amount_vs_benchmark"] for r in FE.add_amount_vs_benchmark(zeros).collect()) == [1.0, 1.0, 1.0, 10.0]
+    assert engineered["amount_vs_benchmark"] == pytest.approx([1.0, 2400 / 900, 1.0, 700 / 900])
+    df = spark.createDataFrame([("GLAS", 40.0), ("GLAS", 60.0), ("GLAS", 9000.0), ("FREE", 0.0), ("FREE", 0.0), ("FREE", 8.0)],
+                               "benefit_code string, invoice_amount double")
+    got = {(r["benefit_code"], r["invoice_amount"]): r["amount_vs_benchmark"] for r in FE.add_amount_vs_benchmark(df).collect()}
+    assert got["GLAS", 9000.0] == 10.0 and got["GLAS", 40.0] == pytest.approx(2 / 3)
+    assert got["FREE", 0.0] == 1.0 and got["FREE", 8.0] == 10.0
 
 
 def test_proxy_label(engineered, spark):
-    assert [engineered[c][LABEL] for c in ["c1", "c2", "c3", "c4"]] == [0, 1, 0, 1]
-    reused = spark.createDataFrame([(1000.0, 1000.0, 1)], "invoice_amount double, settled_amount double, is_suspicious int")
-    assert FE.add_proxy_label(reused).first()[LABEL] == 1
-    computed = spark.createDataFrame([(1000.0, 500.0), (1000.0, 950.0)], "invoice_amount double, settled_amount double")
+    assert engineered[LABEL] == [1, 0, 0, 1]
+    stored = spark.createDataFrame([(640.0, 640.0, 1)], "invoice_amount double, settled_amount double, is_suspicious int")
+    assert FE.add_proxy_label(stored).first()[LABEL] == 1
+    computed = spark.createDataFrame([(640.0, 500.0), (640.0, 530.0)], "invoice_amount double, settled_amount double")
     assert [r[LABEL] for r in FE.add_proxy_label(computed).collect()] == [1, 0]
 
 
-def test_pipeline_columns_and_no_nulls(four):
-    out = FE.engineer_features(four)
-    assert out.columns[: len(four.columns)] == four.columns
+def test_pipeline_columns_and_no_nulls(lines):
+    out = FE.engineer_features(lines)
+    assert out.columns[: len(lines.columns)] == lines.columns
     feats = FE.select_features(out)
     assert feats.columns == FULL_FEATURES + [LABEL]
     assert all(v == 0 for v in FE.null_feature_count(out).values())
-    assert four.count() == 4 and len(four.columns) == 11  # the input is left unchanged
+    assert lines.count() == 4 and len(lines.columns) == 11  # the input is left unchanged
 
 
 def test_missing_required_columns(spark):
@@ -108,28 +99,18 @@ def test_missing_required_columns(spark):
         FE.engineer_features(df)
 
 
-def test_string_dates_are_coerced(spark):
-    row = [("1000.0", "1000.0", "2025-01-10", "2025-01-08", "A01", "Hosp A", "c1", "m1", "OUTP")]
-    df = spark.createDataFrame(row, "invoice_amount string, settled_amount string, claim_date string, service_date string, "
-                                    "icd_code string, provider_name string, hash_claim_no string, "
-                                    "hash_membership_no string, benefit_code string")
-    df = df.withColumn("invoice_amount", F.col("invoice_amount").cast("double")).withColumn(
-        "settled_amount", F.col("settled_amount").cast("double"))
-    assert FE.engineer_features(df).first()["claim_lag_days"] == 2.0
-
-
-def test_null_provider_gets_global_median_and_count_one(spark):
-    rows = [(1000.0, 500.0, None, "c1", "m1", "OUTP"), (1000.0, 1000.0, "P", "c2", "m1", "OUTP"),
-            (3000.0, 1000.0, "P", "c3", "m2", "OUTP")]
-    df = spark.createDataFrame(rows, "invoice_amount double, settled_amount double, provider_name string, "
-                                     "hash_claim_no string, hash_membership_no string, benefit_code string")
-    df = df.withColumn("claim_date", F.lit(dt.datetime(2025, 1, 2))).withColumn("service_date", F.lit(dt.datetime(2025, 1, 1))) \
-           .withColumn("icd_code", F.lit("A01"))
-    got = {r["hash_claim_no"]: r for r in FE.engineer_features(df).collect()}
-    assert got["c1"]["provider_avg_inflation"] == 2.0  # median of 2, 1, 3
-    assert got["c1"]["provider_claim_count"] == 1
-    alone = {r["hash_claim_no"]: r for r in FE.add_provider_claim_count(df).collect()}
-    assert alone["c1"]["provider_claim_count"] is None
+def test_dates_given_as_text(lines):
+    texts = lines.withColumn("claim_date", F.col("claim_date").cast("string")).withColumn(
+        "service_date", F.col("service_date").cast("string"))
+    assert sorted(r["claim_lag_days"] for r in FE.engineer_features(texts).collect()) == [0.0, 5.0, 18.0, 29.0]
+
+
+def test_lines_without_provider_get_the_median_and_count_one(lines):
+    unknown = F.when(F.col("hash_claim_no") != "q1", F.col("provider_name"))
+    got = {r["hash_claim_no"]: r for r in FE.engineer_features(lines.withColumn("provider_name", unknown)).collect()}
+    assert got["q1"]["provider_avg_inflation"] == pytest.approx(1.2) and got["q1"]["provider_claim_count"] == 1
+    alone = {r["hash_claim_no"]: r for r in FE.add_provider_claim_count(lines.withColumn("provider_name", unknown)).collect()}
+    assert alone["q1"]["provider_claim_count"] is None and alone["q2"]["provider_claim_count"] == 1
 
 
 def test_inflation_buckets(spark):

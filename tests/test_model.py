@@ -161,3 +161,31 @@ def test_roc_auc_matches_brute_force(spark):
     assert auc == pytest.approx(brute, abs=1e-12)
     none, _, _ = M.roc_auc_value(spark.createDataFrame([(1, 0.5)], "y int, s double"), "y", "s")
     assert none is None
+
+
+def test_importance_is_zero_for_an_unused_feature(spark):
+    """Trees see one spread-out feature only; the other is constant, so it is never split on."""
+    from claimlens.model.forest import fit_isolation_forest
+    from claimlens.model.importance import permutation_importance
+
+    rnd = random.Random(5)
+    data = [(k, rnd.gauss(0, 1) if k % 10 else 9.0 + rnd.random(), 1.0, int(k % 10 == 0)) for k in range(600)]
+    df = spark.createDataFrame(data, "k long, used double, unused double, y int")
+    model = fit_isolation_forest(df, ["used", "unused"], 0.1, n_trees=50, key_cols=["k"])
+    got = {r["feature"]: r["importance"] for r in permutation_importance(model, df, "y", ["k"], repeats=2).collect()}
+    assert got["unused"] == 0.0 and got["used"] > 0.3
+
+
+def test_node_rows_survive_a_plain_session(spark, trained):
+    """Nodes are written alike whether or not pandas data is moved by Arrow."""
+    from claimlens.model.forest import nodes_frame
+
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false")
+        plain = nodes_frame(spark, trained.model)
+        assert plain.filter("feature is null and (left_child is not null or threshold is not null)").count() == 0
+        assert plain.filter("feature is not null and leaf_size is not null").count() == 0
+    finally:
+        spark.conf.set(name, before)

@@ -57,3 +57,31 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     s1 = sorted(tuple(r) for r in latest_claim_state(events).select("claim_id", "event_id", "saves").collect())
     s2 = sorted(tuple(r) for r in latest_claim_state(events.repartition(5)).select("claim_id", "event_id", "saves").collect())
     assert s1 == s2
+
+
+def test_label_report_scans_only_what_it_needs(spark, folder):
+    scans = [line for line in plan_text(profiling.flag_prevalence(spark, folder)).split("\n") if "FileScan parquet" in line]
+    assert scans and all(len(line.split("[", 1)[1].split("]", 1)[0].split(",")) <= 2 for line in scans)
+
+
+def test_new_data_in_a_folder_is_read(spark, folder, tmp_path):
+    export = spark.read.parquet(os.path.join(folder, "claim_export.parquet"))
+    target = str(tmp_path / "claim_export.parquet")
+    counts = []
+    for share in (300, 900):
+        export.limit(share).write.mode("overwrite").parquet(target)
+        counts.append(features.feature_rows(spark, str(tmp_path)).count())
+    assert counts[0] < counts[1]
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    from claimlens.sources.claims import read_claims_csv
+
+    spark.range(200_000).selectExpr("id", "repeat('x', 50) as t").coalesce(1).write.option("header", True).csv(str(tmp_path / "c"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        assert read_claims_csv(spark, str(tmp_path / "c")).rdd.getNumPartitions() > 5
+        assert read_claims_csv(spark, str(tmp_path / "c"), multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

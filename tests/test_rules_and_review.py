@@ -20,8 +20,8 @@ def claim(spark, rows):
     for i, r in enumerate(rows):
         base = {c: None for c in EVENT_COLUMNS}
         base.update({"event_id": i + 1, "claim_id": i + 1, "op": "insert", "updated_at": dt.datetime(2025, 7, 1),
-                     "received_at": dt.datetime(2025, 7, 1), "claimed_amount": 5000.0, "approved_amount": 5000.0,
-                     "date_from": D(2025, 3, 1), "date_claimed": D(2025, 3, 3), "icd_code": "J06.9"})
+                     "received_at": dt.datetime(2025, 7, 1), "claimed_amount": 860.0, "approved_amount": 820.0,
+                     "date_from": D(2024, 10, 7), "date_claimed": D(2024, 10, 21), "icd_code": "M54.5"})
         base.update(r)
         full.append(tuple(base[c] for c in EVENT_COLUMNS))
     return spark.createDataFrame(full, EVENT_SCHEMA)
@@ -32,20 +32,25 @@ def fired(spark, **change):
     return out["is_flagged"], out["fired_rule_names"]
 
 
-def test_rule_cases(spark):
-    assert fired(spark) == (False, [])
-    assert fired(spark, date_from=D(2025, 1, 1), date_claimed=D(2025, 4, 2)) == (True, ["Claim lag exceeds 90 days"])
-    assert fired(spark, date_from=D(2025, 1, 1), date_claimed=D(2025, 3, 31)) == (False, [])
-    assert fired(spark, icd_code="Z51.9") == (True, ["Vague ICD code used"])
-    assert fired(spark, claimed_amount=9000.0, approved_amount=3000.0) == (False, [])  # exactly 3x does not fire
-    many = fired(spark, claimed_amount=30000.0, approved_amount=5000.0, icd_code="Z51.9",
-                 date_from=D(2025, 1, 1), date_claimed=D(2025, 6, 1))
-    assert many == (True, ["Claim lag exceeds 90 days", "Invoice inflation above 3x", "Vague ICD code used",
-                           "High-value claim with vague diagnosis"])
-    assert fired(spark, claim_audit_date=D(2025, 3, 2)) == (True, ["Claim filed after audit date"])
-    assert fired(spark, date_from=None, claim_audit_date=None) == (False, [])
-    assert fired(spark, approved_amount=float("nan"), claimed_amount=None) == (False, [])
-    assert fired(spark, approved_amount=0.0, claimed_amount=7000.0) == (False, [])
+LATE, INFLATED, VAGUE = "Claim lag exceeds 90 days", "Invoice inflation above 3x", "Vague ICD code used"
+
+
+@pytest.mark.parametrize("change, names", [
+    ({}, []),
+    ({"date_claimed": D(2025, 1, 5)}, []),  # 90 days after the service
+    ({"date_claimed": D(2025, 1, 6)}, [LATE]),
+    ({"claimed_amount": 2460.0}, []),  # exactly three times the approved amount
+    ({"claimed_amount": 2461.0}, [INFLATED]),
+    ({"icd_code": "Z53.9"}, [VAGUE]),
+    ({"claim_audit_date": D(2024, 10, 20)}, ["Claim filed after audit date"]),
+    ({"icd_code": "Z76.9", "claimed_amount": 64000.0, "approved_amount": 410.0, "date_claimed": D(2025, 8, 1)},
+     [LATE, INFLATED, VAGUE, "High-value claim with vague diagnosis"]),
+    ({"date_from": None, "date_claimed": None}, []),
+    ({"approved_amount": float("nan")}, []),
+    ({"approved_amount": 0.0}, []),
+])
+def test_rule_cases(spark, change, names):
+    assert fired(spark, **change) == (bool(names), names)
 
 
 def test_latest_state_ignores_arrival_order_and_replays(spark):
@@ -151,10 +156,11 @@ def test_rules_as_data_report_unusable_rules(spark):
         {"rule_id": 5, "rule_name": "ward", "field": "days_in_ward", "operator": "greater_than", "threshold": 1.0,
          "list_values": None, "enabled": True},
     ]
+    settings.append(settings[1] | {"rule_id": 6, "rule_name": "text", "field": "icd_code"})
     out, errors = apply_rule_config(fields, settings)
     got = {r["claim_id"]: r["fired_rules"] for r in out.collect()}
     assert got == {1: ["late", "vague"], 2: []}
-    assert sorted(e["rule_name"] for e in errors) == ["between", "ward"]
+    assert sorted(e["rule_name"] for e in errors) == ["between", "text", "ward"]
 
 
 def test_rule_hit_counts_cover_every_rule(spark):

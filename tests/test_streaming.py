@@ -46,9 +46,9 @@ def test_snapshot_replay_uses_previous_base(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     root = os.path.join(scratch, "t")
     assert ST.base_snapshot_id(spark, root, 0) is None
-    ST.commit_snapshot({"t": df}, root, 0, None)
+    ST.commit_snapshot({"t": df}, root, 0)
     assert ST.base_snapshot_id(spark, root, 1) == 0
-    ST.commit_snapshot({"t": df}, root, 1, 0)
+    ST.commit_snapshot({"t": df}, root, 1)
     assert ST.base_snapshot_id(spark, root, 1) == 0  # a replay of batch 1 rebuilds from batch 0
     assert ST.base_snapshot_id(spark, root, 2) == 1
 
@@ -97,3 +97,35 @@ def test_score_stream_matches_batch_rules(spark, scratch, events_path, data_root
     flag_rows = {r["claim_id"]: r for r in flags.collect()}
     for c in untouched[:50]:
         assert tuple(out[c]) == tuple(flag_rows[c])
+
+
+def test_missing_commit_records_are_an_error(spark, scratch):
+    with pytest.raises(RuntimeError, match="missing"):
+        ST.base_snapshot_id(spark, os.path.join(scratch, "none"), 3)
+    root = os.path.join(scratch, "t")
+    ST.commit_snapshot({"t": spark.createDataFrame([(1,)], "x int")}, root, 4)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ST.base_snapshot_id(spark, root, 0)
+
+
+def test_stream_reads_a_table_written_as_a_folder(spark, scratch, events_path):
+    folder = os.path.join(scratch, "claim_events.parquet")
+    split_events(events_path, folder, 2)
+    root = os.path.join(scratch, "state")
+    run_claim_state_stream(spark, folder, root, os.path.join(scratch, "ckpt"))
+    assert rows(current_states(spark, root), STATE_COLUMNS) == rows(latest_claim_state(spark.read.parquet(events_path)), STATE_COLUMNS)
+
+
+def test_flag_creation_time_does_not_depend_on_batches(spark, scratch, events_path, data_root):
+    """One batch and several give the same flags, late saves included."""
+    data = os.path.join(data_root, "sf0.01")
+    model, stats = TR.saved_model(spark, data)
+    flags = spark.read.parquet(os.path.join(data, "fraud_flags.parquet"))
+    source = os.path.join(scratch, "in")
+    split_events(events_path, source, 3)
+    seen = []
+    for files in (1, None):
+        root = os.path.join(scratch, f"flags-{files}")
+        run_score_stream(spark, source, flags, model, stats, root, f"{root}-ckpt", max_files_per_trigger=files)
+        seen.append(rows(current_flags(spark, root), ["claim_id", "created_at"]))
+    assert seen[0] == seen[1]
