@@ -7,7 +7,7 @@ import os
 import pytest
 
 from claimlens import reference_sql
-from claimlens.plans import cleaning, features, profiling, review, scoring, training
+from claimlens.plans import cleaning, features, monitoring, profiling, review, scoring, training
 from oracle import assert_same_rows
 
 JOBS = {
@@ -90,6 +90,13 @@ JOBS = {
     "standard_scale": training.scaled_features,
     "refused_submissions": review.refused_submissions,
     "scoring_features": scoring.new_claim_features,
+    "cleaning_report": monitoring.cleaning_summary,
+    "feature_histograms_by_label": monitoring.feature_histograms,
+    "flag_table_changes": monitoring.changed_risk_levels,
+    "model_registry_active": monitoring.active_model,
+    "overbilling_streaks": monitoring.provider_streaks,
+    "same_day_claims": monitoring.repeated_service_days,
+    "signal_review_outcomes": monitoring.signal_outcomes,
     "apply_rule_config": scoring.configured_rule_results,
 }
 
