@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,11 +194,8 @@ def raw_scores(x: np.ndarray, arrays: tuple, chunk: int = 512) -> np.ndarray:
 
 def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Column:
     """A vectorised (Arrow) UDF column of raw scores over already-scaled feature columns."""
-    from pyspark.sql import SparkSession
-
     ship_code_by_value()
-    spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast(model.arrays())
+    shared = SparkContext.getOrCreate().broadcast(model.arrays())
 
     @F.pandas_udf(T.DoubleType())
     def score(*series: pd.Series) -> pd.Series:

@@ -7,6 +7,7 @@ jobs, each of which scans only the columns it needs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ def input_version(spark: SparkSession, data_dir: str) -> tuple:
 
 
 _STORED: dict[tuple, DataFrame] = {}
+#: Held while a shared table or model is made, so that jobs started together make it once.
+BUILDING = RLock()
 
 
 def stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -47,9 +50,10 @@ def stored_once(spark: SparkSession, data_dir: str, name: str, build: Callable[[
     Readers scan only the columns they need from the written table.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, input_version(spark, data_dir))
-    if key not in _STORED or _STORED[key].sparkSession is not spark:
-        _STORED[key] = stored(build(), name)
-    return _STORED[key]
+    with BUILDING:
+        if key not in _STORED or _STORED[key].sparkSession is not spark:
+            _STORED[key] = stored(build(), name)
+        return _STORED[key]
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from claimlens.model.metrics import (
 from claimlens.model.persistence import load_model, load_stats, save_model
 from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
 from claimlens.model.split import null_marked, stratified_split
-from claimlens.plans.inputs import feature_table, input_version, stored_once
+from claimlens.plans.inputs import BUILDING, feature_table, input_version, stored_once
 from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FULL_FEATURES, LABEL
 from claimlens.session import work_dir
 
@@ -114,8 +114,14 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     """Fit and evaluate one feature set; cached per run."""
     key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir), variant, seed, n_trees, test_size,
            repeats)
-    if key in _TRAINED:
+    with BUILDING:
+        if key not in _TRAINED:
+            _TRAINED[key] = _trained_variant(spark, data_dir, variant, seed, n_trees, test_size, repeats)
         return _TRAINED[key]
+
+
+def _trained_variant(spark: SparkSession, data_dir: str, variant: str, seed: int, n_trees: int, test_size: float,
+                     repeats: int) -> TrainedVariant:
     split = split_feature_table(spark, data_dir, test_size, seed)
     model, train, keys = fit_variant(split, variant, seed, n_trees)
     feats = model.features
@@ -142,9 +148,7 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
     path = save_model(spark, model, _model_folder(spark, data_dir, variant), stats=saved_statistics(spark, data_dir))
     scored.unpersist()
     test_scaled.unpersist()
-    result = TrainedVariant(variant, model, report, importances, path)
-    _TRAINED[key] = result
-    return result
+    return TrainedVariant(variant, model, report, importances, path)
 
 
 STATISTICS = ("provider", "member", "benefit")
