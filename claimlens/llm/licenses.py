@@ -18,8 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word, in any case; only A-Z are lower-cased for comparing.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates words, in any case; only A-Z are lower-cased for comparing.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 THRESHOLD = 0.8
@@ -40,7 +39,7 @@ def _lower(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(text, GAP), "")
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -102,13 +101,13 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     suspect = F.col("text").rlike("(?i)" + "|".join(GAP.join(phrase.split()) for phrase in PHRASES))
     words = _words(_lower(F.col("text")))
     places = F.when(suspect, F.array(*[_places(words, phrase) for phrase in PHRASES]))
-    base = texts.select("id", "key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
+    base = texts.select("id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words"),
                         places.alias("places"))
     every = F.flatten("places")
     known = F.array(*[F.when(F.size(F.get("places", k)) > 0, label) for k, label in enumerate(PHRASES.values())])
     joined = base.join(notices, base["key"].eqNullSafe(notices["key"]), "left").withColumn("base", F.array_compact(known))
     return joined.select(
-        "id", "n_words", F.coalesce(F.size(every), F.lit(0)).cast("long").alias("n_base"),
+        "id", "n_words", F.when(every.isNull(), 0).otherwise(F.size(every)).cast("long").alias("n_base"),
         F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
         F.array_join(F.array_sort("base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))),
