@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimlens.functions.columns import ratio_or_null
 from claimlens.operators.cleaning import convert_claims, drop_exact_duplicates
 from claimlens.operators.profiling import null_profile
-from claimlens.schemas import FULL_FEATURES, HOME_CURRENCY, LABEL, SUSPICIOUS_RATIO
+from claimlens.schemas import FEATURE_TYPES, FULL_FEATURES, HOME_CURRENCY, LABEL, SUSPICIOUS_RATIO
+from claimlens.session import stored
 
 #: Ratios this close to a limit count as equal to it, since sums of money carry rounding errors.
 NEAR = 1e-9
@@ -127,3 +128,58 @@ def histograms_by_label(df: DataFrame, features: Sequence[str] = FULL_FEATURES,
             .select("feature", "label", "bin", (F.col("low") + F.col("bin") * width / bins).alias("lower"),
                     F.when(F.col("bin") == bins - 1, F.col("high")).otherwise(edge).alias("upper"), "rows",
                     ratio_or_null(F.col("rows"), total).alias("share")))
+
+
+def feature_drift(training: DataFrame, scored: DataFrame, features: Sequence[str] = tuple(FULL_FEATURES)) -> DataFrame:
+    """How far each feature of the scored claims lies from the training rows: means, and the largest
+    distance between the two cumulative distributions (Kolmogorov-Smirnov).
+
+    Equal values are counted together first. The counts are then cut into ranges of values, each added up on its
+    own and moved by the totals of the ranges before it, so no task holds all values of a feature. An
+    empty side has no mean, and then there is no drift either.
+    """
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        pairs = [F.struct(F.lit(f).alias("feature"), F.round(F.col(f).cast("double"), 6).alias("value")) for f in features]
+        return rows.select(F.explode(F.array(*pairs)).alias("v"), F.lit(side).alias("side")).select("v.*", "side")
+
+    both = values(training, 0).unionByName(values(scored, 1)).filter("value is not null")
+    counts = both.groupBy("feature", "value").agg(F.count_if(F.col("side") == 0).alias("old"),
+                                                  F.count_if(F.col("side") == 1).alias("new"))
+    # Written, since a range's number is only fixed once the ranges are.
+    ranged = stored(counts.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()), "value-counts")
+    totals = ranged.groupBy("feature", "range").agg(F.sum("old").alias("range_old"), F.sum("new").alias("range_new"))
+    whole = Window.partitionBy("feature")
+    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("feature", "range", *[c for side in ("old", "new") for c in (
+        F.coalesce(F.sum(f"range_{side}").over(before), F.lit(0)).alias(f"{side}_before"),
+        F.sum(f"range_{side}").over(whole).alias(f"{side}_rows"))])
+    upto = Window.partitionBy("feature", "range").orderBy("value")
+
+    def share(side: str):
+        return F.try_divide(F.col(f"{side}_before") + F.sum(side).over(upto), F.col(f"{side}_rows"))
+
+    def mean(side: str):
+        return F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side))
+
+    gaps = (ranged.join(F.broadcast(totals), ["feature", "range"])  # one row per range and feature
+            .select("feature", "value", "old", "new", F.abs(share("old") - share("new")).alias("gap")))
+    found = gaps.groupBy("feature").agg(mean("old").alias("training_mean"), mean("new").alias("scored_mean"),
+                                        F.max("gap").alias("drift"))
+    names = training.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return names.join(found, "feature", "left")
+
+
+def reviewed_training_rows(training: DataFrame, overrides: DataFrame, scored: DataFrame) -> DataFrame:
+    """The training rows, and each reviewed claim with its features and its last verdict as label.
+
+    Claims last escalated have no verdict, and claims without features can't be learned from: both are left out.
+    """
+    def columns(source: str, claim_id, label):
+        return [F.lit(source).alias("source"), claim_id.cast("long").alias("claim_id"),
+                *[F.col(f).cast(FEATURE_TYPES[f]).alias(f) for f in FULL_FEATURES], label.cast("int").alias("label")]
+
+    last = overrides.groupBy("claim_id").agg(F.max(F.struct("created_at", "decision_id", "reviewer_decision")).alias("last"))
+    verdicts = last.select("claim_id", F.col("last.reviewer_decision").alias("verdict")).filter(
+        F.col("verdict").isin("APPROVE", "REJECT"))
+    return training.select(*columns("export", F.lit(None), F.col(LABEL))).unionByName(
+        scored.join(verdicts, "claim_id").select(*columns("review", F.col("claim_id"), F.col("verdict") == "REJECT")))

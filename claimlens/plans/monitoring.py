@@ -17,7 +17,9 @@ from claimlens.plans.inputs import (
     table_path,
 )
 from claimlens.plans.review import accepted_overrides, current_claim_states
+from claimlens.plans.scoring import new_claim_features
 from claimlens.plans.training import saved_model
+from claimlens.session import work_dir
 from claimlens.sources.claims import read_table
 from claimlens.sources.snapshots import write_snapshot
 
@@ -74,3 +76,15 @@ def flags_after_rescoring(spark: SparkSession, data_dir: str, model_path: str |
 def run_rescoring(spark: SparkSession, data_dir: str, table_root: str, model_path: str | None = None) -> str:
     """Write the flag table after rescoring as a new snapshot; returns its folder."""
     return write_snapshot(flags_after_rescoring(spark, data_dir, model_path), table_root)
+
+
+def drift_of_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the claims now being scored have moved from those the model learned from."""
+    return M.feature_drift(feature_table(spark, data_dir), new_claim_features(spark, data_dir))
+
+
+def next_training_set(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write the feature table with the reviewers' verdicts as a new snapshot, and return what was written."""
+    rows = M.reviewed_training_rows(feature_table(spark, data_dir), accepted_overrides(spark, data_dir),
+                                    new_claim_features(spark, data_dir))
+    return spark.read.parquet(write_snapshot(rows, table_root or f"{work_dir(spark)}/training-set"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from claimlens.operators import monitoring as M
 from claimlens.plans import inputs, monitoring, review
@@ -46,3 +47,39 @@ def test_rescoring_leaves_nothing_pending(spark, data_root):
     assert all(rows[c] == before[c] for c in before.keys() - pending)
     assert all(rows[c]["created_at"] == before[c]["created_at"] for c in before.keys() & pending)
     assert review.RV.pending_rescoring(review.current_claim_states(spark, folder), after).isEmpty()
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    rng = random.Random(5)
+    old = [(float(v), rng.gauss(0, 1)) for v in (0, 0, 1, 1)] + [(0.5, rng.gauss(0, 1)) for _ in range(300)]
+    new = [(float(v), rng.gauss(0.4, 1)) for v in (0, 0, 0, 1)] + [(0.5, rng.gauss(0.4, 1)) for _ in range(170)]
+
+    def drift(one, two):
+        frames = [spark.createDataFrame(rows, "a double, b double") for rows in (one, two)]
+        return {r["feature"]: r for r in M.feature_drift(*frames, features=["a", "b"]).collect()}
+
+    def expected(k):
+        one, two = [[round(r[k], 6) for r in rows] for rows in (old, new)]
+        return max(abs(sum(v <= x for v in one) / len(one) - sum(v <= x for v in two) / len(two)) for x in one + two)
+
+    found, swapped = drift(old, new), drift(new, old)
+    for k, name in enumerate("ab"):
+        assert abs(found[name]["drift"] - expected(k)) < 1e-12 and found[name]["drift"] == swapped[name]["drift"]
+        assert abs(found[name]["training_mean"] - sum(r[k] for r in old) / len(old)) < 1e-5
+    assert drift(old[:4], new[:4])["a"]["drift"] == 0.25
+    assert drift(old, old * 2)["b"]["drift"] == 0
+    alone = drift(old, [])["a"]
+    assert alone["training_mean"] is not None and alone["scored_mean"] is None and alone["drift"] is None
+
+
+def test_last_verdict_of_each_reviewed_claim_joins_the_training_set(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = monitoring.next_training_set(spark, folder).collect()
+    last = {}
+    for r in sorted(review.accepted_overrides(spark, folder).collect(), key=lambda r: (r["created_at"], r["decision_id"])):
+        last[r["claim_id"]] = r["reviewer_decision"]
+    saved = {r["claim_id"] for r in review.current_claim_states(spark, folder).collect()}
+    assert {r["claim_id"]: r["label"] for r in rows if r["source"] == "review"} == {
+        c: int(d == "REJECT") for c, d in last.items() if d != "ESCALATE" and c in saved}
+    assert sum(r["source"] == "export" for r in rows) == inputs.feature_table(spark, folder).count()
+    assert all(v is not None for r in rows for k, v in r.asDict().items() if k != "claim_id")
