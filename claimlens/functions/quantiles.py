@@ -266,11 +266,6 @@ def _finish(vals: DataFrame, targets: DataFrame, by: list[str], n_targets: int)
     return hit.select(*by, "_rank", F.col("_v").alias("_value"), (F.col("_upto") - F.col("_cnt")).alias("_values_below"))
 
 
-def exact_median(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    """Exact median per group (the mean of the two middle values for an even count)."""
-    return exact_quantiles(df, value, [0.5], by, [name])
-
-
 def approx_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                      by: Sequence[str] = (), names: Sequence[str] | None = None,
                      accuracy: int = 10_000) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens.operators import events as EV
 from claimlens.operators import review as RV
@@ -95,10 +94,3 @@ def fhir_fraud_extensions(spark: SparkSession, data_dir: str, base: str = FHIR_B
     """Bulk export of the three fraud extensions per claim seen in the saves."""
     ids = claim_events(spark, data_dir).select("claim_id").distinct()
     return RV.fhir_extensions(ids, fraud_flags(spark, data_dir), base)
-
-
-def latest_save_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule inputs of each claim's current state (amounts null or NaN as 0)."""
-    return EV.rule_fields(current_claim_states(spark, data_dir)).select(
-        "claim_id", "claimed_amount", "approved_amount", "date_from", "date_claimed",
-        "claim_audit_date", "icd_code", F.col("provider_name"), "member_no", "benefit_code")

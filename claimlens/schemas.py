@@ -14,8 +14,6 @@ RAW_COLUMNS = [
     "service_date",
 ]
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
-
 # Text values the export uses for "no value"; compared exactly, without trimming.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
@@ -33,9 +31,6 @@ ID_HASH_COLUMNS = {
 DATE_COLUMNS = ["claim_date", "service_date", "claim_audit_date"]
 AMOUNT_COLUMNS = ["invoice_amount", "settled_amount", "inv_amount", "payable_amount"]
 
-# Accepted day-first date layouts (whole text, two-digit day and month, four-digit year).
-DATE_FORMATS = ["dd/MM/yyyy", "dd/MM/yyyy HH:mm", "yyyy-MM-dd", "dd-MM-yyyy"]
-
 HOME_CURRENCY = "KES"
 SUSPICIOUS_RATIO = 0.80
 
@@ -119,10 +114,6 @@ FEATURE_TYPES = {
     LABEL: T.IntegerType(),
 }
 
-FEATURES_SCHEMA = T.StructType(
-    [T.StructField(c, FEATURE_TYPES[c], True) for c in FULL_FEATURES + [LABEL]]
-)
-
 # Bucket edges and labels for the label-rate report (right-closed, lowest edge included).
 LAG_BUCKETS = [(0.0, 7.0, "0-7d"), (7.0, 30.0, "8-30d"), (30.0, 90.0, "31-90d"),
                (90.0, 180.0, "91-180d"), (180.0, 1e9, ">180d")]
@@ -139,7 +130,6 @@ RULES = [
      "Claimed amount above 20,000 with a vague diagnosis code"),
 ]
 
-RISK_LEVELS = ["HIGH", "MEDIUM", "LOW"]
 REVIEW_DECISIONS = ["APPROVE", "REJECT", "ESCALATE"]
 
 REASON_TYPE = T.ArrayType(
