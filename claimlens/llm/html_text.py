@@ -31,21 +31,25 @@ from claimlens.session import ship_code_by_value
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I | re.X)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn del em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of the same group begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-OUTSIDE_TEXT = frozenset("head nav footer aside form button select dialog menu object audio video canvas figure".split())
+OUTSIDE_TEXT = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 CONTENT = frozenset(("article", "main"))
-#: Words in class, id or role that mark parts which are not the article.
-SIDE_PART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
-    r"contentinfo|complementary|comments?|replies|discussion|respond|notices?|cookies?|consent|popup|modal|overlay|"
-    r"newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|widget|toolbar)(?:$|[\s_-])", re.I)
+#: Names in class, id or role that mark parts which are not the article.
+SIDE_NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
+              r"contentinfo|complementary|comments?|replies|discussion|respond|notices?|cookies?|consent|popup|modal|overlay|"
+              r"newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|widget|toolbar)")
+SIDE_PART = re.compile(rf"(?:^|[\s_-]){SIDE_NAMES}(?:$|[\s_-])", re.I)
+#: In an article only a whole class or role counts: its sections are named after what they are about.
+SIDE_PART_IN_ARTICLE = re.compile(rf"(?:^|\s){SIDE_NAMES}(?:$|\s)", re.I)
+#: Elements whose id names their subject.
+SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 #: Share of a block's text in links from which it is a list of links rather than prose.
 LINKED = 0.6
@@ -57,12 +61,20 @@ BROADCAST_BYTES = 64_000_000
 
 
 class Element:
-    """An element: tag, names (class, id, role), and its parts, which are texts and elements in page order."""
+    """An element: tag, names (class and role), id, and its parts, which are texts and elements in page order."""
 
-    __slots__ = ("tag", "names", "hidden", "parts")
+    __slots__ = ("tag", "names", "id", "hidden", "parts")
 
-    def __init__(self, tag: str, names: str = "", hidden: bool = False):
-        self.tag, self.names, self.hidden, self.parts = tag, names, hidden, []
+    def __init__(self, tag: str, attributes: str = ""):
+        self.tag, self.names, self.id, self.hidden, self.parts = tag, "", "", False, []
+        for name, *values in ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), "".join(values)
+            if name in ("class", "role"):
+                self.names += f" {value}"
+            elif name == "id":
+                self.id = value
+            elif name == "hidden" and value.lower() != "false" or name == "style" and NOT_SHOWN.search(value):
+                self.hidden = True
 
 
 def parse(page: str) -> Element:
@@ -92,8 +104,7 @@ def parse(page: str) -> Element:
                     break
                 if stack[k].tag not in INLINE and stack[k].tag != "p":
                     break
-        names = " ".join(filter(None, (x for n in NAMES.findall(m[4]) for x in n))) if m[4] else ""
-        element = Element(tag, names, bool(m[4]) and bool(HIDDEN.search(m[4])))
+        element = Element(tag, m[4])
         stack[-1].parts.append(element)
         if tag not in VOID and not m[4].endswith("/") and len(stack) < DEEPEST:
             stack.append(element)
@@ -109,10 +120,13 @@ def _holds_article(element: Element) -> bool:
 def is_side_part(element: Element, in_article: bool) -> bool:
     if element.tag in OUTSIDE_TEXT or element.hidden:
         return True
-    if element.tag in CONTENT or not element.names and element.tag != "header":
+    if element.tag in CONTENT:
         return False
-    header = not in_article and (element.tag == "header" or PAGE_HEADER.search(element.names))
-    return bool(header or SIDE_PART.search(element.names)) and not _holds_article(element)
+    if in_article:
+        return bool(element.names and SIDE_PART_IN_ARTICLE.search(element.names)) and not _holds_article(element)
+    names = element.names if element.tag in SECTIONS else f"{element.names} {element.id}"
+    side = element.tag == "header" or names != " " and (PAGE_HEADER.search(names) or SIDE_PART.search(names))
+    return bool(side) and not _holds_article(element)
 
 
 # ---- wrappers: (signature, text mark, children), where the mark is a checksum, VARIES, or 0 without text
@@ -135,7 +149,7 @@ def outline(element: Element) -> tuple:
                     below.append(node)
     add(element.parts)
     own = " ".join("".join(text).split())
-    return f"{element.tag} {element.names}", zlib.crc32(own.encode()) + 1 if own else 0, tuple(below)
+    return f"{element.tag} {element.names} {element.id}", zlib.crc32(own.encode()) + 1 if own else 0, tuple(below)
 
 
 def _match(one: tuple, two: tuple) -> int:
@@ -208,7 +222,7 @@ def blocks(element: Element, wrapper: tuple | None, in_article: bool = False) ->
             else:
                 yield from flush()
                 if part.tag not in VOID and not is_side_part(part, in_article):
-                    name = f"{part.tag} {part.names}"
+                    name = f"{part.tag} {part.names} {part.id}"
                     below = None if wrapper is None else next((w for w in wrapper[2] if w[0] == name), None)
                     yield from blocks(part, below, in_article)
     yield from walk(element.parts)

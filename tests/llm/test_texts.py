@@ -25,6 +25,8 @@ ODD_TEXTS = [None, "", " ", "\n\n  x", "It's  we'll 12³ ½ — naïve çà", "
     ("<main><div class='comments'>no</div><p>yes</p></main>", "yes"), ("<article><p>cut off <a href='x", "cut off"),
     ("<article><script>var a='</p>'</script><style>p{}</style><!-- no --><p>a&#233;b</p></article>", "aéb"),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"), ("<header>no</header><form>no</form><p>kept</p>", "kept"),
+    ("<article class='overflow-hidden'><p style='overflow:hidden'>kept<p hidden>no<p style='display: none'>no</article>", "kept"),
+    ("<article><section id=discussion><h2 id='related-work'>a</h2>b</section><figure><img><figcaption>c</figure></article>", "a b c"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
