@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
 Pages of one host are built from one template. Their element trees are aligned by simple tree matching
-and merged into a wrapper per host: nodes with the same text on every page belong to the template, nodes whose
-text varies are slots for content. Merging is associative, so tasks merge what they read before anything is
-shuffled, and a host with a third of all pages costs one small wrapper per task.
+and merged into a wrapper per host, which counts on how many pages a text stands at a node. Texts that most pages
+share there belong to the template; all others fill slots for content. Pages with equal content count once.
+Merging is associative, so tasks merge what they read, and a host with a third of all pages costs one small
+wrapper per task.
 
 A page's text is that of its article element where it has one, else that of its slots, in both cases without
 menus, page headers, footers, sidebars, notices, adverts, forms, scripts and reader comments.
@@ -16,6 +17,7 @@ rows all appear. Pages are read whole.
 from __future__ import annotations
 
 import html
+import json
 import pickle
 import re
 import zlib
@@ -53,7 +55,8 @@ SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 #: Share of a block's text in links from which it is a list of links rather than prose.
 LINKED = 0.6
-VARIES = -1
+#: Texts that are counted per node of a wrapper. Counts of nodes with more can be low, never high.
+COUNTED_TEXTS = 256
 #: Levels of nesting that are kept; text below them belongs to the element at this level.
 DEEPEST = 150
 #: Bytes of wrappers that are sent to every task; more are joined by host.
@@ -129,35 +132,71 @@ def is_side_part(element: Element, in_article: bool) -> bool:
     return bool(side) and not _holds_article(element)
 
 
-# ---- wrappers: (signature, text mark, children), where the mark is a checksum, VARIES, or 0 without text
+# ---- trees for matching: [tag, number of pages by checksum of text, children]
 
-def outline(element: Element) -> tuple:
-    """The element's tree for matching: inline markup is text, neighbours of one kind are one node."""
-    text, below = [], []
+Block = tuple[str, int, list, int]
 
-    def add(parts):
-        for part in parts:
-            if isinstance(part, str):
-                text.append(part)
-            elif part.tag in INLINE:
-                add(part.parts)
-            elif part.tag not in VOID:
-                node = outline(part)
-                if below and below[-1][0] == node[0]:
-                    below[-1] = merged(below[-1], node)
-                else:
-                    below.append(node)
-    add(element.parts)
-    own = " ".join("".join(text).split())
-    return f"{element.tag} {element.names} {element.id}", zlib.crc32(own.encode()) + 1 if own else 0, tuple(below)
 
+def read(page: str | None) -> tuple[list, list[Block]]:
+    """A page's tree without side parts, and its blocks: text, checksum, node, and number of the article or 0.
+
+    Inline markup is text, and neighbours of one kind are one node.
+    """
+    blocks: list[Block] = []
+    articles = 0
 
-def _match(one: tuple, two: tuple) -> int:
-    """Simple tree matching: nodes in the largest order-preserving match of two trees."""
-    return 0 if one[0] != two[0] else 1 + (_table(one[2], two[2])[-1][-1] if one[2] and two[2] else 0)
+    def fill(node: list, element: Element, article: int) -> None:
+        text, linked, at = [], 0, -1
 
+        def flush():
+            nonlocal linked
+            own, links = " ".join(html.unescape("".join(text)).split()), linked
+            text.clear()
+            linked = 0
+            if own and (article or links < LINKED * len(own)):
+                mark = zlib.crc32(own.encode("utf-8", "replace"))
+                node[1][mark] = 1
+                blocks.append((own, mark, node, article))
 
-def _table(ones: tuple, twos: tuple) -> list[list[int]]:
+        def walk(parts, in_link=False):
+            nonlocal linked, at, articles
+            for part in parts:
+                if isinstance(part, str):
+                    text.append(part)
+                    linked += len(part) * in_link
+                elif part.tag in INLINE:
+                    if not is_side_part(part, article > 0):
+                        walk(part.parts, in_link or part.tag == "a")
+                else:
+                    flush()
+                    if part.tag in VOID or is_side_part(part, article > 0):
+                        continue
+                    below = node[2]
+                    place = next((k for k in range(max(at, 0), len(below)) if below[k][0] == part.tag), None)
+                    if place is None:
+                        place = at + 1
+                        below.insert(place, [part.tag, {}, []])
+                    at, inside = place, article
+                    if not article and (part.tag == "article" or part.tag == "main" and not _holds_article(part)):
+                        articles += 1
+                        inside = articles
+                    fill(below[at], part, inside)
+        walk(element.parts)
+        flush()
+
+    root = ["html", {}, []]
+    fill(root, parse(page or ""), 0)
+    return root, blocks
+
+
+def _match(one: list, two: list) -> int:
+    """Simple tree matching: nodes in the largest order-preserving match of two trees, and those with a common text."""
+    if one[0] != two[0]:
+        return 0
+    return 1 + (not one[1].keys().isdisjoint(two[1].keys())) + (_table(one[2], two[2])[-1][-1] if one[2] and two[2] else 0)
+
+
+def _table(ones: list, twos: list) -> list[list[int]]:
     best = [[0] * (len(twos) + 1) for _ in range(len(ones) + 1)]
     for i, one in enumerate(ones):
         for j, two in enumerate(twos):
@@ -165,9 +204,9 @@ def _table(ones: tuple, twos: tuple) -> list[list[int]]:
     return best
 
 
-def aligned(ones: tuple, twos: tuple) -> list[tuple]:
+def aligned(ones: list, twos: list) -> list[tuple]:
     """Both lists in order as pairs, None standing for a missing partner."""
-    if tuple(n[0] for n in ones) == tuple(n[0] for n in twos):
+    if [n[0] for n in ones] == [n[0] for n in twos]:
         return list(zip(ones, twos))
     best, i, j, pairs = _table(ones, twos), len(ones), len(twos), []
     while i or j:
@@ -183,83 +222,67 @@ def aligned(ones: tuple, twos: tuple) -> list[tuple]:
     return pairs[::-1]
 
 
-def merged(one: tuple, two: tuple) -> tuple:
-    """One wrapper for two trees with the same root."""
-    if one == two:
-        return one
-    below = tuple(merged(a, b) if a and b else a or b for a, b in aligned(one[2], two[2]))
-    return one[0], one[1] if one[1] == two[1] else VARIES, below
-
-
-def _varies(wrapper: tuple) -> bool:
-    return wrapper[1] == VARIES or any(map(_varies, wrapper[2]))
-
-
-# ---- text
-
-def blocks(element: Element, wrapper: tuple | None, in_article: bool = False) -> Iterator[str]:
-    """The texts of an element's blocks in page order, without side parts and without template nodes."""
-    text, linked = [], 0
-
-    def flush():
-        nonlocal linked
-        own, links = " ".join(html.unescape("".join(text)).split()), linked
-        text.clear()
-        linked = 0
-        constant = wrapper is not None and wrapper[1] not in (VARIES, 0)
-        if own and (in_article or not constant and links < LINKED * len(own)):
-            yield own
-
-    def walk(parts, in_link=False):
-        nonlocal linked
-        for part in parts:
-            if isinstance(part, str):
-                text.append(part)
-                linked += len(part) * in_link
-            elif part.tag in INLINE:
-                if not is_side_part(part, in_article):
-                    yield from walk(part.parts, in_link or part.tag == "a")
-            else:
-                yield from flush()
-                if part.tag not in VOID and not is_side_part(part, in_article):
-                    name = f"{part.tag} {part.names} {part.id}"
-                    below = None if wrapper is None else next((w for w in wrapper[2] if w[0] == name), None)
-                    yield from blocks(part, below, in_article)
-    yield from walk(element.parts)
-    yield from flush()
-
-
-def articles(element: Element) -> Iterator[Element]:
-    """The outermost article elements, or main elements without one, outside side parts."""
-    for part in element.parts:
-        if isinstance(part, Element) and not is_side_part(part, False):
-            if part.tag == "article" or part.tag == "main" and not _holds_article(part):
-                yield part
-            else:
-                yield from articles(part)
-
-
-def main_text(page: str | None, wrapper: tuple | None = None) -> str:
-    """The main text of a page, given the wrapper of its host."""
-    root = parse(page or "")
-    found = list(articles(root))
-    if found:
-        return " ".join(text for article in found for text in blocks(article, None, True))
-    return " ".join(blocks(root, wrapper if wrapper and _varies(wrapper) else None))
-
-
-def _merge_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One wrapper per host and task."""
-    wrappers: dict[str, tuple] = {}
+def merge(wrapper: list, other: list) -> list:
+    """Add a tree with the same root to a wrapper."""
+    texts = wrapper[1]
+    for mark, pages in other[1].items():
+        texts[mark] = texts.get(mark, 0) + pages
+    if len(texts) > 2 * COUNTED_TEXTS:  # frequent items by Misra and Gries
+        least = sorted(texts.values(), reverse=True)[COUNTED_TEXTS]
+        wrapper[1] = {mark: pages - least for mark, pages in texts.items() if pages > least}
+    wrapper[2] = [merge(a, b) if a and b else a or b for a, b in aligned(wrapper[2], other[2])]
+    return wrapper
+
+
+def template(wrapper: list, pages: int) -> list | None:
+    """The nodes of a wrapper with texts that most of its pages share."""
+    texts = {mark: n for mark, n in wrapper[1].items() if n > 1 and 2 * n > pages}
+    below = [node for node in (template(w, pages) for w in wrapper[2]) if node]
+    return [wrapper[0], texts, below] if texts or below else None
+
+
+def _mark_shared(node: list, shared: list) -> None:
+    """Set the texts of a page's tree that belong to the template to 0."""
+    node[1].update(dict.fromkeys(node[1].keys() & shared[1].keys(), 0))
+    for own, other in aligned(node[2], shared[2]):
+        if own and other:
+            _mark_shared(own, other)
+
+
+def main_text(page: str | None, shared: list | None = None) -> str:
+    """The main text of a page, given the template of its host."""
+    root, blocks = read(page)
+    if shared:
+        _mark_shared(root, shared)
+    slots = [k for k, block in enumerate(blocks) if block[3]]
+    slots = slots or [k for k, (_, mark, node, _) in enumerate(blocks) if node[1][mark]]
+    return " ".join(blocks[k][0] for k in slots)
+
+
+def _page_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"host": batch["host"], "tree": [json.dumps(read(page)[0]) for page in batch["html"]]}, dtype=object)
+
+
+def _tree(text: str) -> list:
+    def node(tag, texts, below):
+        return [tag, {int(mark): n for mark, n in texts.items()}, [node(*b) for b in below]]
+    return node(*json.loads(text))
+
+
+def _merge_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One wrapper for each host and task."""
+    wrappers: dict[str, list] = {}
 
     def rows():
         return pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]},
                             dtype=object)
 
     for batch in batches:
-        for host, page in zip(batch["host"], batch["html"]):
-            tree = outline(parse(page))
-            wrappers[host] = merged(wrappers[host], tree) if host in wrappers else tree
+        for host, text in zip(batch["host"], batch["tree"]):
+            tree = _tree(text)
+            known = wrappers.get(host)
+            wrappers[host] = [known[0] + 1, merge(known[1], tree)] if known else [1, tree]
         if len(wrappers) > 10_000:
             yield rows()
             wrappers.clear()
@@ -267,10 +290,11 @@ def _merge_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _merge_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
-    whole = None
+    pages, whole = 0, None
     for row in sorted(rows["wrapper"]):
-        whole = merged(whole, pickle.loads(row)) if whole else pickle.loads(row)
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [pickle.dumps(whole)]})
+        more, wrapper = pickle.loads(row)
+        pages, whole = pages + more, merge(whole, wrapper) if whole else wrapper
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [pickle.dumps(template(whole, pages))]})
 
 
 def _host(url):
@@ -278,10 +302,11 @@ def _host(url):
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: the wrapper that its pages share."""
+    """One row per host: the template that its pages share."""
     ship_code_by_value()
     known = pages.select(_host(pages[url_col]).alias("host"), pages[html_col].alias("html")).filter("html is not null")
-    parts = known.mapInPandas(_merge_pages, "host string, wrapper binary")
+    trees = known.mapInPandas(_page_trees, "host string, tree string").distinct()
+    parts = trees.mapInPandas(_merge_trees, "host string, wrapper binary")
     return parts.groupBy("host").applyInPandas(_merge_wrappers, "host string, wrapper binary")
 
 

@@ -45,6 +45,19 @@ def test_template_text_of_a_host_is_left_out(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def texts_of_host(spark, pages):
+    rows = [(k, f"http://a.example/{k}", page) for k, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3))
+    return [r["text"] for r in found.orderBy("id").collect()]
+
+
+def test_parts_of_a_single_page_are_not_template(spark):
+    pages = [f"<div id=post-{k}><h2>Title {k}</h2><p>Story {k}</p></div><p>Made with care</p>" for k in range(6)]
+    pages[2] = pages[2].replace("</div>", "<blockquote>Said once</blockquote></div>")
+    expected = [f"Title {k} Story {k}" + " Said once" * (k == 2) for k in range(6)]
+    assert texts_of_host(spark, pages + pages[:1] * 9) == expected + expected[:1] * 9
+
+
 # ---- tokens
 
 def test_tokens_equal_those_of_the_library(spark, monkeypatch):
