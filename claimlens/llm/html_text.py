@@ -6,8 +6,9 @@ share there belong to the template; all others fill slots for content. Pages wit
 Merging is associative, so tasks merge what they read, and a host with a third of all pages costs one small
 wrapper per task.
 
-A page's text is that of its article element where it has one, else that of its slots, in both cases without
-menus, page headers, footers, sidebars, notices, adverts, forms, scripts and reader comments.
+A page's text is that of its slots, without menus, page headers, footers, sidebars, notices, adverts, forms,
+scripts and reader comments. Where slots lie in an article element, only those count, and shared texts between
+them, such as section headings, stay.
 
 Null, empty and textless pages give an empty text. Markup may be cut off or left open anywhere. Pages whose
 address has no host share a wrapper; a host with a single page, or with copies only, has no template. Repeated
@@ -254,8 +255,15 @@ def main_text(page: str | None, shared: list | None = None) -> str:
     root, blocks = read(page)
     if shared:
         _mark_shared(root, shared)
-    slots = [k for k, block in enumerate(blocks) if block[3]]
-    slots = slots or [k for k, (_, mark, node, _) in enumerate(blocks) if node[1][mark]]
+    slots = [k for k, (_, mark, node, _) in enumerate(blocks) if node[1][mark]]
+    articles: dict[int, list[int]] = {}
+    for k in slots:
+        if blocks[k][3]:
+            articles.setdefault(blocks[k][3], []).append(k)
+    if articles:
+        slots = [k for own in articles.values() for k in range(own[0], own[-1] + 1)]
+    elif any(block[3] for block in blocks):  # an article that most pages repeat
+        slots = [k for k, block in enumerate(blocks) if block[3]]
     return " ".join(blocks[k][0] for k in slots)
 
 

@@ -58,6 +58,12 @@ def test_parts_of_a_single_page_are_not_template(spark):
     assert texts_of_host(spark, pages + pages[:1] * 9) == expected + expected[:1] * 9
 
 
+def test_template_text_in_articles_is_left_out(spark):
+    pages = [f"<p>Day {k}</p><article><p>Story {k}</p><h2>Results</h2><p>More {k}</p><p>Write to our desk</p></article>"
+             for k in range(5)]
+    assert texts_of_host(spark, pages) == [f"Story {k} Results More {k}" for k in range(5)]
+
+
 # ---- tokens
 
 def test_tokens_equal_those_of_the_library(spark, monkeypatch):
