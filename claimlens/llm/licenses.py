@@ -1,10 +1,12 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with notice templates.
 
-A block (a line of text) matches a template when it contains at least THRESHOLD of the template's distinct
-words. Words are ordered by how many blocks of the whole corpus hold them, rarest first. A block that
-reaches the threshold must hold one of a template's first few words in that order (prefix filter), must
-have words enough (length filter), and must have words enough left from the first shared one on
-(positional filter). Blocks that pass are compared with the template in full, so none is missed.
+A text matches a template when a stretch of consecutive words, SPARE longer than the template, contains at least
+THRESHOLD of the template's distinct words and all licence names in it. Line ends do not matter. Texts are cut into
+overlapping blocks, so that each such stretch lies whole in one. Words are ordered by how many texts of the
+corpus hold them, rarest first. A block that reaches the threshold must hold one of a template's first few
+words in that order (prefix filter), must have words enough (length filter), and must have words enough left
+from the first shared one on (positional filter). Stretches of blocks that pass are compared with the template in
+full, so none is missed.
 
 Null and empty texts have no words, no labels and score 0. Repeated rows all appear. Everything but the
 template words (a few hundred) stays distributed. Only built-in functions are used.
@@ -22,10 +24,15 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 THRESHOLD = 0.8
+#: Words that may stand between those of a notice.
+SPARE = 3
+#: Words that tell licences apart.
+NAMES = frozenset("apache bsd cc gnu mit mozilla".split())
 #: Notices as their licences word them, by label.
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2.0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "released under the bsd license"),
     ("creative-commons", "licensed under cc by nc 4.0"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("mit", "released under the mit license"),
@@ -55,37 +62,52 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(F.transform(words, place), lambda at: at >= 0)
 
 
-def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each line of each text: the document's key and the template words in the line."""
-    known = F.array(*map(F.lit, vocabulary))
-    lines = docs.select("key", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.select("key", F.array_intersect(_words(F.lower("line")), known).alias("words"))
+def _blocks(docs: DataFrame, rare: list[str], stretch: int) -> DataFrame:
+    """Blocks of two stretches, one beginning at each stretch, that hold a rare word: the document's key and the words."""
+    texts = docs.select("key", _words(_lower(F.col("text"))).alias("all"))
+    known = F.array(*map(F.lit, rare))
+    texts = texts.filter(F.arrays_overlap("all", known))
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(stretch))
+    blocks = texts.select("key", F.explode(F.transform(starts, lambda at: F.slice("all", at, 2 * stretch))).alias("block"))
+    return blocks.filter(F.arrays_overlap("block", known))
+
+
+def _most_shared(block: Column, width: Column, words: Column, names: Column) -> Column:
+    """The most template words in any stretch of a block that holds all the names."""
+    def shared(at):
+        part = F.slice(block, at, width)
+        return F.when(F.size(F.array_except(names, part)) == 0, F.size(F.array_intersect(part, words))).otherwise(0)
+
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(block) - width + 1)), shared))
 
 
 def matching_notices(docs: DataFrame, templates: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
-    """For documents (key, text) with a matching block: key, found (labels) and the best containment."""
-    sets = [(label, set(re.findall("[0-9a-z]+", text))) for label, text in templates]
-    vocabulary = sorted(set().union(*(words for _, words in sets)))
-    counted = _blocks(docs, vocabulary).select(F.explode("words").alias("word")).groupBy("word").count().collect()
-    counts = {r["word"]: r["count"] for r in counted}
+    """For documents (key, text) with a matching stretch: key, found (labels) and the best containment."""
+    notices = [(label, re.findall("[0-9a-z]+", text)) for label, text in templates]
+    vocabulary = sorted(set().union(*(words for _, words in notices)))
+    held = F.array_intersect(_words(_lower(F.col("text"))), F.array(*map(F.lit, vocabulary)))
+    counts = {r["word"]: r["count"] for r in docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
     order = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     index = []
-    for number, (label, words) in enumerate(sets):
-        ranks, need = sorted(order[w] for w in words), math.ceil(threshold * len(words) - 1e-9)
-        index += [(rank, number, label, ranks, need, at) for at, rank in enumerate(ranks[:len(ranks) - need + 1])]
-    spark = docs.sparkSession
-    prefixes = spark.createDataFrame(index, "rank int, template int, label string, ranks array<int>, need int, at int")
-    rare = sorted({vocabulary_word for vocabulary_word, k in order.items() if k in {row[0] for row in index}})
-    ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    blocks = (_blocks(docs, vocabulary).filter(F.size("words") >= min(row[4] for row in index))
-              .filter(F.arrays_overlap("words", F.array(*map(F.lit, rare))))
-              .select("key", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("held")))
-    pairs = (blocks.select("key", "held", F.posexplode("held").alias("place", "rank"))
-             .join(F.broadcast(prefixes), "rank")  # one row per leading word of a template
-             .filter(F.least(F.size("ranks") - F.col("at"), F.size("held") - F.col("place")) >= F.col("need")))
-    shared = F.size(F.array_intersect("held", "ranks"))
-    return (pairs.filter(shared >= F.col("need")).groupBy("key")
-            .agg(F.collect_set("label").alias("found"), F.max(shared / F.size("ranks")).alias("containment")))
+    for label, words in notices:
+        ranked = sorted(set(words), key=order.get)
+        need, names = math.ceil(threshold * len(ranked) - 1e-9), sorted(NAMES & set(words))
+        index += [(word, label, ranked, names, len(words) + SPARE, need, at)
+                  for at, word in enumerate(ranked[:len(ranked) - need + 1])]
+    prefixes = docs.sparkSession.createDataFrame(
+        index, "word string, label string, words array<string>, names array<string>, width int, need int, at int")
+    known = F.array(*map(F.lit, sorted(vocabulary, key=order.get)))
+    blocks = (_blocks(docs, sorted({row[0] for row in index}), max(row[4] for row in index))
+              .withColumn("held", F.array_intersect(known, F.col("block")))  # rarest first
+              .filter(F.size("held") >= min(row[5] for row in index)))
+    pairs = (blocks.select("key", "block", "held", F.posexplode("held").alias("place", "word"))
+             .join(F.broadcast(prefixes), "word")  # one row per leading word of a template
+             .filter(F.least(F.size("words") - F.col("at"), F.size("held") - F.col("place")) >= F.col("need"))
+             .filter(F.size(F.array_intersect("held", "words")) >= F.col("need")))
+    most = _most_shared(F.col("block"), F.col("width"), F.col("words"), F.col("names"))
+    return (pairs.select("key", "label", "need", F.size("words").alias("n"), most.alias("shared"))
+            .filter(F.col("shared") >= F.col("need")).groupBy("key")
+            .agg(F.collect_set("label").alias("found"), F.max(F.col("shared") / F.col("n")).alias("containment")))
 
 
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -106,12 +106,25 @@ def test_notices_equal_brute_force(spark):
     expected = {}
     for k, line in enumerate(lines):
         for label, template in licenses.TEMPLATES:
-            words = set(re.findall("[0-9a-z]+", template))
-            if len(words & set(line.split())) >= 0.8 * len(words) - 1e-9:
+            words, held = re.findall("[0-9a-z]+", template), line.split()
+            width = len(words) + licenses.SPARE
+            parts = [set(held[at:at + width]) for at in range(max(1, len(held) - width + 1))]
+            if any(len(set(words) & part) >= 0.8 * len(set(words)) - 1e-9 and licenses.NAMES & set(words) <= part
+                   for part in parts):
                 expected.setdefault(k, set()).add(label)
     assert got == expected and len(got) > 20
 
 
+def test_notices_wrapped_over_lines_and_named(spark):
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions are met")
+    texts = {1: "word " * 45 + bsd, 2: "Released under the BSD License", 3: "Released under the\nMIT License",
+             4: "released " + "word " * 30 + "under the mit license".replace(" ", " word " * 9), 5: "Released under the Foo License"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    got = {r["id"]: r["labels"] for r in licenses.license_scan(docs).collect()}
+    assert got == {1: "bsd", 2: "bsd", 3: "mit", 4: "", 5: ""}
+
+
 # ---- benchmark passages
 
 def test_contamination_and_both_removals(spark, monkeypatch):
