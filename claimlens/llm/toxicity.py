@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -39,24 +38,31 @@ PRIOR_ROWS = 5
 
 
 def edits_allowed(term: str) -> int:
-    return int(len(term) >= 5)
+    """Edits in a misspelling: letters added, left out or replaced, and neighbours swapped."""
+    return (len(term) >= 5) + (len(term) >= 9)
 
 
 class LexiconAutomaton:
     """Recognises words within the edit budget of a term, or that begin with a stem.
 
-    States are sets of (trie node, edits) and are worked out when first reached.
+    States are sets of (trie node, edits, awaited letter) and are worked out when first reached. A letter is
+    awaited after the first of two swapped ones.
     """
 
     def __init__(self, terms: Iterable[str], stems: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
         self.term_at: dict[int, int] = {}
         self.stem_at: set[int] = set()
+        self.budget: dict[int, int] = {}  # the most edits that a term below a node allows
         for term in terms:
-            self.term_at[self._node(term)] = edits_allowed(term)
+            allowed = edits_allowed(term)
+            self.term_at[self._node(term)] = allowed
+            for k in range(len(term) + 1):
+                node = self._node(term[:k])
+                self.budget[node] = max(allowed, self.budget.get(node, 0))
         for stem in stems:
             self.stem_at.add(self._node(stem))
-        self.states = [frozenset({(0, 0)})]
+        self.states = [frozenset({(0, 0, "")})]
         self.number = {self.states[0]: 0}
         self.steps: dict[tuple[int, str], int] = {}
         self.verdicts: dict[int, int | None] = {}
@@ -70,26 +76,39 @@ class LexiconAutomaton:
             at = self.children[at][letter]
         return at
 
+    def _skipping(self, node: int, edits: int) -> Iterator[tuple[int, int]]:
+        """The node, and those below it that are reached by leaving out letters of a term."""
+        yield node, edits
+        for child in self.children[node].values():
+            if edits < self.budget.get(child, 0):
+                yield from self._skipping(child, edits + 1)
+
     def _step(self, state: int, letter: str) -> int:
-        reached: dict[int, int] = {}
-
-        def reach(node: int, edits: int) -> None:
-            reached[node] = min(edits, reached.get(node, edits))
-
-        for node, edits in self.states[state]:
-            below = self.children[node]
-            if letter in below:
-                reach(below[letter], edits)
-            if edits == 0:
-                reach(node, 1)
-                for child in below.values():
-                    reach(child, 1)
-                    if letter in self.children[child]:
-                        reach(self.children[child][letter], 1)
-        found = frozenset(reached.items())
+        reached: dict[tuple[int, str], int] = {}
+
+        def reach(node: int, edits: int, awaited: str = "") -> None:
+            if edits <= self.budget.get(node, 0):
+                reached[node, awaited] = min(edits, reached.get((node, awaited), edits))
+
+        for start, edits, awaited in self.states[state]:
+            if awaited:
+                if letter == awaited:
+                    reach(start, edits)
+                continue
+            for node, cost in self._skipping(start, edits):
+                below = self.children[node]
+                if letter in below:
+                    reach(below[letter], cost)
+                if cost < self.budget.get(node, 0):
+                    reach(node, cost + 1)
+                    for first, child in below.items():
+                        reach(child, cost + 1)
+                        if first != letter and letter in self.children[child]:
+                            reach(self.children[child][letter], cost + 1, first)
+        found = frozenset((node, edits, awaited) for (node, awaited), edits in reached.items())
         if not found:
             return -1
-        if any(node in self.stem_at and edits == 0 for node, edits in found):
+        if any(node in self.stem_at and edits == 0 for node, edits, _ in found):
             return -2
         if found not in self.number:
             self.number[found] = len(self.states)
@@ -97,9 +116,8 @@ class LexiconAutomaton:
         return self.number[found]
 
     def _verdict(self, state: int) -> int | None:
-        costs = [edits for node, edits in self.states[state] if edits <= self.term_at.get(node, -1)]
-        costs += [1 for node, edits in self.states[state] if edits == 0
-                  for child in self.children[node].values() if self.term_at.get(child)]
+        costs = [cost for start, edits, awaited in self.states[state] if not awaited
+                 for node, cost in self._skipping(start, edits) if cost <= self.term_at.get(node, -1)]
         return min(costs, default=None)
 
     def edits(self, word: str) -> int | None:
@@ -183,21 +201,13 @@ def _evidence(toxic: Column, clean: Column, toxic_docs: int, clean_docs: int) ->
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Toxic and clean documents per word, added up within a batch, and the words that precede it in toxic ones.
-
-    The preceding words set bits of a 64-bit mask: a passage copied to many documents sets few.
-    """
+    """Toxic and clean documents per word, added up within a batch."""
     for batch in batches:
-        counts, before = [Counter(), Counter()], Counter()
+        counts = [Counter(), Counter()]
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            found = WORD.findall((text or "").lower())
-            counts[int(toxic)].update(set(found))
-            if toxic:
-                for last, word in zip(["", *found], found):
-                    before[word] |= 1 << zlib.crc32(last.encode()) % 63
+            counts[int(toxic)].update(set(WORD.findall((text or "").lower())))
         words = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame([(w, counts[1][w], counts[0][w], before[w]) for w in words],
-                           columns=["word", "toxic", "clean", "before"])
+        yield pd.DataFrame([(w, counts[1][w], counts[0][w]) for w in words], columns=["word", "toxic", "clean"])
 
 
 def learn(labelled: DataFrame) -> ToxicityModel:
@@ -208,11 +218,9 @@ def learn(labelled: DataFrame) -> ToxicityModel:
     toxic_docs, clean_docs = totals.get(1, 0), totals.get(0, 0)
     if not toxic_docs or not clean_docs:
         return ToxicityModel([], [])
-    words = (labelled.mapInPandas(_word_counts, "word string, toxic long, clean long, before long").groupBy("word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("before").alias("before")))
-    places = F.bit_count("before")
-    words = words.withColumn("toxic", F.when(places > 55, F.col("toxic").cast("double")).otherwise(
-        F.least("toxic", -63 * F.log(1 - places / 63)))).cache()
+    distinct = labelled.dropDuplicates(["text", "toxic"])  # copies are no further evidence
+    words = (distinct.mapInPandas(_word_counts, "word string, toxic long, clean long").groupBy("word")
+             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).cache())
     needed = math.log(max(2, words.count())) + math.log(10)
     proof = _evidence(F.col("toxic"), F.col("clean"), toxic_docs, clean_docs)
 

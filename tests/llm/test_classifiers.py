@@ -11,24 +11,36 @@ from claimlens.llm import quality, queries, toxicity
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    """Edit distance with swapped neighbours as one edit."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
+        rows.append([i])
         for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
+            cost = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (x != y))
+            if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                cost = min(cost, rows[i - 2][j - 2] + 1)
+            rows[i].append(cost)
+    return rows[-1][-1]
 
 
 def test_automaton_equals_edit_distance():
     rng = random.Random(8)
-    terms = ["abcab", "bcacb", "cab", "aabbcc", "ccccc"]
+    terms = ["abcab", "bcacb", "cab", "aabbcc", "ccccc", "abcacbacb"]
     automaton = toxicity.LexiconAutomaton(terms, ["bbb"])
     for _ in range(20_000):
-        word = "".join(rng.choices("abc", k=rng.randint(1, 8)))
+        word = "".join(rng.choices("abc", k=rng.randint(1, 11)))
         near = [distance(word, t) for t in terms if distance(word, t) <= toxicity.edits_allowed(t)]
         assert automaton.edits(word) == (0 if word.startswith("bbb") else min(near, default=None)), word
 
 
+def test_term_in_a_fixed_phrase_is_learned(spark):
+    # made-up texts: the term always follows the same word
+    rows = [(f"story{k} you badword end{k}", 1) for k in range(60)] + [(f"story{k} you are kind end{k}", 0) for k in range(300)]
+    rows += [("copied harmless", 1)] * 60
+    model = toxicity.learn(labelled(spark, rows, "toxic"))
+    assert model.terms == ["badword"] and toxicity.Scorer(model).score("so you badwrod") > 0.5
+
+
 def test_quoted_terms_weigh_less():
     scorer = toxicity.Scorer(toxicity.ToxicityModel(["badword"], []))
     plain, quoted = scorer.score("you badword go away"), scorer.score('he wrote "you badword" to them')
