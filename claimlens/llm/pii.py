@@ -33,7 +33,8 @@ TRIGGER = re.compile("[0-9@]")
 WORD = re.compile(r"\S+")
 NOT_DIGIT = re.compile("[^0-9]")
 EDGES = ".,;:!?\"'<>[]{}"
-MAX_WORDS = 5
+#: A word for each digit of the longest card number.
+MAX_WORDS = 19
 #: Words before a run that announce a kind.
 CUES = {"email": {"mail", "email", "e-mail", "contact"}, "ip": {"ip", "host", "server", "address"},
         "card": {"card", "visa", "mastercard", "payment", "credit"},
@@ -116,7 +117,7 @@ def span_features(span: str, words: int, before: str) -> list[float]:
     n, groups = len(digits), re.split("[^0-9]+", span.strip("+()"))
     only_phone = not span.strip("+0123456789 ().-")
     user, _, host = span.partition("@")
-    return [1.0, words / MAX_WORDS, float(only_phone and 9 <= n <= 15), float(only_phone and 9 <= n <= 15 and len(groups) > 2),
+    return [1.0, min(1.0, words / 5), float(only_phone and 9 <= n <= 15), float(only_phone and 9 <= n <= 15 and len(groups) > 2),
             float(span[:1] == "+"), float("(" in span and ")" in span), float(16 <= n <= 19 and not span.strip("0123456789 -")),
             float(16 <= n <= 19 and passes_luhn(digits)), float(span.count(".") == 3 and len(groups) == 4),
             float(len(groups) == 4 and all(0 < len(g) <= 3 and int(g) <= 255 for g in groups)), float("@" in span),
@@ -156,6 +157,9 @@ class SpanField:
 def _rewritten(kind: str, span: str) -> str:
     """The same value as people also write it."""
     if kind == "phone":
+        digits = NOT_DIGIT.sub("", span)
+        if int(digits[-1]) % 2:  # about half of them in pairs
+            return " ".join(digits[k:k + 2] for k in range(0, len(digits), 2))
         return span.lstrip("+")
     if kind == "card":
         digits = NOT_DIGIT.sub("", span)

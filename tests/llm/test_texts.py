@@ -186,6 +186,15 @@ def test_learned_spans_add_to_patterns(spark):
     assert pii.learn(docs.filter("text is null")) is None and pii.learn(docs.limit(0)) is None
 
 
+def test_phone_numbers_in_many_groups_are_found_whole(spark):
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts = [f"call +33 1 {digits(2)} {digits(2)} {digits(2)} {digits(2)} today, version {k}.0 of 19{digits(2)}" for k in range(80)]
+    field = pii.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for number in ("33 1 23 45 67 89", "00 33 1 23 45 67 89", "3 3 1 2 3 4 5 6 7 8 9"):
+        assert pii.all_spans(f"ring {number} soon", field) == [("phone", 5, 5 + len(number), False)], number
+
+
 # ---- chat (turns are made up, some with control strings)
 
 def test_chat_round_trip(spark):
