@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import byte_bpe, decontamination, exact_dedup, html_text, licenses, pii, quality, simhash, toxicity
+from claimlens.llm import (byte_bpe, decontamination, exact_dedup, html_text, language_model, licenses, pii, quality,
+                           simhash, spelling, token_alignment, toxicity)
 from claimlens.llm.tables import labelled_texts, stored
 
 
@@ -109,3 +111,31 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract_text(_table(spark, sf_dir, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def tokenizer_links(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which tokens of a byte-level BPE cover the bytes of which tokens of a SentencePiece model, per document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                                              f"{folder}/piece_bpe_32k.model")
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          "groups_sha256")
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document's text is under a model of the corpus; a seventh of the documents is held out."""
+    scored = language_model.score_documents(_table(spark, sf_dir, "documents"), _fold("doc_id", 7) != 2)
+    return scored.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def with_dropped_letters(doc_id: int | None, word: str) -> str:
+    """One word in 97, chosen by document, loses a letter: misspellings at a known rate, to measure grouping with."""
+    key = zlib.crc32(f"{'' if doc_id is None else doc_id}:{word}".encode())
+    at = key % len(word)
+    return word if key % 97 else word[:at] + word[at + 1:]
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of all documents, with the more frequent spelling that each is a variant of."""
+    words = spelling.word_counts(_table(spark, sf_dir, "documents"), change=with_dropped_letters)
+    return spelling.spelling_groups(words)
