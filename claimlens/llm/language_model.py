@@ -32,8 +32,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from claimlens.llm.tables import stored
 from claimlens.session import ship_code_by_value
 
-#: Longest n-gram, and the weight of the shorter context in each order above the first.
-ORDER, PRIOR = 3, (16.0, 16.0)
+#: Weight of the shorter context in each order above the first; one weight makes a model of word pairs.
+PRIOR = (16.0,)
 #: Characters of text in a chunk, unless a single text is longer.
 CHUNK_CHARS = 4_000_000
 #: Numbers of the start and end tokens in every chunk's word list.
@@ -48,8 +48,17 @@ def _unpack(content: bytes) -> tuple:
     return pickle.loads(zstandard.decompress(content))
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted numbers as steps, with bytes of equal weight together: they compress better so."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked_keys(planes: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel())
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of documents as rows of word numbers; beside them, the hashes of the words that training texts hold."""
+    """Chunks of documents as rows of word numbers."""
     def row(ids: list, trains: list[bool], texts: list[bytes]) -> pa.RecordBatch:
         numbers = {b"": START, b" ": END}  # no word looks like these
         rows = []
@@ -57,14 +66,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.split()
             rows.append(np.array([START, *[numbers.setdefault(w, len(numbers)) for w in words], END], np.uint32))
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64)
-        flat, lengths, train = np.concatenate(rows), np.array([len(r) for r in rows]), np.array(trains)
-        learned = np.unique(flat[np.repeat(train, lengths)])
-        content = _pack(ids, train, lengths, flat, hashes)
+        content = _pack(ids, np.array(trains), np.array([len(r) for r in rows]), np.concatenate(rows), hashes)
         key = xxhash.xxh64_intdigest(content) - (1 << 63)  # equal chunks get equal keys
-        return pa.record_batch(
-            [pa.array([key]), pa.array([content], pa.binary()), pa.array([int((lengths - 1)[train].sum())]),
-             pa.array([hashes[learned[learned != START]].view(np.int64)], pa.list_(pa.int64()))],
-            ["chunk", "content", "n_train", "words"])
+        return pa.record_batch([pa.array([key]), pa.array([content], pa.binary())], ["chunk", "content"])
 
     ids, trains, texts, room = [], [], [], CHUNK_CHARS
     for batch in batches:
@@ -100,15 +104,11 @@ def _ngrams(flat: np.ndarray, hashes: np.ndarray, order: int) -> tuple[np.ndarra
     return distinct, ends, np.split(number, np.cumsum([len(k) for k in keys])[:-1])
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts the keys of a bucket together, and where buckets begin in it."""
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-
-
 def _requests(order: int, buckets: int) -> Callable:
-    """For every chunk and bucket: the chunk's n-grams with their counts in its training texts."""
+    """For every chunk and bucket: the chunk's n-grams with their counts in its training texts.
+
+    Buckets are ranges of hashes, so the sorted n-grams of a chunk fall into them in order.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, content in zip(*batch.columns):
@@ -116,23 +116,35 @@ def _requests(order: int, buckets: int) -> Callable:
                 keys, ends, numbers = _ngrams(flat, hashes, order)
                 learned = np.repeat(train, lengths)
                 counts = sum(np.bincount(n, learned[e], len(keys)) for e, n in zip(ends, numbers)).astype(np.uint32)
-                rows, cuts = _by_bucket(keys, buckets)
+                is_word = np.zeros(len(keys), bool)
+                is_word[numbers[0][flat != START]] = True
+                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
                 used = np.flatnonzero(np.diff(cuts))
-                packets = [_pack(keys[own], counts[own]) for own in (rows[cuts[b]:cuts[b + 1]] for b in used)]
+                packets = [_pack(_packed_keys(keys[own]), counts[own], np.packbits(is_word[own]))
+                           for own in (slice(cuts[b], cuts[b + 1]) for b in used)]
                 yield pa.record_batch([pa.array(used, pa.int32()), pa.array([chunk.as_py()] * len(used), pa.int64()),
                                        pa.array(packets, pa.binary())], ["bucket", "chunk", "packet"])
     return ask
 
 
 def _totals(requests: pa.Table) -> pa.Table:
-    """Add up the counts of a bucket over all chunks, and answer each chunk in the order of its keys."""
-    parts = [_unpack(packet.as_py()) for packet in requests["packet"]]
-    keys, counts = (np.concatenate(column) for column in zip(*parts))
-    _, number = np.unique(keys, return_inverse=True)
-    every = np.bincount(number, counts).astype(np.int64)[number]
-    answers = np.split(every, np.cumsum([len(k) for k, _ in parts])[:-1])
-    return pa.table([requests["bucket"], requests["chunk"], pa.array(map(_pack, answers), pa.binary())],
-                    ["bucket", "chunk", "packet"])
+    """Add up the counts of a bucket over all chunks, and answer each chunk in the order of its keys.
+
+    The first answer also tells how many training tokens and distinct words the bucket holds.
+    """
+    parts = []
+    for packet in requests["packet"]:
+        planes, counts, is_word = _unpack(packet.as_py())
+        parts.append((_unpacked_keys(planes), counts, np.unpackbits(is_word, count=len(counts))))
+    keys, counts, is_word = (np.concatenate(column) for column in zip(*parts))
+    distinct, first, number = np.unique(keys, return_index=True, return_inverse=True)
+    total = np.bincount(number, counts).astype(np.int64)
+    words = total[is_word[first] == 1]
+    answers = np.split(total[number].astype(np.min_scalar_type(total.max())), np.cumsum([len(k) for k, *_ in parts])[:-1])
+    rest = [0] * (len(parts) - 1)
+    return pa.table([requests["bucket"], requests["chunk"], pa.array(map(_pack, answers), pa.binary()),
+                     pa.array([int(words.sum()), *rest]), pa.array([int((words > 0).sum()), *rest])],
+                    ["bucket", "chunk", "packet", "tokens", "words"])
 
 
 class Automaton:
@@ -192,16 +204,14 @@ class Automaton:
         return total
 
 
-def _scores(schema: pa.Schema, order: int, buckets: int, prior: tuple[float, ...], tokens: int, distinct: int) -> Callable:
+def _scores(schema: pa.Schema, prior: tuple[float, ...], tokens: int, distinct: int) -> Callable:
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         packets = dict(zip(answers["bucket"].to_pylist(), answers["packet"]))
         batches = []
         for content in chunks["content"]:
             ids, train, lengths, flat, hashes = _unpack(content.as_py())
-            keys, ends, numbers = _ngrams(flat, hashes, order)
-            rows, _ = _by_bucket(keys, buckets)
-            counts = np.zeros(len(keys), np.int64)
-            counts[rows] = np.concatenate([_unpack(packets[b].as_py())[0] for b in sorted(packets)])
+            _, ends, numbers = _ngrams(flat, hashes, len(prior) + 1)
+            counts = np.concatenate([_unpack(packets[b].as_py())[0].astype(np.int64) for b in sorted(packets)])
             automaton = Automaton(flat, ends, numbers, counts, tokens, distinct, prior)
             single, stops = counts[numbers[0]], np.cumsum(lengths)
             base, totals = np.log10((single + 1) / (tokens + distinct + 1)), []
@@ -215,28 +225,27 @@ def _scores(schema: pa.Schema, order: int, buckets: int, prior: tuple[float, ...
     return score
 
 
-def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
                     prior: tuple[float, ...] = PRIOR) -> DataFrame:
     """One row per document: id, held_out, n_tokens, n_known, base_score, score and train_tokens.
 
     The model learns from the rows where ``train`` holds (null: not) and scores all rows. ``base_score`` is the
-    log-probability by single words alone, ``score`` that of the whole model, both to base 10.
+    log-probability by single words alone, ``score`` that of the whole model, both to base 10. With k weights in
+    ``prior`` the longest n-grams have k + 1 words.
     """
-    if len(prior) < order - 1:
-        raise ValueError(f"an order of {order} needs {order - 1} prior weights")
     ship_code_by_value()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    chunks = stored(texts.mapInArrow(_chunks, "chunk long, content binary, n_train long, words array<long>"), "word-chunks")
-    size = chunks.agg(F.count("*").alias("chunks"), F.coalesce(F.sum("n_train"), F.lit(0)).alias("tokens")).first()
-    distinct = chunks.select(F.explode("words").alias("word")).distinct().count()
+    chunks = stored(texts.mapInArrow(_chunks, "chunk long, content binary"), "word-chunks")
     # As many buckets as chunks: a bucket then holds about as many n-grams as a chunk does.
-    buckets = max(64, size["chunks"])
-    requests = chunks.select("chunk", "content").mapInArrow(_requests(order, buckets), "bucket int, chunk long, packet binary")
-    answers = requests.groupBy("bucket").applyInArrow(_totals, "bucket int, chunk long, packet binary")
+    buckets = max(64, chunks.count())
+    requests = chunks.mapInArrow(_requests(len(prior) + 1, buckets), "bucket int, chunk long, packet binary")
+    answers = stored(requests.groupBy("bucket").applyInArrow(
+        _totals, "bucket int, chunk long, packet binary, tokens long, words long"), "ngram-counts")
+    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    finish = _scores(to_arrow_schema(schema), order, buckets, prior, size["tokens"], distinct)
-    return (chunks.select("chunk", "content").groupBy("chunk").cogroup(answers.groupBy("chunk"))
-            .applyInArrow(finish, schema).withColumn("train_tokens", F.lit(size["tokens"]).cast("long")))
+    return (chunks.groupBy("chunk").cogroup(answers.select("bucket", "chunk", "packet").groupBy("chunk"))
+            .applyInArrow(_scores(to_arrow_schema(schema), prior, tokens, distinct), schema)
+            .withColumn("train_tokens", F.lit(tokens).cast("long")))

@@ -21,7 +21,9 @@ from __future__ import annotations
 import hashlib
 import pickle
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ SPACE = "▁"
 #: From a space after a visible character up to the next such space.
 STRETCH = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 WHOLE_TEXT = re.compile(r".+", re.DOTALL)
-#: Characters of text in a chunk, unless a single text is longer, and stretches remembered between chunks.
-CHUNK_CHARS, REMEMBERED = 6_000_000, 200_000
+#: Characters of text in a chunk, unless a single text is longer, and stretches aligned at once.
+CHUNK_CHARS, BATCH = 4_000_000, 20_000
 #: An id pair is one number: A's id, then B's id in the lower bits.
 B_BITS = 24
 
@@ -55,77 +57,138 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def _flat(lists: Iterable[Iterable[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
+
+
+def _spread(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places starts[k], starts[k] + 1, ... of each run k, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+class Tokens(NamedTuple):
+    """The tokens of some stretches that lie one after the other: ids, how many per stretch, where they end in bytes."""
+    ids: np.ndarray
+    sizes: np.ndarray
+    ends: np.ndarray
+
+
+class Aligned(NamedTuple):
+    """Per stretch: tokens of A and of B, groups, links, whether its bytes are kept, groups as text; all id pairs."""
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    kept: np.ndarray
+    names: np.ndarray
+    links: np.ndarray
+
+
 class Aligner:
-    """Both tokenizers, and the alignment of single stretches of text."""
+    """Both tokenizers, and the alignment of stretches of text."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        alphabet = _byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
+        alphabet, vocabulary = _byte_alphabet(), self.a.get_vocab(with_added_tokens=True)
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(SPACE, " ").encode()
                         for i, name in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (self.a_bytes, self.b_bytes))
         self.lone_space = self.b.piece_to_id(SPACE)
         self.stretches = WHOLE_TEXT if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names) else STRETCH
+        self.written = np.array(list(map(str, range(max(len(self.a_bytes), len(names))))), object)
+
+    def align(self, stretches: list[str]) -> Aligned:
+        """Tokenise every stretch by both, and align their tokens."""
+        parts = [self._aligned(stretches[low:low + BATCH]) for low in range(0, len(stretches), BATCH)]
+        return Aligned(*map(np.concatenate, zip(*parts or [self._aligned([])])))
 
-    def align(self, stretches: list[str]) -> list[tuple | None]:
-        """For each stretch: tokens of A and of B, groups, links, groups as text; None if its bytes are not kept."""
-        ours = self.a.encode_batch(stretches, add_special_tokens=False)
+    def _aligned(self, texts: list[str]) -> Aligned:
+        contents = [text.encode() for text in texts]
+        starts = np.cumsum([0, *map(len, contents)])
+        ours = self.a.encode_batch(texts, add_special_tokens=False)
         # B puts a space before what it reads, and makes nothing of an empty text.
-        theirs = self.b.encode([s[1:] for s in stretches], return_type="proto", num_threads=1)
-        return [self._aligned(*row) for row in zip(stretches, ours, theirs)]
-
-    def _aligned(self, text: str, ours, theirs) -> tuple | None:
-        content = text.encode()
-        a_ids, a_chars = ours.ids, ours.offsets
-        b_ids, b_spans = [p.id for p in theirs.pieces], [(p.begin + 1, p.end + 1) for p in theirs.pieces]
-        if text == " ":
-            b_ids, b_spans = [self.lone_space], [(1, 1)]
-        a_pieces, b_pieces = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_pieces) != content or b"".join(b_pieces) != content:
-            return None
-        if len(content) == len(text):
-            a_spans = a_chars
-        else:
-            at = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()]
-            a_spans = [(at[start], at[end]) for start, end in a_chars]
-        return _grouped(a_ids, token_ends(a_spans, a_pieces), b_ids, token_ends(b_spans, b_pieces))
-
-
-def token_ends(spans: list[tuple[int, int]], pieces: list[bytes]) -> list[int]:
-    """Where each token ends in bytes: at the end of its span, or, within a character, after its own bytes."""
-    ends, at = [], 0
-    for k, (start, end) in enumerate(spans):
-        shared = start == end or (k + 1 < len(spans) and spans[k + 1][0] < end) or (k and spans[k - 1][1] > start)
-        at = at + len(pieces[k]) if shared else end
-        ends.append(at)
-    return ends
-
-
-def _grouped(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple:
-    """Walk both token rows together: overlapping tokens are linked, common ends close a group."""
-    links, groups, i, j, a_from, b_from = [], [], 0, 0, 0, 0
-    while i < len(a_ids) and j < len(b_ids):
-        links.append(a_ids[i] << B_BITS | b_ids[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a_ids[a_from:i]))}|{','.join(map(str, b_ids[b_from:j]))}")
-            a_from, b_from = i, j
-    return len(a_ids), len(b_ids), len(groups), np.array(links, np.int64), ";".join(groups)
+        theirs = [proto.pieces for proto in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
+        a_ids, a_sizes = _flat(e.ids for e in ours), np.array([len(e) for e in ours], np.int64)
+        b_ids = _flat([p.id for p in pieces] or [self.lone_space] for pieces in theirs)
+        b_sizes = np.array([len(pieces) or 1 for pieces in theirs], np.int64)
+        kept = np.ones(len(texts), bool)
+        if not all(b"".join(map(table.__getitem__, ids.tolist())) == b"".join(contents)
+                   for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
+            kept = self._kept(contents, a_ids, a_sizes) & (self._kept(contents, b_ids, b_sizes, of_b=True))
+            nothing, names = np.zeros(len(texts), np.int64), np.full(len(texts), "", object)
+            counts = [nothing.copy() for _ in range(4)]
+            found = self._aligned([text for text, good in zip(texts, kept) if good])
+            for column, values in zip([*counts, names], [*found[:4], found.names]):
+                column[kept] = values
+            return Aligned(*counts, kept, names, found.links)
+        # Characters of the joined texts, and where each begins in bytes.
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        at = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
+        first = np.cumsum([0, *map(len, texts)])[:-1]
+        a_spans = at[_flat(chain.from_iterable(e.offsets for e in ours)).reshape(-1, 2) + np.repeat(first, a_sizes)[:, None]]
+        b_spans = _flat(chain.from_iterable((p.begin + 1, p.end + 1) for p in pieces) if pieces else (1, 1)
+                        for pieces in theirs).reshape(-1, 2) + np.repeat(starts[:-1], b_sizes)[:, None]
+        return self._grouped(Tokens(a_ids, a_sizes, token_ends(a_spans, self.a_sizes[a_ids])),
+                             Tokens(b_ids, b_sizes, token_ends(b_spans, self.b_sizes[b_ids])), starts[1:], kept)
+
+    def _kept(self, contents: list[bytes], ids: np.ndarray, sizes: np.ndarray, of_b: bool = False) -> np.ndarray:
+        """Which stretches a tokenizer gives back byte by byte."""
+        table = self.b_bytes if of_b else self.a_bytes
+        return np.array([b"".join(map(table.__getitem__, own.tolist())) == content
+                         for own, content in zip(np.split(ids, np.cumsum(sizes)[:-1]), contents)])
+
+    def _grouped(self, a: Tokens, b: Tokens, stops: np.ndarray, kept: np.ndarray) -> Aligned:
+        """Link tokens whose bytes overlap; where tokens of both end together, a group ends."""
+        a_starts, b_starts = np.append(0, a.ends)[:-1], np.append(0, b.ends)[:-1]
+        first = np.searchsorted(b.ends, a_starts, "right")
+        linked = np.searchsorted(b_starts, a.ends, "left") - first
+        links = np.repeat(a.ids, linked) << B_BITS | b.ids[_spread(linked, first)]
+        both = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        # A's ids of a group, then B's: a comma within each, "|" between them and ";" after the group.
+        a_group, b_group = np.searchsorted(both, a.ends), np.searchsorted(both, b.ends)
+        order = np.argsort(np.concatenate([a_group * 2, b_group * 2 + 1]), kind="stable")
+        signs = np.concatenate([np.where(np.isin(a.ends, both), "|", ","), np.where(np.isin(b.ends, both), ";", ",")])
+        written = (self.written[np.concatenate([a.ids, b.ids])] + signs.astype(object))[order].tolist()
+        ends = np.cumsum(a.sizes + b.sizes).tolist()
+        names = np.array(["".join(written[start:end]) for start, end in zip([0, *ends], ends)], object)
+        n_links = np.diff(np.append(0, np.cumsum(linked))[np.append(0, np.cumsum(a.sizes))])
+        n_groups = np.diff(np.searchsorted(both, stops, "right"), prepend=0)
+        return Aligned(a.sizes, b.sizes, n_groups, n_links, kept, names, links)
+
+
+def token_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end in bytes: at the end of their span, or, within a character, after their decoded bytes.
+
+    ``spans`` holds where each token starts and ends by whole characters, ``sizes`` how many bytes it decodes to.
+    """
+    start, end = spans[:, 0], spans[:, 1]
+    shared = start == end
+    shared[:-1] |= start[1:] < end[:-1]
+    shared[1:] |= start[1:] < end[:-1]
+    decoded = np.cumsum(sizes)
+    # The last token before that holds whole characters, if any.
+    clear = np.maximum.accumulate(np.where(shared, -1, np.arange(len(end))))
+    known = np.where(clear < 0, 0, end[clear] - decoded[clear]) if len(end) else end
+    return np.where(shared, known + decoded, end)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums over runs of the given sizes, which may be empty."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, np.cumsum(sizes, dtype=np.int64))])
 
 
 def _document_counts(links: np.ndarray, sizes: np.ndarray, doc: np.ndarray, stretch: np.ndarray) -> tuple:
     """The distinct id pairs of a chunk, and how many of its documents hold each."""
     pairs, number = np.unique(links, return_inverse=True)
-    held = np.unique(doc * max(1, len(sizes)) + stretch)
-    doc, stretch = np.divmod(held, max(1, len(sizes)))
-    size, start = sizes[stretch], (np.cumsum(sizes) - sizes)[stretch]
-    every = number[np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)]
+    doc, stretch = np.divmod(np.unique(doc * max(1, len(sizes)) + stretch), max(1, len(sizes)))
+    size = sizes[stretch]
+    every = number[_spread(size, (np.cumsum(sizes) - sizes)[stretch])]
     once = np.unique(np.repeat(doc, size) * max(1, len(pairs)) + every) % max(1, len(pairs))
     return pairs, np.bincount(once, minlength=len(pairs))
 
@@ -133,35 +196,25 @@ def _document_counts(links: np.ndarray, sizes: np.ndarray, doc: np.ndarray, stre
 def _chunks(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Aligned chunks: their documents as rows of stretches, and their id pairs with document counts."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = Aligner(*files.value), {}
+        aligner = Aligner(*files.value)
 
         def row(ids: list, texts: list[str]) -> pa.RecordBatch:
-            cut = [aligner.stretches.findall(" " + text) if text else [] for text in texts]
-            new = list({s for stretches in cut for s in stretches if s not in known})
-            for low in range(0, len(new), 2_000):
-                known.update(zip(new[low:low + 2_000], aligner.align(new[low:low + 2_000])))
-            numbers, used, docs, places = {}, [], [], []
-            for own, stretches in zip(ids, cut):
-                found = [known[s] for s in stretches]
-                if not found or None in found:
-                    docs.append((own, 0, 0, 0, 0, "", 0))
-                    continue
-                a, b, groups, links, names = zip(*found)
-                digest = hashlib.sha256(";".join(names).encode()).hexdigest()
-                docs.append((own, sum(a), sum(b), sum(groups), sum(map(len, links)), digest, len(found)))
-                for s, parts in zip(stretches, links):
-                    if s not in numbers:
-                        numbers[s] = len(numbers)
-                        used.append(parts)
-                places.append(np.fromiter((numbers[s] for s in stretches), np.int64, len(stretches)))
-            links = np.concatenate([np.zeros(0, np.int64), *used])
-            sizes = np.array([len(parts) for parts in used], np.int64)
-            stretch = np.concatenate([np.zeros(0, np.int64), *places])
-            doc = np.repeat(np.arange(len(docs)), [d[-1] for d in docs])
-            pairs, held = _document_counts(links, sizes, doc, stretch)
-            if len(known) > REMEMBERED:
-                known.clear()
-            content = zstandard.compress(pickle.dumps((docs, links, sizes, stretch.astype(np.uint32))))
+            numbers, places = {}, []
+            for text in texts:
+                cut = aligner.stretches.findall(" " + text) if text else []
+                places.append(np.array([numbers.setdefault(s, len(numbers)) for s in cut], np.int64))
+            found = aligner.align(list(numbers))
+            for k, own in enumerate(places):
+                if not found.kept[own].all():
+                    places[k] = own[:0]
+            sizes = np.array(list(map(len, places)))
+            stretch = np.concatenate(places)
+            digests = [hashlib.sha256("".join(found.names[own])[:-1].encode()).hexdigest() if len(own) else "" for own in places]
+            totals = [_sums(values[stretch], sizes) for values in found[:4]]
+            pairs, held = _document_counts(found.links, found.n_links, np.repeat(np.arange(len(ids)), sizes), stretch)
+            content = zstandard.compress(pickle.dumps(
+                (ids, [*totals, digests], np.searchsorted(pairs, found.links).astype(np.uint32), found.n_links.astype(np.uint32),
+                 stretch.astype(np.uint32), sizes)))
             key = xxhash.xxh64_intdigest(content) - (1 << 63)  # equal chunks get equal keys
             return pa.record_batch([pa.array([key]), pa.array([content], pa.binary()),
                                     pa.array([pairs], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.int64()))],
@@ -185,20 +238,13 @@ def _chunks(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def _with_counts(schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Documents of a chunk with the corpus-wide counts of their links."""
     def finish(chunks: pa.Table, counts: pa.Table) -> pa.Table:
-        pair, count, best = (counts[c].to_numpy() for c in ("pair", "n", "best"))
-        order = np.argsort(pair, kind="stable")
-        pair, count, best = pair[order], count[order], best[order].astype(np.int64)
+        order = np.argsort(counts["pair"].to_numpy(), kind="stable")
+        count, best = counts["n"].to_numpy()[order], counts["best"].to_numpy()[order].astype(np.int64)
         batches = []
         for content in chunks["content"]:
-            docs, links, sizes, stretch = pickle.loads(zstandard.decompress(content.as_py()))
-            at, ends = np.searchsorted(pair, links), np.cumsum(sizes)
-            columns = list(zip(*docs))
-            stops = np.cumsum(columns.pop())
-            sums = []
-            for values in (best, count):
-                per_stretch = np.diff(np.append(0, np.append(0, np.cumsum(values[at]))[ends]))
-                sums.append(np.diff(np.append(0, np.append(0, np.cumsum(per_stretch[stretch]))[stops])))
-            batches.append(pa.record_batch([pa.array(c, f.type) for c, f in zip([*columns, *sums], schema)], schema=schema))
+            ids, columns, number, n_links, stretch, sizes = pickle.loads(zstandard.decompress(content.as_py()))
+            sums = [_sums(_sums(values[number], n_links)[stretch], sizes) for values in (best, count)]
+            batches.append(pa.record_batch([pa.array(c, f.type) for c, f in zip([ids, *columns, *sums], schema)], schema=schema))
         return pa.Table.from_batches(batches, schema)
     return finish
 
