@@ -45,7 +45,7 @@ SPACE = "▁"
 STRETCH = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 WHOLE_TEXT = re.compile(r".+", re.DOTALL)
 #: Characters of text in a chunk, unless a single text is longer, and stretches aligned at once.
-CHUNK_CHARS, BATCH = 4_000_000, 20_000
+CHUNK_CHARS, BATCH = 4_000_000, 5_000
 #: An id pair is one number: A's id, then B's id in the lower bits.
 B_BITS = 24
 
@@ -110,13 +110,13 @@ class Aligner:
 
     def _aligned(self, texts: list[str]) -> Aligned:
         contents = [text.encode() for text in texts]
-        starts = np.cumsum([0, *map(len, contents)])
         ours = self.a.encode_batch(texts, add_special_tokens=False)
         # B puts a space before what it reads, and makes nothing of an empty text.
-        theirs = [proto.pieces for proto in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
+        theirs = self.b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
         a_ids, a_sizes = _flat(e.ids for e in ours), np.array([len(e) for e in ours], np.int64)
-        b_ids = _flat([p.id for p in pieces] or [self.lone_space] for pieces in theirs)
-        b_sizes = np.array([len(pieces) or 1 for pieces in theirs], np.int64)
+        lone = {"ids": [self.lone_space], "offsets": [(0, 0)]}
+        theirs = [found if found["ids"] else lone for found in theirs]
+        b_ids, b_sizes = _flat(found["ids"] for found in theirs), np.array([len(found["ids"]) for found in theirs], np.int64)
         kept = np.ones(len(texts), bool)
         if not all(b"".join(map(table.__getitem__, ids.tolist())) == b"".join(contents)
                    for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
@@ -131,11 +131,12 @@ class Aligner:
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         at = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
         first = np.cumsum([0, *map(len, texts)])[:-1]
-        a_spans = at[_flat(chain.from_iterable(e.offsets for e in ours)).reshape(-1, 2) + np.repeat(first, a_sizes)[:, None]]
-        b_spans = _flat(chain.from_iterable((p.begin + 1, p.end + 1) for p in pieces) if pieces else (1, 1)
-                        for pieces in theirs).reshape(-1, 2) + np.repeat(starts[:-1], b_sizes)[:, None]
+        a_spans, b_spans = (
+            at[_flat(chain.from_iterable(offsets)).reshape(-1, 2) + np.repeat(start, sizes)[:, None]] for offsets, start, sizes in (
+                ((e.offsets for e in ours), first, a_sizes), ((found["offsets"] for found in theirs), first + 1, b_sizes)))
         return self._grouped(Tokens(a_ids, a_sizes, token_ends(a_spans, self.a_sizes[a_ids])),
-                             Tokens(b_ids, b_sizes, token_ends(b_spans, self.b_sizes[b_ids])), starts[1:], kept)
+                             Tokens(b_ids, b_sizes, token_ends(b_spans, self.b_sizes[b_ids])),
+                             np.cumsum(list(map(len, contents))), kept)
 
     def _kept(self, contents: list[bytes], ids: np.ndarray, sizes: np.ndarray, of_b: bool = False) -> np.ndarray:
         """Which stretches a tokenizer gives back byte by byte."""
@@ -196,7 +197,8 @@ def _document_counts(links: np.ndarray, sizes: np.ndarray, doc: np.ndarray, stre
 def _chunks(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Aligned chunks: their documents as rows of stretches, and their id pairs with document counts."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        # A worker process keeps its broadcast values, so it builds the tokenizers once for all its tasks.
+        aligner = files.value.get("aligner") or files.value.setdefault("aligner", Aligner(*files.value["files"]))
 
         def row(ids: list, texts: list[str]) -> pa.RecordBatch:
             numbers, places = {}, []
@@ -259,7 +261,7 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str, id_
     """
     ship_code_by_value()
     with open(byte_level_path, encoding="utf-8") as byte_level, open(pieces_path, "rb") as pieces:
-        files = docs.sparkSession.sparkContext.broadcast((byte_level.read(), pieces.read()))
+        files = docs.sparkSession.sparkContext.broadcast({"files": (byte_level.read(), pieces.read())})
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     chunks = stored(texts.mapInArrow(_chunks(files), "chunk long, content binary, pair array<long>, docs array<long>"),
                     "aligned-chunks")
