@@ -1,9 +1,9 @@
 """Snapshot tables: each write of a mutable table (flags, registry, claim state) is a new folder.
 
 Plain Parquet has no MERGE. A job that changes a table writes the whole new version into a
-fresh folder ``<root>/snapshot=<id>`` and only then records that id in ``<root>/_latest``
-(a one-line text table). Readers take the id from ``_latest``, so a crashed write is never
-visible, and an older snapshot stays readable for audit.
+fresh folder ``<root>/snapshot=<id>`` and only then adds a record with that id under
+``<root>/commits``. Readers take the newest recorded id. Records are only ever added, so a crashed
+write is never visible and never hides what was there, and older snapshots stay readable for audit.
 """
 
 from __future__ import annotations
@@ -41,19 +41,17 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int | None = None) -> str
     snap = _snapshot_id(batch_id)
     path = f"{root.rstrip('/')}/snapshot={snap}"
     df.write.mode("overwrite").parquet(path)
-    marker = spark.createDataFrame([(snap,)], T.StructType([T.StructField("snapshot", T.StringType())]))
-    marker.coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/_latest")
+    record = spark.createDataFrame([(snap,)], T.StructType([T.StructField("value", T.StringType())]))
+    record.coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/commits/snapshot={snap}")
     return path
 
 
 def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete snapshot, or None when the table has none yet."""
-    if not path_exists(spark, f"{root.rstrip('/')}/_latest"):
+    if not path_exists(spark, f"{root.rstrip('/')}/commits"):
         return None
-    rows = spark.read.text(f"{root.rstrip('/')}/_latest").collect()
-    if not rows:
-        return None
-    return f"{root.rstrip('/')}/snapshot={rows[0][0].strip()}"
+    snapshots = [r[0] for r in spark.read.text(f"{root.rstrip('/')}/commits").select("value").collect()]
+    return f"{root.rstrip('/')}/snapshot={max(snapshots)}" if snapshots else None
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -129,3 +129,46 @@ def test_flag_creation_time_does_not_depend_on_batches(spark, scratch, events_pa
         run_score_stream(spark, source, flags, model, stats, root, f"{root}-ckpt", max_files_per_trigger=files)
         seen.append(rows(current_flags(spark, root), ["claim_id", "created_at"]))
     assert seen[0] == seen[1]
+
+
+def stored_files(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names
+            if name.endswith(".parquet") and "commits" not in folder}
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, scratch, events_path):
+    """One more claim save rewrites one bucket; all other files stay, and the table equals the batch query."""
+    table = pq.read_table(events_path).sort_by("received_at")
+    source, root, ckpt = (os.path.join(scratch, name) for name in ("in", "state", "ckpt"))
+    os.makedirs(source)
+    pq.write_table(table.slice(0, table.num_rows - 1), os.path.join(source, "a.parquet"))
+    run_claim_state_stream(spark, source, root, ckpt)
+    before = {path: os.path.getmtime(path) for path in stored_files(root)}
+    assert len(before) > 10
+    pq.write_table(table.slice(table.num_rows - 1), os.path.join(source, "b.parquet"))
+    run_claim_state_stream(spark, source, root, ckpt)
+    after = stored_files(root)
+    assert len(after - set(before)) == 1
+    assert all(os.path.getmtime(path) == changed for path, changed in before.items())
+    expected = latest_claim_state(spark.read.parquet(events_path))
+    assert rows(current_states(spark, root), STATE_COLUMNS) == rows(expected, STATE_COLUMNS)
+
+
+def test_duplicate_state_stays_bounded_and_late_replays_change_nothing(spark, scratch, events_path):
+    """Ids are forgotten after the replay time; a replay from before it is still ignored."""
+    import pyarrow as pa
+
+    table = pq.read_table(events_path).sort_by("received_at")
+    source, root, ckpt = (os.path.join(scratch, name) for name in ("in", "state", "ckpt"))
+    os.makedirs(source)
+    parts, remembered = 8, []
+    for i in range(parts):
+        low, high = (round(k * table.num_rows / parts) for k in (i, i + 1))
+        piece = pa.concat_tables([table.slice(low, high - low), table.slice(0, 20)])  # old saves, sent again each time
+        pq.write_table(piece, os.path.join(source, f"{i}.parquet"))
+        query = run_claim_state_stream(spark, source, root, ckpt)
+        remembered.append(max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]))
+    # What a batch reads is remembered until the next ones have moved on, so up to three parts of eight are held.
+    assert max(remembered) <= 3.1 * table.num_rows / parts, remembered
+    expected = latest_claim_state(spark.read.parquet(events_path))
+    assert rows(current_states(spark, root), STATE_COLUMNS) == rows(expected, STATE_COLUMNS)
