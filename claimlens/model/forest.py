@@ -133,6 +133,8 @@ class IsolationForestModel:
     offset: float | None = None
     scaler: ScalerModel | None = None
     n_train: int | None = None
+    #: What reviewers' verdicts add to the path length of each node (by tree and node id), if they were learned.
+    corrections: np.ndarray | None = None
     _arrays: tuple | None = field(default=None, repr=False)
 
     @property
@@ -167,11 +169,23 @@ class IsolationForestModel:
             feat = np.where(leaf, 0, feat)
             leaf_size = nodes["leaf_size"].astype("Int64").fillna(0).to_numpy(np.int64)
             value = np.where(leaf, nodes["depth"].to_numpy(float) + average_path_length(leaf_size), 0.0)
+            if self.corrections is not None:
+                value = value + np.where(leaf, self.corrections, 0.0)
             self._arrays = (feat, thr, left, value, starts, int(nodes["depth"].max()),
                             float(average_path_length([self.psi])[0]))
         return self._arrays
 
 
+def leaves(x: np.ndarray, arrays: tuple) -> np.ndarray:
+    """The leaf that each row of ``x`` reaches in each tree, as numbers of nodes."""
+    feat, thr, left, _, roots, levels, _ = arrays
+    at = np.repeat(roots[None, :], len(x), axis=0)
+    rows = np.arange(len(x))[:, None]
+    for _ in range(levels):
+        at = left[at] + (x[rows, feat[at]] >= thr[at])
+    return at
+
+
 def raw_scores(x: np.ndarray, arrays: tuple, chunk: int = 512) -> np.ndarray:
     """-2^(-mean path length / c(psi)) for each row of ``x`` (rows are processed in chunks
     so the per-level arrays stay small)."""

@@ -3,7 +3,8 @@
 Layout under the model folder: ``nodes/`` (Parquet node table), ``scaler/`` (Parquet, one row
 per feature in model order), ``meta/`` (one-row JSON with the feature order, psi, offset,
 contamination, trees and seed) and, when given, ``stats/<name>/`` tables saved with it (the
-training group statistics used for scoring). Everything is written through Spark, so the
+training group statistics used for scoring). A model that learned from verdicts also has
+``corrections/``. Everything is written through Spark, so the
 folder may live on any shared file system.
 """
 
@@ -22,6 +23,8 @@ SCALER_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
     T.StructField("mean", T.DoubleType()), T.StructField("sd", T.DoubleType())])
 
+CORRECTION_SCHEMA = "position int, correction double"
+
 
 def save_model(spark: SparkSession, model: IsolationForestModel, path: str,
                stats: dict[str, DataFrame] | None = None) -> str:
@@ -29,6 +32,9 @@ def save_model(spark: SparkSession, model: IsolationForestModel, path: str,
     spark.createDataFrame(node_rows(model.nodes), NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
     if model.scaler is not None:
         spark.createDataFrame(model.scaler.to_rows(), SCALER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/scaler")
+    if model.corrections is not None:
+        rows = [(k, float(v)) for k, v in enumerate(model.corrections)]
+        spark.createDataFrame(rows, CORRECTION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/corrections")
     meta = {"features": model.features, "psi": model.psi, "n_trees": model.n_trees, "seed": model.seed,
             "contamination": model.contamination, "offset": model.offset}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{base}/meta")
@@ -52,8 +58,12 @@ def load_model(spark: SparkSession, path: str, expected_features: list[str] | No
         scaler = ScalerModel.from_rows([tuple(r) for r in spark.read.parquet(f"{base}/scaler").collect()])
     if scaler is not None and len(scaler.features) != len(features):
         raise ValueError("scaler and forest disagree on the feature count")
+    corrections = None
+    if path_exists(spark, f"{base}/corrections"):
+        stored = spark.read.schema(CORRECTION_SCHEMA).parquet(f"{base}/corrections").toPandas()
+        corrections = stored.sort_values("position")["correction"].to_numpy()
     return IsolationForestModel(features, nodes, int(meta["psi"]), int(meta["n_trees"]), int(meta["seed"]),
-                                float(meta["contamination"]), meta["offset"], scaler)
+                                float(meta["contamination"]), meta["offset"], scaler, corrections=corrections)
 
 
 def load_stats(spark: SparkSession, path: str, name: str) -> DataFrame:

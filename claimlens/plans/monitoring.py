@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import monitoring as M
 from claimlens.operators import review as RV
+from claimlens.operators.linkage import altered_resubmissions
 from claimlens.operators.scoring import score_claims
 from claimlens.plans.inputs import (
     cleaned_table,
@@ -29,6 +30,11 @@ def provider_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.overbilling_streaks(cleaned_table(spark, data_dir))
 
 
+def resubmitted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims sent again under another claim number with one detail changed."""
+    return altered_resubmissions(cleaned_table(spark, data_dir))
+
+
 def repeated_service_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with several claims for one service day."""
     return M.same_day_claims(cleaned_table(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.operators import events as EV
 from claimlens.operators import review as RV
 from claimlens.plans.inputs import claim_events, fraud_flags, review_decisions
-from claimlens.sources.snapshots import write_snapshot
+from claimlens.sources.snapshots import path_exists, write_snapshot
 
 FHIR_BASE = "https://fhir.example.org/StructureDefinition/"
 
@@ -64,8 +64,11 @@ def refused_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_record_overrides(spark: SparkSession, data_dir: str, override_table: str, refused_table: str) -> dict:
-    """Append accepted overrides to the override table and write the refused submissions."""
+    """Append the accepted overrides that the override table does not hold yet; write the refused submissions."""
     accepted, refused = RV.record_overrides(review_decisions(spark, data_dir), fraud_flags(spark, data_dir))
+    if path_exists(spark, override_table):
+        known = spark.read.schema(accepted.schema).parquet(override_table).select("decision_id")
+        accepted = accepted.join(known, "decision_id", "left_anti").select(*accepted.columns)
     accepted.write.mode("append").parquet(override_table)
     refused.write.mode("overwrite").parquet(refused_table)
     counts = refused.groupBy("reason").count().collect()

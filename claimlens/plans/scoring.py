@@ -17,7 +17,8 @@ from claimlens.plans.inputs import feature_table, fraud_flags, model_versions, r
 from claimlens.plans.review import current_claim_states
 from claimlens.plans.training import _model_folder, saved_model, saved_statistics, train_variant, with_row_hashes
 from claimlens.schemas import FULL_FEATURES, MODEL_VERSION_SCHEMA
-from claimlens.sources.snapshots import write_snapshot
+from claimlens.session import unique_subdir, work_dir
+from claimlens.sources.snapshots import latest_snapshot, write_snapshot
 
 
 def new_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,7 @@ def retrain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = scaled.select((decision_column(model, [F.col(f) for f in FULL_FEATURES]) < 0).alias("_a")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_a").alias("k")).first()
     feedback = false_alarms(spark, data_dir).count()
-    registry = registry_with(spark, data_dir, version_record(spark, "retrained", path, None))
-    write_snapshot(registry, f"{_model_folder(spark, data_dir, 'registry')}")
+    run_registration(spark, data_dir, _model_folder(spark, data_dir, "registry"), version_record(spark, "retrained", path, None))
     schema = T.StructType([T.StructField("n_rows", T.LongType()), T.StructField("n_features", T.IntegerType()),
                            T.StructField("contamination", T.DoubleType()),
                            T.StructField("feedback_count", T.LongType()),
@@ -109,11 +109,32 @@ def register_model_version(versions: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new.withColumn("is_active", F.lit(True)))
 
 
-def registry_with(spark: SparkSession, data_dir: str, new: DataFrame) -> DataFrame:
-    return register_model_version(model_versions(spark, data_dir), new)
+def run_registration(spark: SparkSession, data_dir: str, registry_root: str, new: DataFrame) -> DataFrame:
+    """Write the registry with ``new`` as its active version as a new snapshot, and return it.
+
+    Builds on the newest snapshot under ``registry_root``; the first one on the data folder's model_versions.
+    """
+    known = latest_snapshot(spark, registry_root, MODEL_VERSION_SCHEMA)
+    versions = register_model_version(model_versions(spark, data_dir) if known is None else known, new)
+    return spark.read.schema(MODEL_VERSION_SCHEMA).parquet(write_snapshot(versions, registry_root))
+
+
+def active_model_path(spark: SparkSession, registry_root: str) -> str:
+    """Folder of the model that the registry marks as active, for ``model_path`` of the scoring jobs."""
+    known = latest_snapshot(spark, registry_root, MODEL_VERSION_SCHEMA)
+    active = None if known is None else known.filter("is_active").first()
+    if active is None:
+        raise ValueError(f"no active model under {registry_root}")
+    return active["model_file_path"].removesuffix("/nodes")
+
+
+def run_scoring(spark: SparkSession, data_dir: str, registry_root: str, table_root: str) -> str:
+    """Score the latest saves with the active model and write the merged flag table; returns its folder."""
+    return write_snapshot(merged_flags(spark, data_dir, active_model_path(spark, registry_root)), table_root)
 
 
 def registry_after_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version registry with the newly trained full model appended as the active version."""
+    """The version registry with the newly trained full model appended as the active version, in a registry of its own."""
     trained = train_variant(spark, data_dir, "full")
-    return registry_with(spark, data_dir, version_record(spark, "candidate", trained.model_path, trained.report))
+    return run_registration(spark, data_dir, unique_subdir(work_dir(spark), "registry"),
+                            version_record(spark, "candidate", trained.model_path, trained.report))

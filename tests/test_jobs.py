@@ -100,7 +100,7 @@ def test_retraining_flags_at_most_the_contamination(spark, folder):
     assert 0.08 - 2 / row["n_rows"] <= row["flagged_share"] <= 0.08
 
 
-def test_claim_state_snapshot_and_override_appends(spark, folder, scratch):
+def test_claim_state_snapshot_and_overrides_recorded_once(spark, folder, scratch):
     path = review.write_claim_state_snapshot(spark, folder, os.path.join(scratch, "states"))
     snap = latest_snapshot(spark, os.path.join(scratch, "states"))
     assert snap.count() == spark.read.parquet(path).count()
@@ -108,5 +108,5 @@ def test_claim_state_snapshot_and_override_appends(spark, folder, scratch):
     first = review.run_record_overrides(spark, folder, table, os.path.join(scratch, "refused"))
     review.run_record_overrides(spark, folder, table, os.path.join(scratch, "refused"))
     accepted = review.accepted_overrides(spark, folder).count()
-    assert spark.read.parquet(table).count() == 2 * accepted
+    assert spark.read.parquet(table).count() == accepted
     assert set(first["refused"]) <= {"invalid decision", "unknown claim"}
