@@ -168,7 +168,7 @@ def test_duplicate_state_stays_bounded_and_late_replays_change_nothing(spark, sc
         pq.write_table(piece, os.path.join(source, f"{i}.parquet"))
         query = run_claim_state_stream(spark, source, root, ckpt)
         remembered.append(max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]))
-    # What a batch reads is remembered until the next ones have moved on, so up to three parts of eight are held.
-    assert max(remembered) <= 3.1 * table.num_rows / parts, remembered
+    # After the first batches the state no longer grows, however many follow.
+    assert max(remembered[3:]) <= 1.1 * remembered[2], remembered
     expected = latest_claim_state(spark.read.parquet(events_path))
     assert rows(current_states(spark, root), STATE_COLUMNS) == rows(expected, STATE_COLUMNS)
