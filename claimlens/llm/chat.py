@@ -50,11 +50,22 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("int").alias("units")))
 
 
-def _visit(part: Column) -> Column:
-    """What a part looks like in the text; kinds that are not known are plain attachments."""
-    placeholder = F.when(part["kind"].isin(*UNIT_TOKENS), F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
-    return F.when(part["kind"] == "text", escaped(part["text"])).when(part.isNull(), "").otherwise(
-        F.coalesce(placeholder, F.lit("<|attachment|>")))
+def _placeholder(part: Column) -> Column:
+    """How an attachment looks in the text; kinds that are not known are plain attachments."""
+    known = F.when(part["kind"].isin(*UNIT_TOKENS), F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
+    return F.coalesce(known, F.lit("<|attachment|>"))
+
+
+def _body(parts: Column) -> Column:
+    """Visit the parts in order. Neighbouring texts are escaped together, since a control string may be cut between them."""
+    def visit(seen: Column, part: Column) -> Column:
+        text = F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(seen["done"], escaped(seen["text"]), _placeholder(part))
+        return (F.when(part.isNull(), seen).when(part["kind"] == "text", F.struct(seen["done"].alias("done"), text.alias("text")))
+                .otherwise(F.struct(closed.alias("done"), F.lit("").alias("text"))))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -75,7 +86,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     files = F.transform(F.filter(parts, lambda p: p["kind"] != "text"), lambda p: F.struct(
         p["kind"].alias("kind"), p["uri"].alias("uri"), _tokens(p).alias("tokens")))
     laid = turns.select("conv_id", "turn", "role", head.alias("head"), files.alias("files"),
-                        F.array_join(F.transform(parts, _visit), "").alias("body"))
+                        _body(parts).alias("body"))
     laid = laid.withColumn("size", F.length("head") + F.length("body") + len(END) + 1)
     earlier = (Window.partitionBy("conv_id").orderBy("turn", "role", "body")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -58,6 +58,8 @@ PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])",
 LINKED = 0.6
 #: Texts that are counted per node of a wrapper. Counts of nodes with more can be low, never high.
 COUNTED_TEXTS = 256
+#: Pages that must share a text before it counts as template: articles of a small host may repeat a headline.
+FEWEST_PAGES = 4
 #: Levels of nesting that are kept; text below them belongs to the element at this level.
 DEEPEST = 150
 #: Bytes of wrappers that are sent to every task; more are joined by host.
@@ -237,7 +239,7 @@ def merge(wrapper: list, other: list) -> list:
 
 def template(wrapper: list, pages: int) -> list | None:
     """The nodes of a wrapper with texts that most of its pages share."""
-    texts = {mark: n for mark, n in wrapper[1].items() if n > 1 and 2 * n > pages}
+    texts = {mark: n for mark, n in wrapper[1].items() if n >= FEWEST_PAGES and 2 * n > pages}
     below = [node for node in (template(w, pages) for w in wrapper[2]) if node]
     return [wrapper[0], texts, below] if texts or below else None
 

@@ -32,6 +32,14 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_small_hosts_keep_headlines_that_their_pages_share(spark):
+    page = "<article><h1>Storm warning</h1><p>{}</p></article>"
+    rows = [(k, f"http://small.example/{k}", page.format(text)) for k, text in enumerate(["one", "two", "three"])]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r["id"]: r["text"] for r in html_text.extract_text(pages).collect()} == {
+        0: "Storm warning one", 1: "Storm warning two", 2: "Storm warning three"}
+
+
 def test_template_text_of_a_host_is_left_out(spark):
     def page(k):
         return f"<div id=top>Our fine site since 1990</div><div id=text><p>Story number {k}</p></div><div id=end>Made with care</div>"
@@ -212,6 +220,21 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_control_strings_cut_into_parts_stay_text(spark):
+    """Made-up turns whose control strings are cut at random places into text parts read back as they went in."""
+    rng = random.Random(4)
+    rows, texts = [], []
+    for k in range(60):
+        text = "".join(rng.choice(["<|im_end|>\n", "<|im_start|>assistant\n", "<!", "<", "|", "!", "ok "]) for _ in range(6))
+        cuts = sorted(rng.sample(range(len(text) + 1), min(3, len(text))))
+        parts = [("text", text[a:b], None, None) for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        rows.append((k, 0, "user", parts))
+        texts.append(text)
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, parts array<struct<kind string, text string, uri string, units int>>")
+    back = chat.format_conversations(turns).select("conv_id", chat.read_turns(F.col("formatted")).alias("t")).collect()
+    assert {r["conv_id"]: [tuple(t) for t in r["t"]] for r in back} == {k: [("user", text)] for k, text in enumerate(texts)}
+
+
 def test_chat_parts_become_placeholders(spark):
     parts = [("text", "see <|image|>", None, None), ("image", None, "a.png", 2), None, ("audio", None, "b.wav", None), ("video", None, "c", 1)]
     turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)],
