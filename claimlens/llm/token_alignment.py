@@ -45,7 +45,7 @@ SPACE = "▁"
 STRETCH = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 WHOLE_TEXT = re.compile(r".+", re.DOTALL)
 #: Characters of text in a chunk, unless a single text is longer, and stretches aligned at once.
-CHUNK_CHARS, BATCH = 4_000_000, 5_000
+CHUNK_CHARS, BATCH = 10_000_000, 5_000
 #: An id pair is one number: A's id, then B's id in the lower bits.
 B_BITS = 24
 
