@@ -92,16 +92,20 @@ def rule_predicates(lag_days: int = 90, ratio: float = 3.0, high_value: float =
             rule_high_value_vague(high_value)]
 
 
-def evaluate_rules(state: DataFrame, rules=RULES, predicates: list[Column] | None = None) -> DataFrame:
-    """Per claim: ``is_flagged``, the fired rule names and the fired (name, description) structs."""
+def rule_columns(rules=RULES, predicates: list[Column] | None = None) -> dict[str, Column]:
+    """The rule results as columns over ``rule_fields``: is_flagged, fired rule names, and (name, description) structs."""
     preds = predicates or rule_predicates()
-    fields = rule_fields(state)
     names = F.array_compact(F.array(*[F.when(p, F.lit(n)) for p, (n, _) in zip(preds, rules)]))
     reasons = F.array_compact(F.array(*[
         F.when(p, F.struct(F.lit(n).alias("name"), F.lit(d).alias("description")))
         for p, (n, d) in zip(preds, rules)]))
-    return fields.select("claim_id", (F.size(names) > 0).alias("is_flagged"),
-                         names.alias("fired_rule_names"), reasons.alias("rule_flag_reasons"))
+    return {"is_flagged": F.size(names) > 0, "fired_rule_names": names, "rule_flag_reasons": reasons}
+
+
+def evaluate_rules(state: DataFrame, rules=RULES, predicates: list[Column] | None = None) -> DataFrame:
+    """Per claim: ``is_flagged``, the fired rule names and the fired (name, description) structs."""
+    results = rule_columns(rules, predicates)
+    return rule_fields(state).select("claim_id", *[c.alias(name) for name, c in results.items()])
 
 
 def rule_hit_counts(evaluated: DataFrame, rules=RULES) -> DataFrame:

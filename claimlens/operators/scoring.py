@@ -8,6 +8,8 @@ up, so a micro-batch of new claims never changes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 from claimlens.functions.columns import short_sha256
 from claimlens.functions.joins import sized_broadcast
 from claimlens.model.forest import IsolationForestModel, decision_column
-from claimlens.operators.events import evaluate_rules, rule_fields
+from claimlens.operators.events import rule_columns, rule_fields
 from claimlens.operators.features import benchmark_ratio, cap_above, icd_is_vague_expr
 from claimlens.operators.review import risk_level
 from claimlens.schemas import FULL_FEATURES
@@ -23,8 +25,9 @@ from claimlens.schemas import FULL_FEATURES
 SCORING_COLUMNS = ["claim_id"] + FULL_FEATURES
 
 
-def scoring_features(states: DataFrame, stats: dict[str, DataFrame], ratio_cap: float = 10.0) -> DataFrame:
-    """The nine model features of each claim state, from the saved training statistics.
+def scoring_features(states: DataFrame, stats: dict[str, DataFrame], ratio_cap: float = 10.0,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """The nine model features of each claim state, from the saved training statistics, and the columns named in ``keep``.
 
     Missing amounts count as 0. Unmatched providers and members get 1, an unmatched benefit
     code a benchmark ratio of 1.0; the two audit flags are 0 for claims being scored.
@@ -38,7 +41,7 @@ def scoring_features(states: DataFrame, stats: dict[str, DataFrame], ratio_cap:
                     short_sha256(F.col("member_no")).alias("hash_membership_no"),
                     ratio.cast(T.DoubleType()).alias("invoice_inflation_ratio"),
                     F.when(lag < 0, 0).otherwise(lag).cast(T.DoubleType()).alias("claim_lag_days"),
-                    icd_is_vague_expr().alias("icd_is_vague"))
+                    icd_is_vague_expr().alias("icd_is_vague"), *keep)
     rows = rows.join(sized_broadcast(stats["provider"]), "provider_name", "left")
     rows = rows.join(sized_broadcast(stats["member"]), "hash_membership_no", "left")
     rows = rows.join(sized_broadcast(stats["benefit"]), "benefit_code", "left")
@@ -50,7 +53,7 @@ def scoring_features(states: DataFrame, stats: dict[str, DataFrame], ratio_cap:
         benchmark_ratio(F.col("claimed_amount"), F.col("benchmark")).alias("amount_vs_benchmark"),
         F.lit(0).cast(T.IntegerType()).alias("had_pre_audit_adjustment"),
         F.lit(0).cast(T.IntegerType()).alias("icd_code_missing"),
-        "claimed_amount", "icd_code")
+        "claimed_amount", "icd_code", *keep)
 
 
 def scaled_columns(model: IsolationForestModel) -> list[Column]:
@@ -58,13 +61,22 @@ def scaled_columns(model: IsolationForestModel) -> list[Column]:
     return [((F.col(f).cast("double") - F.lit(m)) / F.lit(sd)) for f, m, sd in zip(s.features, s.means, s.sds)]
 
 
+def checked_claims(states: DataFrame, stats: dict[str, DataFrame], more: DataFrame | None = None) -> DataFrame:
+    """Rule results and model features of each claim state, from one pass over the states.
+
+    ``more`` (claim_id and further features) serves models that were trained with them.
+    """
+    results = rule_columns()
+    checked = rule_fields(states).withColumns(results)
+    rows = scoring_features(checked, stats, keep=list(results))
+    return rows if more is None else rows.join(more, "claim_id")
+
+
 def score_claims(states: DataFrame, model: IsolationForestModel, stats: dict[str, DataFrame],
-                 threshold: float = -0.1) -> DataFrame:
+                 threshold: float = -0.1, more: DataFrame | None = None) -> DataFrame:
     """One flag row per claim: rules, anomaly score, model flag and risk level."""
-    rules = evaluate_rules(states)
-    feats = scoring_features(states, stats)
-    scored = feats.select("claim_id", decision_column(model, scaled_columns(model)).alias("anomaly_score"))
-    out = rules.join(scored, "claim_id", "inner")
+    score = decision_column(model, scaled_columns(model)).alias("anomaly_score")
+    out = checked_claims(states, stats, more).select("claim_id", "is_flagged", "fired_rule_names", "rule_flag_reasons", score)
     is_ml = F.col("anomaly_score") < 0
     return out.select(
         "claim_id", F.col("is_flagged").alias("is_rule_flagged"), "fired_rule_names", "rule_flag_reasons",
@@ -72,6 +84,18 @@ def score_claims(states: DataFrame, model: IsolationForestModel, stats: dict[str
         risk_level(F.col("is_flagged"), is_ml, F.col("anomaly_score"), threshold).alias("overall_risk_level"))
 
 
+def model_change_impact(states: DataFrame, active: IsolationForestModel, candidate: IsolationForestModel,
+                        stats: dict[str, DataFrame], threshold: float = -0.1) -> DataFrame:
+    """Score and risk level of each claim under two models, from one set of features."""
+    models = {"active": active, "candidate": candidate}
+    scores = {f"{name}_score": decision_column(model, scaled_columns(model)) for name, model in models.items()}
+    rows = checked_claims(states, stats).select("claim_id", F.col("is_flagged").alias("is_rule_flagged"),
+                                                *[c.alias(name) for name, c in scores.items()])
+    levels = [risk_level(F.col("is_rule_flagged"), F.col(name) < 0, F.col(name), threshold).alias(name.replace("score", "level"))
+              for name in scores]
+    return rows.select("*", *levels)
+
+
 SUPPORTED_OPERATORS = ("greater_than", "in_list")
 
 

@@ -81,7 +81,7 @@ def flags_after_rescoring(spark: SparkSession, data_dir: str, model_path: str |
 
 def run_rescoring(spark: SparkSession, data_dir: str, table_root: str, model_path: str | None = None) -> str:
     """Write the flag table after rescoring as a new snapshot; returns its folder."""
-    return write_snapshot(flags_after_rescoring(spark, data_dir, model_path), table_root)
+    return write_snapshot(flags_after_rescoring(spark, data_dir, model_path), table_root, lookup="claim_id")
 
 
 def drift_of_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def merged_flags(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 def run_upsert_flags(spark: SparkSession, data_dir: str, table_root: str) -> str:
     """Write the merged flag table as a new snapshot; returns its folder."""
-    return write_snapshot(merged_flags(spark, data_dir), table_root)
+    return write_snapshot(merged_flags(spark, data_dir), table_root, lookup="claim_id")
 
 
 def retrain_on_all_rows(spark: SparkSession, data_dir: str, contamination: float = 0.08,
@@ -130,7 +130,8 @@ def active_model_path(spark: SparkSession, registry_root: str) -> str:
 
 def run_scoring(spark: SparkSession, data_dir: str, registry_root: str, table_root: str) -> str:
     """Score the latest saves with the active model and write the merged flag table; returns its folder."""
-    return write_snapshot(merged_flags(spark, data_dir, active_model_path(spark, registry_root)), table_root)
+    return write_snapshot(merged_flags(spark, data_dir, active_model_path(spark, registry_root)), table_root,
+                          lookup="claim_id")
 
 
 def registry_after_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,11 @@ from claimlens.model.metrics import (
 from claimlens.model.persistence import load_model, load_stats, save_model
 from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
 from claimlens.model.split import null_marked, stratified_split
+from claimlens.operators.frequency import with_claim_frequency
 from claimlens.plans.inputs import BUILDING, feature_table, input_version, stored_once
-from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FULL_FEATURES, LABEL
-from claimlens.session import work_dir
+from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FEATURE_TABLE_SCHEMA, FULL_FEATURES, LABEL
+from claimlens.session import stored, work_dir
+from claimlens.sources.claims import read_stage
 
 KEY_COLUMNS = CLEAN_COLUMNS
 
@@ -74,10 +76,14 @@ def with_row_hashes(df: DataFrame) -> DataFrame:
 
 def split_feature_table(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """The feature table with ``split`` set (the split is computed once per run)."""
-    def build() -> DataFrame:
-        split = stratified_split(feature_table(spark, data_dir), LABEL, KEY_COLUMNS, test_size, seed)
-        return with_row_hashes(split).select(*FULL_FEATURES, LABEL, "split", "_rk", "_rk2")
-    return stored_once(spark, data_dir, f"split-{test_size}-{seed}", build)
+    return stored_once(spark, data_dir, f"split-{test_size}-{seed}",
+                       lambda: split_features(feature_table(spark, data_dir), test_size, seed))
+
+
+def split_features(full: DataFrame, test_size: float = 0.2, seed: int = 42, features=FULL_FEATURES) -> DataFrame:
+    """Features, label, ``split`` and compact row keys of a full feature table."""
+    split = stratified_split(full, LABEL, KEY_COLUMNS, test_size, seed)
+    return with_row_hashes(split).select(*features, LABEL, "split", "_rk", "_rk2")
 
 
 def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -122,7 +128,14 @@ def train_variant(spark: SparkSession, data_dir: str, variant: str = "full", see
 
 def _trained_variant(spark: SparkSession, data_dir: str, variant: str, seed: int, n_trees: int, test_size: float,
                      repeats: int) -> TrainedVariant:
-    split = split_feature_table(spark, data_dir, test_size, seed)
+    model, report, importances = evaluate_variant(split_feature_table(spark, data_dir, test_size, seed), variant, seed,
+                                                  n_trees, repeats)
+    path = save_model(spark, model, _model_folder(spark, data_dir, variant), stats=saved_statistics(spark, data_dir))
+    return TrainedVariant(variant, model, report, importances, path)
+
+
+def evaluate_variant(split: DataFrame, variant: str, seed: int = 42, n_trees: int = 200, repeats: int = 5) -> tuple:
+    """Fit one feature set on the training rows of ``split`` and measure it on the others: model, report, importances."""
     model, train, keys = fit_variant(split, variant, seed, n_trees)
     feats = model.features
     test_scaled = model.scaler.transform(split.filter(F.col("split") == "test"), keep=keys + [LABEL]).persist()
@@ -145,10 +158,9 @@ def _trained_variant(spark: SparkSession, data_dir: str, variant: str, seed: int
         "tn": int(counts["tn"]), "fp": int(counts["fp"]), "fn": int(counts["fn"]), "tp": int(counts["tp"]),
         "importances": {r["feature"]: float(r["importance"]) for r in importances},
     }
-    path = save_model(spark, model, _model_folder(spark, data_dir, variant), stats=saved_statistics(spark, data_dir))
     scored.unpersist()
     test_scaled.unpersist()
-    return TrainedVariant(variant, model, report, importances, path)
+    return model, report, importances
 
 
 STATISTICS = ("provider", "member", "benefit")
@@ -204,6 +216,26 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str, variants=("fu
     return reports
 
 
+def run_training_on_features(spark: SparkSession, features_dir: str, out_dir: str,
+                             variants=("full", "conservative"), fmt: str = "parquet") -> list[dict]:
+    """Train on the tables that feature engineering wrote to ``features_dir``; outputs as those of ``run_training``.
+
+    The variant ``with_frequency`` also learns from how many claims the member filed in the 90 days up to a line.
+    """
+    full = read_stage(spark, f"{features_dir.rstrip('/')}/full", FEATURE_TABLE_SCHEMA, fmt)
+    features = FULL_FEATURES
+    if "with_frequency" in variants:
+        full, features = stored(with_claim_frequency(full), "features"), FEATURE_SETS["with_frequency"]
+    split = stored(split_features(full, features=features), "split")
+    statistics, reports = training_statistics(full), []
+    for variant in variants:
+        model, report, _ = evaluate_variant(split, variant)
+        save_model(spark, model, f"{out_dir.rstrip('/')}/model_{variant}", stats=statistics)
+        reports.append(report)
+    write_report(spark, reports, f"{out_dir.rstrip('/')}/evaluation_report")
+    return reports
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their train/test assignment."""
     return split_feature_table(spark, data_dir).select(*FULL_FEATURES, LABEL, "split")
@@ -272,7 +304,7 @@ def inflation_ratio_auc(spark: SparkSession, data_dir: str, label: str = LABEL,
     return roc_auc(feature_table(spark, data_dir), label, score)
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple:
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None, variant: str = "full") -> tuple:
     """The model and group statistics saved under ``model_path``, by default those of this run's full model."""
     path = model_path or train_variant(spark, data_dir, "full").model_path
-    return load_model(spark, path, FULL_FEATURES), {name: load_stats(spark, path, name) for name in STATISTICS}
+    return load_model(spark, path, FEATURE_SETS[variant]), {name: load_stats(spark, path, name) for name in STATISTICS}

@@ -98,7 +98,10 @@ FULL_FEATURES = [
 CONSERVATIVE_FEATURES = [
     f for f in FULL_FEATURES if f not in ("invoice_inflation_ratio", "had_pre_audit_adjustment")
 ]
-FEATURE_SETS = {"full": FULL_FEATURES, "conservative": CONSERVATIVE_FEATURES}
+# How many claims the member filed in the 90 days up to the claim: an optional tenth feature.
+CLAIMS_90D = "claims_90d"
+FEATURE_SETS = {"full": FULL_FEATURES, "conservative": CONSERVATIVE_FEATURES,
+                "with_frequency": [*FULL_FEATURES, CLAIMS_90D]}
 LABEL = "proxy_fraud_label"
 
 FEATURE_TYPES = {
@@ -114,6 +117,10 @@ FEATURE_TYPES = {
     LABEL: T.IntegerType(),
 }
 
+# The table that feature engineering writes: cleaned columns, then the features and the label.
+FEATURE_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [
+    T.StructField(c, t, True) for c, t in FEATURE_TYPES.items() if c not in CLEAN_COLUMNS])
+
 # Bucket edges and labels for the label-rate report (right-closed, lowest edge included).
 LAG_BUCKETS = [(0.0, 7.0, "0-7d"), (7.0, 30.0, "8-30d"), (30.0, 90.0, "31-90d"),
                (90.0, 180.0, "91-180d"), (180.0, 1e9, ">180d")]

@@ -31,16 +31,23 @@ def _snapshot_id(batch_id: int | None) -> str:
     return f"t{int(time.time() * 1000):015d}"
 
 
-def write_snapshot(df: DataFrame, root: str, batch_id: int | None = None) -> str:
+def write_snapshot(df: DataFrame, root: str, batch_id: int | None = None, lookup: str | None = None) -> str:
     """Write ``df`` as a new snapshot under ``root`` and make it the latest; returns its path.
 
     With a ``batch_id`` (a streaming micro-batch id) the snapshot name is deterministic, so a
     replayed batch overwrites its own half-written folder instead of adding a second one.
+
+    Rows are sorted by the column ``lookup``, if given, which also gets Bloom filters: reading one of its values skips
+    the files and row groups without it.
     """
     spark = df.sparkSession
     snap = _snapshot_id(batch_id)
     path = f"{root.rstrip('/')}/snapshot={snap}"
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write
+    if lookup:
+        writer = (df.repartitionByRange(lookup).sortWithinPartitions(lookup).write
+                  .option(f"parquet.bloom.filter.enabled#{lookup}", "true"))
+    writer.mode("overwrite").parquet(path)
     record = spark.createDataFrame([(snap,)], T.StructType([T.StructField("value", T.StringType())]))
     record.coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/commits/snapshot={snap}")
     return path

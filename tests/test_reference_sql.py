@@ -7,7 +7,7 @@ import os
 import pytest
 
 from claimlens import reference_sql
-from claimlens.plans import cleaning, features, monitoring, profiling, review, scoring, training
+from claimlens.plans import auditing, cleaning, features, monitoring, profiling, review, scoring, training
 from oracle import assert_same_rows
 
 JOBS = {
@@ -97,6 +97,11 @@ JOBS = {
     "overbilling_streaks": monitoring.provider_streaks,
     "same_day_claims": monitoring.repeated_service_days,
     "signal_review_outcomes": monitoring.signal_outcomes,
+    "rule_flag_history": auditing.rule_periods,
+    "provider_upcoding": auditing.upcoding_providers,
+    "review_backlog": auditing.daily_backlog,
+    "reidentification_risk": auditing.members_at_risk,
+    "scored_member_frequency_90d": auditing.recent_claims_per_member,
     "apply_rule_config": scoring.configured_rule_results,
 }
 
