@@ -1,32 +1,33 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-Pages of one host are built from one template. Their element trees are aligned by simple tree matching
-and merged into a wrapper per host, which counts on how many pages a text stands at a node. Texts that most pages
-share there belong to the template; all others fill slots for content. Pages with equal content count once.
-Merging is associative, so tasks merge what they read, and a host with a third of all pages costs one small
-wrapper per task.
+Pages of one host are built from one template. The element trees of a host's pages are aligned by simple tree
+matching with that of a reference page, one of the host's most frequent shape. Texts that most pages share at an aligned
+node are constant and belong to the template; all others fill slots for content. Nodes without a partner are
+known by their path below the nearest aligned one. Spark counts the pages per node and text, so the result does not depend
+on how pages are dealt to tasks, and a host with a third of all pages is no single task's load. Pages with equal
+content count once.
 
 A page's text is that of its slots, without menus, page headers, footers, sidebars, notices, adverts, forms,
 scripts and reader comments. Where slots lie in an article element, only those count, and shared texts between
 them, such as section headings, stay.
 
-Null, empty and textless pages give an empty text. Markup may be cut off or left open anywhere. Pages whose
-address has no host share a wrapper; a host with a single page, or with copies only, has no template. Repeated
+Null, empty and textless pages give an empty text. Markup may be cut off, left open or nested at any depth. Pages whose
+address has no host share a wrapper; a host with fewer than four different pages has no template. Repeated
 rows all appear. Pages are read whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
-import pickle
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.tables import spread_lookup, stored
@@ -56,23 +57,24 @@ SECTIONS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 #: Share of a block's text in links from which it is a list of links rather than prose.
 LINKED = 0.6
-#: Texts that are counted per node of a wrapper. Counts of nodes with more can be low, never high.
-COUNTED_TEXTS = 256
 #: Pages that must share a text before it counts as template: articles of a small host may repeat a headline.
 FEWEST_PAGES = 4
-#: Levels of nesting that are kept; text below them belongs to the element at this level.
-DEEPEST = 150
+#: Levels of nesting that are aligned; deeper texts are compared as texts of the element at this level.
+ALIGNED_LEVELS = 150
 #: Bytes of wrappers that are sent to every task; more are joined by host.
 BROADCAST_BYTES = 64_000_000
 
 
 class Element:
-    """An element: tag, names (class and role), id, and its parts, which are texts and elements in page order."""
+    """An element: tag, names (class and role), id, and its parts, which are texts and elements in page order.
 
-    __slots__ = ("tag", "names", "id", "hidden", "parts")
+    ``holds_article`` tells whether an article or main element lies anywhere below it.
+    """
+
+    __slots__ = ("tag", "names", "id", "hidden", "parts", "holds_article")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.names, self.id, self.hidden, self.parts = tag, "", "", False, []
+        self.tag, self.names, self.id, self.hidden, self.parts, self.holds_article = tag, "", "", False, [], False
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
             if name in ("class", "role"):
@@ -86,7 +88,12 @@ class Element:
 def parse(page: str) -> Element:
     """The element tree of a page; tags left open end where their parent ends."""
     root = Element("html")
-    stack, at = [root], 0
+    stack, opened, at = [root], Counter(), 0
+
+    def close(k: int) -> None:
+        opened.subtract(element.tag for element in stack[k:])
+        del stack[k:]
+
     for m in MARKUP.finditer(page):
         if m.start() > at:
             stack[-1].parts.append(page[at:m.start()])
@@ -95,100 +102,112 @@ def parse(page: str) -> Element:
         if not tag or tag in ("html", "body"):
             continue
         if m[2]:
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[k].tag == tag:
-                    del stack[k:]
+                    close(k)
                     break
                 if stack[k].tag in CONTENT and tag in INLINE | {"p", "div", "li"}:
                     break  # a stray end tag does not end the article
             continue
         if tag not in INLINE and tag not in VOID:
             ended = CLOSES.get(tag, {"p"})
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if any(opened[other] for other in ended) else ():
                 if stack[k].tag in ended:
-                    del stack[k:]
+                    close(k)
                     break
                 if stack[k].tag not in INLINE and stack[k].tag != "p":
                     break
         element = Element(tag, m[4])
         stack[-1].parts.append(element)
-        if tag not in VOID and not m[4].endswith("/") and len(stack) < DEEPEST:
+        if tag in CONTENT:
+            for above in reversed(stack):
+                if above.holds_article:
+                    break
+                above.holds_article = True
+        if tag not in VOID and not m[4].endswith("/"):
             stack.append(element)
+            opened[tag] += 1
     if at < len(page):
         stack[-1].parts.append(page[at:])
     return root
 
 
-def _holds_article(element: Element) -> bool:
-    return any(isinstance(p, Element) and (p.tag in CONTENT or _holds_article(p)) for p in element.parts)
-
-
 def is_side_part(element: Element, in_article: bool) -> bool:
     if element.tag in OUTSIDE_TEXT or element.hidden:
         return True
     if element.tag in CONTENT:
         return False
     if in_article:
-        return bool(element.names and SIDE_PART_IN_ARTICLE.search(element.names)) and not _holds_article(element)
+        return bool(element.names and SIDE_PART_IN_ARTICLE.search(element.names)) and not element.holds_article
     names = element.names if element.tag in SECTIONS else f"{element.names} {element.id}"
     side = element.tag == "header" or names != " " and (PAGE_HEADER.search(names) or SIDE_PART.search(names))
-    return bool(side) and not _holds_article(element)
+    return bool(side) and not element.holds_article
 
 
-# ---- trees for matching: [tag, number of pages by checksum of text, children]
+# ---- trees for matching: [tag, checksums of the texts, children]
 
 Block = tuple[str, int, list, int]
 
 
+def checksum(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+class _Reading:
+    """An element being read: its node, article and level, the text since the last block, and the parts still to come."""
+
+    def __init__(self, element: Element, node: list, article: int, level: int):
+        self.node, self.article, self.level = node, article, level
+        self.text, self.linked = [], 0
+        self.parts = [(iter(element.parts), False)]
+
+
 def read(page: str | None) -> tuple[list, list[Block]]:
     """A page's tree without side parts, and its blocks: text, checksum, node, and number of the article or 0.
 
     Inline markup is text, and neighbours of one kind are one node.
     """
     blocks: list[Block] = []
-    articles = 0
-
-    def fill(node: list, element: Element, article: int) -> None:
-        text, linked, at = [], 0, -1
-
-        def flush():
-            nonlocal linked
-            own, links = " ".join(html.unescape("".join(text)).split()), linked
-            text.clear()
-            linked = 0
-            if own and (article or links < LINKED * len(own)):
-                mark = zlib.crc32(own.encode("utf-8", "replace"))
-                node[1][mark] = 1
-                blocks.append((own, mark, node, article))
-
-        def walk(parts, in_link=False):
-            nonlocal linked, at, articles
-            for part in parts:
-                if isinstance(part, str):
-                    text.append(part)
-                    linked += len(part) * in_link
-                elif part.tag in INLINE:
-                    if not is_side_part(part, article > 0):
-                        walk(part.parts, in_link or part.tag == "a")
-                else:
-                    flush()
-                    if part.tag in VOID or is_side_part(part, article > 0):
-                        continue
-                    below = node[2]
-                    place = next((k for k in range(max(at, 0), len(below)) if below[k][0] == part.tag), None)
-                    if place is None:
-                        place = at + 1
-                        below.insert(place, [part.tag, {}, []])
-                    at, inside = place, article
-                    if not article and (part.tag == "article" or part.tag == "main" and not _holds_article(part)):
-                        articles += 1
-                        inside = articles
-                    fill(below[at], part, inside)
-        walk(element.parts)
-        flush()
-
-    root = ["html", {}, []]
-    fill(root, parse(page or ""), 0)
+    root, articles = ["html", [], []], 0
+    reading = [_Reading(parse(page or ""), root, 0, 0)]
+
+    def end_block(now: _Reading) -> None:
+        own = " ".join(html.unescape("".join(now.text)).split())
+        if own and (now.article or now.linked < LINKED * len(own)):
+            blocks.append((own, checksum(own), now.node, now.article))
+            now.node[1].append(blocks[-1][1])
+        now.text, now.linked = [], 0
+
+    while reading:
+        now = reading[-1]
+        if not now.parts:
+            end_block(now)
+            reading.pop()
+            continue
+        parts, in_link = now.parts[-1]
+        part = next(parts, None)
+        if part is None:
+            now.parts.pop()
+        elif isinstance(part, str):
+            now.text.append(part)
+            now.linked += len(part) * in_link
+        elif part.tag in INLINE:
+            if not is_side_part(part, now.article > 0):
+                now.parts.append((iter(part.parts), in_link or part.tag == "a"))
+        else:
+            end_block(now)
+            if part.tag in VOID or is_side_part(part, now.article > 0):
+                continue
+            article, node = now.article, now.node
+            if not article and (part.tag == "article" or part.tag == "main" and not part.holds_article):
+                articles += 1
+                article = articles
+            if now.level < ALIGNED_LEVELS:
+                below = now.node[2]
+                if not below or below[-1][0] != part.tag:
+                    below.append([part.tag, [], []])
+                node = below[-1]
+            reading.append(_Reading(part, node, article, now.level + 1))
     return root, blocks
 
 
@@ -196,7 +215,7 @@ def _match(one: list, two: list) -> int:
     """Simple tree matching: nodes in the largest order-preserving match of two trees, and those with a common text."""
     if one[0] != two[0]:
         return 0
-    return 1 + (not one[1].keys().isdisjoint(two[1].keys())) + (_table(one[2], two[2])[-1][-1] if one[2] and two[2] else 0)
+    return 1 + (not set(one[1]).isdisjoint(two[1])) + (_table(one[2], two[2])[-1][-1] if one[2] and two[2] else 0)
 
 
 def _table(ones: list, twos: list) -> list[list[int]]:
@@ -225,39 +244,26 @@ def aligned(ones: list, twos: list) -> list[tuple]:
     return pairs[::-1]
 
 
-def merge(wrapper: list, other: list) -> list:
-    """Add a tree with the same root to a wrapper."""
-    texts = wrapper[1]
-    for mark, pages in other[1].items():
-        texts[mark] = texts.get(mark, 0) + pages
-    if len(texts) > 2 * COUNTED_TEXTS:  # frequent items by Misra and Gries
-        least = sorted(texts.values(), reverse=True)[COUNTED_TEXTS]
-        wrapper[1] = {mark: pages - least for mark, pages in texts.items() if pages > least}
-    wrapper[2] = [merge(a, b) if a and b else a or b for a, b in aligned(wrapper[2], other[2])]
-    return wrapper
+def named_nodes(node: list, reference: list | None, name: str = "") -> Iterator[tuple[str, list]]:
+    """All nodes of a tree, named after their partners in the reference, or by their path below the nearest partner."""
+    yield name, node
+    if reference is None:
+        for own in node[2]:
+            yield from named_nodes(own, None, f"{name}/{own[0]}")
+        return
+    place = 0
+    for own, other in aligned(node[2], reference[2]):
+        if own:
+            yield from named_nodes(own, other, f"{name}.{place}" if other else f"{name}/{own[0]}")
+        place += other is not None
 
 
-def template(wrapper: list, pages: int) -> list | None:
-    """The nodes of a wrapper with texts that most of its pages share."""
-    texts = {mark: n for mark, n in wrapper[1].items() if n >= FEWEST_PAGES and 2 * n > pages}
-    below = [node for node in (template(w, pages) for w in wrapper[2]) if node]
-    return [wrapper[0], texts, below] if texts or below else None
-
-
-def _mark_shared(node: list, shared: list) -> None:
-    """Set the texts of a page's tree that belong to the template to 0."""
-    node[1].update(dict.fromkeys(node[1].keys() & shared[1].keys(), 0))
-    for own, other in aligned(node[2], shared[2]):
-        if own and other:
-            _mark_shared(own, other)
-
-
-def main_text(page: str | None, shared: list | None = None) -> str:
-    """The main text of a page, given the template of its host."""
+def main_text(page: str | None, reference: list | None = None, template: frozenset[int] = frozenset()) -> str:
+    """The main text of a page, given its host's reference page and the places and texts that most pages share."""
     root, blocks = read(page)
-    if shared:
-        _mark_shared(root, shared)
-    slots = [k for k, (_, mark, node, _) in enumerate(blocks) if node[1][mark]]
+    names = {id(node): name for name, node in named_nodes(root, reference)} if template else {}
+    slots = [k for k, (_, mark, node, _) in enumerate(blocks)
+             if not template or checksum(f"{names[id(node)]} {mark}") not in template]
     articles: dict[int, list[int]] = {}
     for k in slots:
         if blocks[k][3]:
@@ -269,55 +275,54 @@ def main_text(page: str | None, shared: list | None = None) -> str:
     return " ".join(blocks[k][0] for k in slots)
 
 
-def _page_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"host": batch["host"], "tree": [json.dumps(read(page)[0]) for page in batch["html"]]}, dtype=object)
-
-
-def _tree(text: str) -> list:
-    def node(tag, texts, below):
-        return [tag, {int(mark): n for mark, n in texts.items()}, [node(*b) for b in below]]
-    return node(*json.loads(text))
-
+def _shape(node: list) -> str:
+    return f"{node[0]}({''.join(map(_shape, node[2]))})"
 
-def _merge_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One wrapper for each host and task."""
-    wrappers: dict[str, list] = {}
-
-    def rows():
-        return pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]},
-                            dtype=object)
 
+def _page_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for host, text in zip(batch["host"], batch["tree"]):
-            tree = _tree(text)
-            known = wrappers.get(host)
-            wrappers[host] = [known[0] + 1, merge(known[1], tree)] if known else [1, tree]
-        if len(wrappers) > 10_000:
-            yield rows()
-            wrappers.clear()
-    yield rows()
+        trees = [read(page)[0] for page in batch["html"]]
+        yield pd.DataFrame({"host": batch["host"], "shape": [checksum(_shape(tree)) for tree in trees],
+                            "tree": [json.dumps(tree, separators=(",", ":")) for tree in trees]})
 
 
-def _merge_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
-    pages, whole = 0, None
-    for row in sorted(rows["wrapper"]):
-        more, wrapper = pickle.loads(row)
-        pages, whole = pages + more, merge(whole, wrapper) if whole else wrapper
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [pickle.dumps(template(whole, pages))]})
+def _placed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many pages of a batch hold a text at a node, by host."""
+    load = lru_cache(maxsize=1_000)(json.loads)
+    for batch in batches:
+        counts: Counter = Counter()
+        for host, pages, tree, reference in zip(batch["host"], batch["pages"], batch["tree"], batch["reference"]):
+            places = {checksum(f"{name} {mark}") for name, node in named_nodes(json.loads(tree), load(reference)) for mark in node[1]}
+            counts.update((host, pages, place) for place in places)
+        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["host", "pages", "place", "n"])
 
 
 def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)), F.lit(""))
 
 
+def _with_hosts(rows: DataFrame, table: DataFrame, size: Column, spread_by: str) -> DataFrame:
+    """``rows`` with the columns that ``table`` holds for their host, if any."""
+    if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), "host", "left")
+    return spread_lookup(rows, table, "host", spread_by)
+
+
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host: the template that its pages share."""
+    """One row per host with a template: a reference page's tree, and the places and texts that most pages share."""
     ship_code_by_value()
     known = pages.select(_host(pages[url_col]).alias("host"), pages[html_col].alias("html")).filter("html is not null")
-    trees = known.mapInPandas(_page_trees, "host string, tree string").distinct()
-    parts = trees.mapInPandas(_merge_trees, "host string, wrapper binary")
-    return parts.groupBy("host").applyInPandas(_merge_wrappers, "host string, wrapper binary")
+    trees = stored(known.mapInPandas(_page_trees, "host string, shape long, tree string").distinct(), "page-trees")
+    shapes = trees.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.min("tree").alias("tree"))
+    references = stored(shapes.groupBy("host").agg(F.sum("n").alias("pages"), F.max_by("tree", F.struct("n", "shape")).alias("reference"))
+                        .filter(F.col("pages") >= FEWEST_PAGES), "reference-pages")
+    compared = _with_hosts(trees, references, F.length("reference"), "tree").filter("reference is not null")
+    places = (compared.select("host", "pages", "tree", "reference")
+              .mapInPandas(_placed_texts, "host string, pages long, place long, n long")
+              .groupBy("host", "pages", "place").agg(F.sum("n").alias("n")))
+    # A text is on more than half of the pages, so a host has fewer than twice as many as a page.
+    shared = places.filter((F.col("n") >= FEWEST_PAGES) & (2 * F.col("n") > F.col("pages")))
+    return shared.groupBy("host").agg(F.collect_list("place").alias("template")).join(references.drop("pages"), "host")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -326,16 +331,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     wrappers = stored(host_wrappers(pages, url_col, html_col), "page-wrappers")
     rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), _host(pages[url_col]).alias("host"),
                         F.coalesce(pages[html_col], F.lit("")).alias("html"))
-    size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(wrappers), "host", "left")
-    else:
-        joined = spread_lookup(rows, wrappers, "host", "html")
+    joined = _with_hosts(rows, wrappers, F.length("reference") + 8 * F.size("template"), "html")
 
     @F.pandas_udf("string")
-    def text(html_texts: pd.Series, wrapper: pd.Series) -> pd.Series:
-        load = lru_cache(maxsize=1_000)(pickle.loads)
-        return pd.Series([main_text(h, load(bytes(w)) if w is not None else None) for h, w in
-                          zip(html_texts, wrapper)], dtype=object)
+    def text(html_texts: pd.Series, references: pd.Series, templates: pd.Series) -> pd.Series:
+        load = lru_cache(maxsize=1_000)(json.loads)
+        return pd.Series([main_text(h, load(r), frozenset(t)) if r is not None else main_text(h) for h, r, t in
+                          zip(html_texts, references, templates)], dtype=object)
 
-    return joined.select("id", "url", text("html", "wrapper").alias("text"))
+    return joined.select("id", "url", text("html", "reference", "template").alias("text"))

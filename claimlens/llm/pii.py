@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in standard form are found by pattern and
 check (Luhn, byte range, number of digits). The random field reads every run of words that hold a digit or
-an @. It scores whole candidate spans of up to MAX_WORDS words, and a dynamic program picks the best
+an @. It scores whole candidate spans, as long as any kind of value can be, and a dynamic program picks the best
 cut of the run into spans and other words together with the spans' kinds. It is trained on the corpus itself:
 pattern matches are its examples, half of them rewritten the way people also write them. Its spans are
 added where they touch no pattern match.
@@ -33,8 +33,10 @@ TRIGGER = re.compile("[0-9@]")
 WORD = re.compile(r"\S+")
 NOT_DIGIT = re.compile("[^0-9]")
 EDGES = ".,;:!?\"'<>[]{}"
-#: A word for each digit of the longest card number.
-MAX_WORDS = 19
+#: Digits of the longest card number, each of which may stand alone, and characters of the longest e-mail address.
+MOST_DIGITS, MOST_CHARS = 19, 320
+#: Ends of spans that are scored at once.
+SCORED_ENDS = 500
 #: Words before a run that announce a kind.
 CUES = {"email": {"mail", "email", "e-mail", "contact"}, "ip": {"ip", "host", "server", "address"},
         "card": {"card", "visa", "mastercard", "payment", "credit"},
@@ -111,6 +113,19 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def candidates(text: str, run: list[tuple[int, int]], j: int) -> list[tuple[int, int, int, int]]:
+    """Spans of words i to j - 1 that can be a value, longest first: i, j, and the span's place in the text."""
+    cells, digits, named = [], 0, False
+    for i in range(j - 1, max(-1, j - 1 - MOST_DIGITS), -1):
+        word = text[slice(*run[i])]
+        digits, named = digits + sum(map(str.isdigit, word)), named or "@" in word
+        start, end = trimmed(text, run[i][0], run[j - 1][1])
+        if digits > MOST_DIGITS and not named or end - start > MOST_CHARS:
+            break
+        cells.append((i, j, start, end))
+    return cells[::-1]
+
+
 def span_features(span: str, words: int, before: str) -> list[float]:
     """Features of a whole candidate span."""
     digits = NOT_DIGIT.sub("", span)
@@ -135,17 +150,22 @@ class SpanField:
     def spans(self, text: str) -> Iterator[Span]:
         """The best cut of every run of words, of which only the spans are returned."""
         for before, run in word_runs(text):
-            best, back = [0.0] + [-np.inf] * len(run), [None] * (len(run) + 1)
-            for j in range(1, len(run) + 1):
-                best[j] = best[j - 1]
-                for i in range(max(0, j - MAX_WORDS), j):
-                    start, end = trimmed(text, run[i][0], run[j - 1][1])
-                    if end - start > 320:
-                        continue  # longer than any value of these kinds can be
-                    scores = np.array(span_features(text[start:end], j - i, before if i == 0 else "")) @ self.weights
-                    kind = int(scores.argmax())
-                    if best[i] + scores[kind] > best[j]:
-                        best[j], back[j] = best[i] + float(scores[kind]), (i, (KINDS[kind], start, end))
+            best, back = [0.0] * (len(run) + 1), [None] * (len(run) + 1)
+            for first in range(1, len(run) + 1, SCORED_ENDS):
+                ends = range(first, min(first + SCORED_ENDS, len(run) + 1))
+                cells = [cell for j in ends for cell in candidates(text, run, j)]
+                scores = np.array([span_features(text[start:end], j - i, before if i == 0 else "")
+                                   for i, j, start, end in cells]).reshape(len(cells), -1)
+                scores = scores @ self.weights if cells else scores
+                kinds = scores.argmax(1).tolist() if cells else []
+                top, at = scores.max(1).tolist() if cells else [], 0
+                for j in ends:
+                    best[j] = best[j - 1]
+                    while at < len(cells) and cells[at][1] == j:
+                        i, _, start, end = cells[at]
+                        if best[i] + top[at] > best[j]:
+                            best[j], back[j] = best[i] + top[at], (i, (KINDS[kinds[at]], start, end))
+                        at += 1
             j, found = len(run), []
             while j:
                 if back[j]:
@@ -198,11 +218,10 @@ def _fit(examples: list[tuple[str, str]], rounds: int = 150) -> SpanField:
         for before, run in word_runs(text):
             cells = []
             for j in range(1, len(run) + 1):
-                for i in range(max(0, j - MAX_WORDS), j):
-                    place = trimmed(text, run[i][0], run[j - 1][1])
+                for i, _, start, end in candidates(text, run, j):
                     cells.append((i, j, len(features)))
-                    features.append(span_features(text[slice(*place)], j - i, before if i == 0 else ""))
-                    gold.append(marked.get(place, -1))
+                    features.append(span_features(text[start:end], j - i, before if i == 0 else ""))
+                    gold.append(marked.get((start, end), -1))
             runs.append((len(run), cells))
     x, gold = np.array(features), np.array(gold)
     truth = (gold[:, None] == np.arange(len(KINDS))).astype(float)
@@ -218,10 +237,10 @@ def _fit(examples: list[tuple[str, str]], rounds: int = 150) -> SpanField:
             for i, j, k in cells:
                 ends.setdefault(j, []).append((i, k))
             for j in range(1, n + 1):
-                ahead[j] = ahead[j - 1] + sum(ahead[i] * total[k] for i, k in ends[j])
+                ahead[j] = ahead[j - 1] + sum(ahead[i] * total[k] for i, k in ends.get(j, ()))
             for j in range(n, 0, -1):
                 behind[j - 1] += behind[j]
-                for i, k in ends[j]:
+                for i, k in ends.get(j, ()):
                     behind[i] += total[k] * behind[j]
             for i, j, k in cells:
                 chance[k] = ahead[i] * behind[j] / ahead[n]

@@ -121,17 +121,14 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1_500, batch:
 def learn(labelled: DataFrame) -> PassageModel | None:
     """Learn from ``labelled`` (text, quality 0/1), which the caller has bounded in size.
 
-    Executors encode the passages; the driver fits the weights on at most 64 passages per document, taken
-    evenly over its whole length.
+    Executors encode all passages of these documents; the driver fits the weights.
     """
     ship_code_by_value()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bags = [passages(t) for t in batch["text"]]
-            picked = [[bag[i] for i in np.unique(np.linspace(0, len(bag) - 1, 64).astype(int))] for bag in bags]
             yield pd.DataFrame({"quality": batch["quality"], "bag": [
-                np.array([measures(p) for p in bag], "<f4").tobytes() for bag in picked]})
+                np.array([measures(p) for p in passages(text)], "<f4").tobytes() for text in batch["text"]]})
 
     rows = labelled.filter("quality in (0, 1)").mapInPandas(encode, "quality int, bag binary").toLocalIterator()
     rows = sorted((int(r["quality"]), bytes(r["bag"])) for r in rows)

@@ -19,6 +19,7 @@ never cut short; one text must fit in a worker's memory together with its tokens
 from __future__ import annotations
 
 import hashlib
+import os
 import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -88,6 +89,7 @@ class Aligner:
     """Both tokenizers, and the alignment of stretches of text."""
 
     def __init__(self, byte_level: str, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
@@ -184,13 +186,19 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, np.cumsum(sizes, dtype=np.int64))])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for many small integers sorting is faster than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _document_counts(links: np.ndarray, sizes: np.ndarray, doc: np.ndarray, stretch: np.ndarray) -> tuple:
     """The distinct id pairs of a chunk, and how many of its documents hold each."""
     pairs, number = np.unique(links, return_inverse=True)
-    doc, stretch = np.divmod(np.unique(doc * max(1, len(sizes)) + stretch), max(1, len(sizes)))
+    doc, stretch = np.divmod(_distinct(doc * max(1, len(sizes)) + stretch), max(1, len(sizes)))
     size = sizes[stretch]
     every = number[_spread(size, (np.cumsum(sizes) - sizes)[stretch])]
-    once = np.unique(np.repeat(doc, size) * max(1, len(pairs)) + every) % max(1, len(pairs))
+    once = _distinct(np.repeat(doc, size) * max(1, len(pairs)) + every) % max(1, len(pairs))
     return pairs, np.bincount(once, minlength=len(pairs))
 
 

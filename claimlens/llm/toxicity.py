@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from claimlens.session import ship_code_by_value
 
 WORD = re.compile(r"[^\W_]+")
-#: Terms and stems kept, those with the strongest evidence first.
-LEXICON_SIZE = 2_000
 STEM_LENGTHS = range(4, 8)
 #: Words on either side of a hit that can mark it as a quotation.
 WINDOW = 8
@@ -224,17 +222,17 @@ def learn(labelled: DataFrame) -> ToxicityModel:
     needed = math.log(max(2, words.count())) + math.log(10)
     proof = _evidence(F.col("toxic"), F.col("clean"), toxic_docs, clean_docs)
 
-    def strongest(counts: DataFrame) -> list[str]:
-        found = counts.withColumn("proof", proof).filter(F.col("proof") > needed)
-        return [r[0] for r in found.orderBy(F.desc("proof"), "word").limit(LEXICON_SIZE).collect()]
+    def proven(counts: DataFrame) -> list[str]:
+        """All words with evidence enough; the labelled rows bound how many there can be."""
+        return sorted(r["word"] for r in counts.withColumn("proof", proof).filter(F.col("proof") > needed).collect())
 
     heads = F.explode(F.array(*[F.when(F.length("word") > n, F.substring("word", 1, n)) for n in STEM_LENGTHS]))
-    stems = strongest(words.select(heads.alias("head"), "toxic", "clean").filter("head is not null").groupBy("head")
+    stems = proven(words.select(heads.alias("head"), "toxic", "clean").filter("head is not null").groupBy("head")
                       .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"),
                            F.count("*").alias("words"))
                       .filter("words >= 3").withColumnRenamed("head", "word"))
     stems = [s for s in stems if not any(s != o and s.startswith(o) for o in stems)]
-    terms = [t for t in strongest(words) if not any(t.startswith(s) for s in stems)]
+    terms = [t for t in proven(words) if not any(t.startswith(s) for s in stems)]
     near = F.pandas_udf(_near(terms, stems), "boolean")
     harmless = [r[0] for r in words.filter("clean > 0 and clean * 4 >= toxic").filter(near("word")).collect()]
     words.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -72,6 +73,21 @@ def test_template_text_in_articles_is_left_out(spark):
     assert texts_of_host(spark, pages) == [f"Story {k} Results More {k}" for k in range(5)]
 
 
+def test_side_parts_are_left_out_at_any_depth():
+    page = "<div>" * 400 + "<article>" + "<section>" * 400 + "<aside>no</aside><nav>no</nav><p>kept" + "</section>" * 400 + "</article>"
+    assert html_text.main_text(page) == "kept"
+
+
+def test_texts_do_not_depend_on_how_pages_are_dealt(spark):
+    rng = random.Random(4)
+    parts = ["<p>Made with care</p>", "<section><h3>About us</h3><p>Since 1990</p></section>", "<ul><li>One</ul>", "<table><tr><td>x</table>"]
+    rows = [(k, f"http://a.example/{k}", "".join(rng.sample(parts, 3)) + f"<div><p>Story {k}</p></div>" + parts[0] * (k % 2))
+            for k in range(120)]
+    found = [sorted(map(tuple, html_text.extract_text(spark.createDataFrame(order, "page_id int, url string, html string")
+                                                      .repartition(n)).collect())) for order, n in ((rows, 1), (rows[::-1], 7))]
+    assert found[0] == found[1] and all(f"Story {k}" in text for k, _, text in found[0])
+
+
 # ---- tokens
 
 def test_tokens_equal_those_of_the_library(spark, monkeypatch):
@@ -243,3 +259,11 @@ def test_chat_parts_become_placeholders(spark):
     assert "see <!|image|><|image|><|audio|><|attachment|><|im_end|>" in row["formatted"]
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 512), ("audio", "b.wav", 25), ("video", "c", 0)]
     assert row["attachment_tokens"] == 537
+
+
+def test_long_runs_of_numbers_are_read_quickly():
+    rng, field = random.Random(1), pii.SpanField(np.zeros((21, len(pii.KINDS))))
+    text = " ".join(str(rng.randrange(10 ** rng.randint(1, 9))) for _ in range(20_000))
+    began = time.process_time()
+    assert list(field.spans(text)) == []
+    assert time.process_time() - began < 20
