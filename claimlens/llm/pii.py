@@ -154,11 +154,11 @@ class SpanField:
             for first in range(1, len(run) + 1, SCORED_ENDS):
                 ends = range(first, min(first + SCORED_ENDS, len(run) + 1))
                 cells = [cell for j in ends for cell in candidates(text, run, j)]
-                scores = np.array([span_features(text[start:end], j - i, before if i == 0 else "")
-                                   for i, j, start, end in cells]).reshape(len(cells), -1)
-                scores = scores @ self.weights if cells else scores
-                kinds = scores.argmax(1).tolist() if cells else []
-                top, at = scores.max(1).tolist() if cells else [], 0
+                kinds, top, at = [], [], 0
+                if cells:
+                    scores = np.array([span_features(text[start:end], j - i, before if i == 0 else "")
+                                       for i, j, start, end in cells]) @ self.weights
+                    kinds, top = scores.argmax(1).tolist(), scores.max(1).tolist()
                 for j in ends:
                     best[j] = best[j - 1]
                     while at < len(cells) and cells[at][1] == j:

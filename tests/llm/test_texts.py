@@ -265,5 +265,5 @@ def test_long_runs_of_numbers_are_read_quickly():
     rng, field = random.Random(1), pii.SpanField(np.zeros((21, len(pii.KINDS))))
     text = " ".join(str(rng.randrange(10 ** rng.randint(1, 9))) for _ in range(20_000))
     began = time.process_time()
-    assert list(field.spans(text)) == []
+    assert list(field.spans(text)) == list(field.spans("a " + "7" * 40 + " b")) == []
     assert time.process_time() - began < 20
