@@ -26,9 +26,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    docs = _table(spark, sf_dir, "documents")
-    found = docs.select("doc_id", decontamination.contamination(
-        docs["text"], _table(spark, sf_dir, "benchmark"), window=10).alias("found"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(docs, _table(spark, sf_dir, "benchmark"), window=10, name="found")
     return found.select(
         "doc_id", "found.n_words", F.size("found.hits").cast("long").alias("n_hit"),
         F.size("found.items").cast("long").alias("n_items"),

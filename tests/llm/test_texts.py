@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from claimlens.llm import byte_bpe, chat, decontamination, html_text, licenses, pii
+from claimlens.llm import byte_bpe, chat, decontamination, html_text, licenses, pii, queries
 
 ODD_TEXTS = [None, "", " ", "\n\n  x", "It's  we'll 12³ ½ — naïve çà", "日本語 テキスト 123", "a" * 5000, "😀😀 ok\r\n\tend  ",
              "same words same words", "same words same words", "\x1c\x85  x"]
@@ -159,7 +160,7 @@ def test_contamination_and_both_removals(spark, monkeypatch):
     docs = spark.createDataFrame([(k, t, "h") for k, t in enumerate(texts)], "doc_id int, text string, hits string")
     for slice_chars in (16_000_000, 5):  # in one scan, and in several
         monkeypatch.setattr(decontamination, "SLICE_CHARS", slice_chars)
-        found = docs.select("doc_id", decontamination.contamination(docs["text"], benchmark).alias("f")).collect()
+        found = decontamination.with_leaks(docs, benchmark, name="f").collect()
         got = {r["doc_id"]: (r["f"]["n_words"], len(r["f"]["hits"]), sorted(r["f"]["items"])) for r in found}
         assert got == {0: (12, 10, ["1"]), 1: (4, 2, ["2"]), 2: (2, 0, []), 3: (0, 0, []), 4: (0, 0, []), 5: (9, 0, []),
                        6: (13, 13, ["1", "2"])}
@@ -168,6 +169,34 @@ def test_contamination_and_both_removals(spark, monkeypatch):
     cut = {r["doc_id"]: r["text"] for r in decontamination.without_contaminated_spans(docs, benchmark).collect()}
     assert (cut[0], cut[1], cut[2], cut[3], cut[6]) == ("Start. ! end", "a  b", "clean text", None, "")
     assert decontamination.without_contaminated_documents(docs, benchmark.limit(0)).count() == len(texts)
+    assert decontamination.without_contaminated_documents(docs.limit(0), benchmark).count() == 0
+
+
+def test_benchmark_leaks_equal_a_comparison_of_all_windows(spark, tmp_path, monkeypatch):
+    """Texts of three different words only, so that windows recur within items, across items and in documents."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["a", "b", "Ç"], k=draw.randrange(40))) for _ in range(90)]
+    items = [(str(k % 25), t) for k, t in enumerate(texts[:30])]
+    docs = [(k, t) for k, t in enumerate([*texts[30:], None, texts[0], texts[0]])]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def expected(text):
+        words, hits, ids = (text or "").lower().split(), set(), set()
+        for item, own in items:
+            own = own.lower().split()
+            size = min(10, len(own))
+            for at in range(len(words) - size + 1) if size else ():
+                if any(own[k:k + size] == words[at:at + size] for k in range(len(own) - size + 1)):
+                    hits.update(range(at, at + size))
+                    ids.add(item)
+        return len(words), len(hits), len(ids), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest(), bool(hits)
+
+    for slice_chars in (16_000_000, 400):
+        monkeypatch.setattr(decontamination, "SLICE_CHARS", slice_chars)
+        found = queries.benchmark_leaks(spark, str(tmp_path))
+        assert found.columns == ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+        assert {r[0]: tuple(r[1:]) for r in found.collect()} == {k: expected(t) for k, t in docs}
 
 
 # ---- personal data (all values are made up)
