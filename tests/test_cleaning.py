@@ -134,3 +134,21 @@ def test_backfill_with_plausible_years(spark):
     bounded = [(r["service_date_invalid"], r["service_date"]) for r in
                C.backfill_service_date(df, min_year=2000, max_year=2030).collect()]
     assert bounded == [(1, dt.datetime(2022, 1, 5)), (0, dt.datetime(2022, 1, 1)), (1, dt.datetime(2022, 1, 5))]
+
+
+def test_dates_are_cut_by_position(spark):
+    """One pattern match per layout is enough; the parts of a date need no further ones."""
+    from pyspark.sql import functions as F
+
+    from claimlens.functions.columns import parse_amount, parse_day_first
+
+    texts = ["05/11/2021", "05/11/2021 23:59", "2021-11-05", "05-11-2021", "29/02/2021", "05/11/2021 24:00", "5/11/2021",
+             "05/11/2021\n", " 05/11/2021", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.select("i", parse_day_first(F.col("t")).alias("d"))
+    assert "regexp_extract" not in parsed._jdf.queryExecution().analyzed().toString()
+    found = [str(r["d"]) if r["d"] else None for r in parsed.orderBy("i").collect()]
+    day = "2021-11-05 00:00:00"
+    assert found == [day, "2021-11-05 23:59:00", day, day] + [None] * 7
+    amounts = spark.createDataFrame([("\t KES 1,200.50\r\n",), ("1 2",)], "t string").select(parse_amount(F.col("t")))
+    assert [r[0] for r in amounts.collect()] == [1200.5, None]
