@@ -158,3 +158,13 @@ def test_preview_modes(spark):
 def test_impute_median(spark):
     df = spark.createDataFrame([(1.0,), (None,), (4.0,), (2.0,), (None,)], "x double")
     assert sorted(r[0] for r in FE.impute_median(df, "x").collect()) == [1.0, 2.0, 2.0, 2.0, 4.0]
+
+
+def test_only_small_statistics_are_broadcast(spark):
+    """A statistic of many groups is joined by a shuffle instead of passing through the driver."""
+    from claimlens.functions.joins import sized_broadcast
+
+    for rows, expected in ((1_000, True), (300_000, False)):
+        stats = sized_broadcast(spark.range(rows).withColumnRenamed("id", "k"))
+        assert ("broadcast" in stats._jdf.queryExecution().analyzed().toString()) == expected
+        stats.unpersist()
