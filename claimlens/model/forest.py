@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 
 from claimlens.functions.quantiles import values_at_ranks
 from claimlens.model.scaler import ScalerModel
-from claimlens.model.split import seeded_hash
-from claimlens.session import ship_code_by_value
+from claimlens.model.split import HASH_BITS, seeded_hash
+from claimlens.session import ship_code_by_value, stored
 
 EULER_GAMMA = 0.5772156649
 
@@ -114,11 +114,17 @@ def _grow_trees(pool: Broadcast, features: list[str], psi: int, seed: int, heigh
 
 
 def sample_pool(train: DataFrame, features: Sequence[str], key_cols: Sequence[str], size: int,
-                seed: int) -> np.ndarray:
-    """The feature rows with the ``size`` smallest seeded hashes (all rows when there are fewer)."""
+                seed: int, n_rows: int) -> np.ndarray:
+    """The feature rows with the ``size`` smallest seeded hashes (all rows when there are fewer).
+
+    About twice as many hashes lie below a bound, so that tasks send few rows however many tasks there are.
+    """
     feats = [F.col(f).cast("double").alias(f) for f in features]
     hashed = train.select(seeded_hash(seed, key_cols, "pool").alias("_h"), *feats)
-    rows = hashed.orderBy("_h", *features).limit(size).collect()
+    bound = 2 ** HASH_BITS * 2 * size // n_rows
+    rows = hashed.filter(F.col("_h") < F.lit(bound)).orderBy("_h", *features).limit(size).collect()
+    if len(rows) < min(size, n_rows):
+        rows = hashed.orderBy("_h", *features).limit(size).collect()
     return np.array([tuple(r)[1:] for r in rows], dtype=float).reshape(-1, len(feats))
 
 
@@ -237,12 +243,13 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], contaminatio
     height_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     ship_code_by_value()
     spark = train.sparkSession
-    pool = spark.sparkContext.broadcast(sample_pool(train, feats, keys, n_trees * psi, seed))
+    pool = spark.sparkContext.broadcast(sample_pool(train, feats, keys, n_trees * psi, seed, n))
     parts = max(1, min(n_trees, spark.sparkContext.defaultParallelism * 2))
     node_pdf = spark.range(0, n_trees, 1, parts).mapInPandas(
         _grow_trees(pool, feats, psi, seed, height_limit), NODE_SCHEMA).toPandas()
     model = IsolationForestModel(feats, node_pdf, psi, n_trees, seed, contamination)
-    scored = train.select(raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw"))
+    # The selection reads the scores several times, the trees are traversed once.
+    scored = stored(train.select(raw_score_column(model, [F.col(f).cast("double") for f in feats]).alias("raw")), "raw-scores")
     # Rows strictly below the score at this rank are at most the contamination's share of all rows.
     rank = spark.createDataFrame([(min(math.floor(contamination * n), n - 1),)], "rank long")
     model.offset = float(values_at_ranks(scored, "raw", rank, largest_group=n).first()["value_at_rank"])

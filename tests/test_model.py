@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,7 +114,6 @@ def test_save_and_load_checks_feature_count(spark, trained, scratch):
     path = save_model(spark, trained.model, os.path.join(scratch, "model"))
     loaded = load_model(spark, path, FULL_FEATURES)
     x = [[0.1 * i for i in range(9)], [1.0] * 9]
-    import numpy as np
     assert np.allclose(raw_scores(np.array(x), loaded.arrays()), raw_scores(np.array(x), trained.model.arrays()))
     with pytest.raises(ValueError):
         load_model(spark, path, FULL_FEATURES[:7])
@@ -189,3 +189,14 @@ def test_node_rows_survive_a_plain_session(spark, trained):
         assert plain.filter("feature is not null and leaf_size is not null").count() == 0
     finally:
         spark.conf.set(name, before)
+
+
+def test_pool_needs_few_rows_of_each_task(spark):
+    """Rows with the smallest hashes are found below a bound; many equal hashes need all rows."""
+    from claimlens.model.forest import sample_pool
+    from claimlens.model.split import seeded_hash
+
+    df = spark.range(5000).selectExpr("id", "double(id) v", "0 same")
+    expected = [r["v"] for r in df.orderBy(seeded_hash(3, ["id"], "pool")).limit(40).collect()]
+    assert sample_pool(df, ["v"], ["id"], 40, 3, 5000)[:, 0].tolist() == expected
+    assert len(sample_pool(df, ["v"], ["same"], 40, 3, 5000)) == 40
