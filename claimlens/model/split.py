@@ -51,14 +51,27 @@ def stratified_split(df: DataFrame, label: str, key_cols: Sequence[str] | None =
     The same seed and data give the same split whatever the partitioning or row order.
     """
     keys = list(key_cols) if key_cols else list(df.columns)
-    keyed = df.withColumn("_h", seeded_hash(seed, keys)).withColumn("_h2", seeded_hash(seed, keys, "tie"))
+    return split_by_hashes(df.withColumns(split_hashes(keys, seed)), label, keys, test_size, split_col)
+
+
+def split_hashes(keys: Sequence[str], seed: int = 42) -> dict[str, Column]:
+    """The hashes that place a row in the split, and rows with equal first hashes among each other."""
+    return {"_h": seeded_hash(seed, keys), "_h2": seeded_hash(seed, keys, "tie")}
+
+
+def split_by_hashes(keyed: DataFrame, label: str, keys: Sequence[str], test_size: float = 0.2,
+                    split_col: str = "split") -> DataFrame:
+    """``stratified_split`` of rows that carry their ``split_hashes``, which are dropped.
+
+    The rows are read several times: wide ones are best reduced and stored before.
+    """
     counts = {r[label]: int(r["count"]) for r in keyed.groupBy(label).count().collect()}
     alloc = allocate_test_counts(counts, test_size)
-    spark = df.sparkSession
+    spark = keyed.sparkSession
     wanted = [(c, a - 1) for c, a in alloc.items() if a > 0]
     if not wanted:
         return keyed.withColumn(split_col, F.lit("train")).drop("_h", "_h2")
-    label_type = df.schema[label].dataType
+    label_type = keyed.schema[label].dataType
     ranks = spark.createDataFrame(wanted, T.StructType([T.StructField(label, label_type),
                                                         T.StructField("rank", T.LongType())]))
     cuts = values_at_ranks(keyed, "_h", ranks, by=[label], largest_group=max(counts.values())).collect()

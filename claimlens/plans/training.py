@@ -36,7 +36,7 @@ from claimlens.model.metrics import (
 )
 from claimlens.model.persistence import load_model, load_stats, save_model
 from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
-from claimlens.model.split import null_marked, stratified_split
+from claimlens.model.split import null_marked, split_by_hashes, split_hashes
 from claimlens.operators.frequency import with_claim_frequency
 from claimlens.plans.inputs import BUILDING, feature_table, input_version, stored_once
 from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FEATURE_TABLE_SCHEMA, FULL_FEATURES, LABEL
@@ -82,8 +82,11 @@ def split_feature_table(spark: SparkSession, data_dir: str, test_size: float = 0
 
 def split_features(full: DataFrame, test_size: float = 0.2, seed: int = 42, features=FULL_FEATURES) -> DataFrame:
     """Features, label, ``split`` and compact row keys of a full feature table."""
-    split = stratified_split(full, LABEL, KEY_COLUMNS, test_size, seed)
-    return with_row_hashes(split).select(*features, LABEL, "split", "_rk", "_rk2")
+    # The wide rows are read once, for their hashes; the split reads the narrow rows several times.
+    hashed = with_row_hashes(full).withColumns(split_hashes(KEY_COLUMNS, seed))
+    narrow = stored(hashed.select(*features, LABEL, "_rk", "_rk2", "_h", "_h2"), "hashed-features")
+    split = split_by_hashes(narrow, LABEL, ["_rk", "_rk2"], test_size)
+    return split.select(*features, LABEL, "split", "_rk", "_rk2")
 
 
 def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:

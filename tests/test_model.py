@@ -200,3 +200,10 @@ def test_pool_needs_few_rows_of_each_task(spark):
     expected = [r["v"] for r in df.orderBy(seeded_hash(3, ["id"], "pool")).limit(40).collect()]
     assert sample_pool(df, ["v"], ["id"], 40, 3, 5000)[:, 0].tolist() == expected
     assert len(sample_pool(df, ["v"], ["same"], 40, 3, 5000)) == 40
+
+
+def test_split_reads_the_wide_rows_once(spark, folder):
+    """After its hashes are stored, the split no longer reads the cleaned columns."""
+    split = TR.split_features(feature_table(spark, folder))
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "hash_claim_no" not in plan and "_rk" in plan
