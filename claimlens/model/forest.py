@@ -212,6 +212,58 @@ def raw_scores(x: np.ndarray, arrays: tuple, chunk: int = 512) -> np.ndarray:
     return out
 
 
+def swapped_scores(x: np.ndarray, donors: np.ndarray, arrays: tuple, chunk: int = 256) -> np.ndarray:
+    """Raw scores of each row of ``x`` with one feature taken from the same row of ``donors``, a column per feature.
+
+    A changed row takes the path of the row itself down to the first node that tests the changed feature and where
+    the donor goes the other way. Only the paths from there on are followed separately. Sums are taken in another
+    order than in ``raw_scores``, so the last digits may differ.
+    """
+    feat, thr, left, value, roots, levels, c_psi = arrays
+    (n, d), trees = x.shape, len(roots)
+    out = np.empty((n, d))
+    for lo in range(0, n, chunk):
+        own, other = np.ascontiguousarray(x[lo:lo + chunk]), np.ascontiguousarray(donors[lo:lo + chunk])
+        m = len(own)
+        changed = np.repeat(own[:, None, :], d, axis=1)
+        changed[:, np.arange(d), np.arange(d)] = other
+        own, other, changed = own.ravel(), other.ravel(), changed.ravel()
+        row_base = np.repeat(np.arange(m, dtype=np.int64) * d, trees)
+        at = np.tile(roots, m)
+        parted = np.zeros(m * trees * d, dtype=bool)
+        # Per separate path: its node, where its changed row starts in ``changed``, and its place in ``at``.
+        node = start = place = np.empty(0, dtype=np.int64)
+        for _ in range(levels):
+            node = left[node] + (changed[start + feat[node]] >= thr[node])
+            cell, limit = row_base + feat[at], thr[at]
+            right = own[cell] >= limit
+            new = np.flatnonzero(right != (other[cell] >= limit))
+            path = new * d + feat[at[new]]
+            first = ~parted[path]
+            new = new[first]
+            parted[path[first]] = True
+            at = left[at]
+            node = np.concatenate([node, at[new] + ~right[new]])
+            start = np.concatenate([start, cell[new] * d])
+            place = np.concatenate([place, new])
+            at += right
+        paths = value[at]
+        change = np.bincount(start // d, weights=value[node] - paths[place], minlength=m * d).reshape(m, d)
+        mean_path = (paths.reshape(m, trees).sum(axis=1)[:, None] + change) / trees
+        out[lo:lo + m] = -np.power(2.0, -mean_path / (c_psi if c_psi > 0 else 1.0))
+    return out
+
+
+def swapped_anomalies(x: np.ndarray, donors: np.ndarray, arrays: tuple, offset: float) -> np.ndarray:
+    """Whether each changed row of ``swapped_scores`` is an anomaly; scores next to the offset are taken anew."""
+    scores = swapped_scores(x, donors, arrays)
+    rows, features = np.nonzero(np.abs(scores - offset) < 1e-9)
+    close = x[rows]
+    close[np.arange(len(rows)), features] = donors[rows, features]
+    scores[rows, features] = raw_scores(close, arrays)
+    return scores < offset
+
+
 def raw_score_column(model: IsolationForestModel, cols: Sequence[Column]) -> Column:
     """A vectorised (Arrow) UDF column of raw scores over already-scaled feature columns."""
     ship_code_by_value()

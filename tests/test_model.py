@@ -191,6 +191,21 @@ def test_node_rows_survive_a_plain_session(spark, trained):
         spark.conf.set(name, before)
 
 
+def test_rows_with_one_swapped_feature_score_like_whole_rows(trained):
+    """One traversal gives the scores of all rows in which one feature comes from another row."""
+    from claimlens.model.forest import swapped_anomalies, swapped_scores
+
+    rng, arrays = np.random.default_rng(1), trained.model.arrays()
+    x, donors = rng.normal(0, 2, (300, 9)), rng.normal(0, 2, (300, 9))
+    donors[::3] = x[::3]
+    changed = np.repeat(x[:, None, :], 9, axis=1)
+    changed[:, np.arange(9), np.arange(9)] = donors
+    whole = raw_scores(changed.reshape(-1, 9), arrays).reshape(-1, 9)
+    assert np.allclose(swapped_scores(x, donors, arrays), whole, rtol=0, atol=1e-12)
+    for offset in (trained.model.offset, whole[1, 2], whole[7, 0]):
+        assert (swapped_anomalies(x, donors, arrays, offset) == (whole < offset)).all()
+
+
 def test_pool_needs_few_rows_of_each_task(spark):
     """Rows with the smallest hashes are found below a bound; many equal hashes need all rows."""
     from claimlens.model.forest import sample_pool
