@@ -33,6 +33,13 @@ def split_events(source: str, target: str, parts: int) -> list[str]:
     return paths
 
 
+def deliver(paths, source):
+    """Copy files into ``source`` a second apart by their names: a stream reads files of the same time in any order."""
+    for p in paths:
+        at = 1_700_000_000 + int(os.path.basename(p)[5:8])
+        os.utime(shutil.copy(p, source), (at, at))
+
+
 def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -58,12 +65,10 @@ def test_state_stream_equals_batch_across_batches_and_restart(spark, scratch, ev
     staged = os.path.join(scratch, "staged")
     paths = split_events(events_path, staged, 4)
     os.makedirs(source)
-    for p in paths[:2]:
-        shutil.copy(p, source)
+    deliver(paths[:2], source)
     root, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     run_claim_state_stream(spark, source, root, ckpt, max_files_per_trigger=1)
-    for p in paths[2:]:
-        shutil.copy(p, source)
+    deliver(paths[2:], source)
     run_claim_state_stream(spark, source, root, ckpt, max_files_per_trigger=1)
     expected = latest_claim_state(spark.read.parquet(events_path))
     assert rows(current_states(spark, root), STATE_COLUMNS) == rows(expected, STATE_COLUMNS)
@@ -77,8 +82,7 @@ def test_score_stream_matches_batch_rules(spark, scratch, events_path, data_root
     source = os.path.join(scratch, "in")
     paths = split_events(events_path, os.path.join(scratch, "staged"), 3)
     os.makedirs(source)
-    for p in paths:
-        shutil.copy(p, source)
+    deliver(paths, source)
     root, ckpt = os.path.join(scratch, "flags"), os.path.join(scratch, "ckpt")
     run_score_stream(spark, source, flags, model, stats, root, ckpt, max_files_per_trigger=1)
     out = {r["claim_id"]: r for r in current_flags(spark, root).collect()}
