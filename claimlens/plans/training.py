@@ -37,6 +37,7 @@ from claimlens.model.metrics import (
 from claimlens.model.persistence import load_model, load_stats, save_model
 from claimlens.model.scaler import fit_standard_scaler, scaler_aggregates, scaler_from_row
 from claimlens.model.split import null_marked, split_by_hashes, split_hashes
+from claimlens.operators.features import benefit_benchmarks
 from claimlens.operators.frequency import with_claim_frequency
 from claimlens.plans.inputs import BUILDING, feature_table, input_version, stored_once
 from claimlens.schemas import CLEAN_COLUMNS, FEATURE_SETS, FEATURE_TABLE_SCHEMA, FULL_FEATURES, LABEL
@@ -166,26 +167,33 @@ def evaluate_variant(split: DataFrame, variant: str, seed: int = 42, n_trees: in
     return model, report, importances
 
 
-STATISTICS = ("provider", "member", "benefit")
+def provider_statistics(full: DataFrame) -> DataFrame:
+    """Mean inflation ratio and line count of each provider."""
+    return (full.filter(F.col("provider_name").isNotNull()).groupBy("provider_name")
+                .agg(F.avg("invoice_inflation_ratio").alias("provider_avg_inflation"),
+                     F.count("hash_claim_no").cast(T.LongType()).alias("provider_claim_count")))
+
+
+def member_statistics(full: DataFrame) -> DataFrame:
+    """Line count of each member."""
+    return (full.groupBy("hash_membership_no")
+                .agg(F.count("hash_claim_no").cast(T.LongType()).alias("member_claim_count")))
+
+
+#: How each group statistic is taken. Medians read the claims several times, so a table is made only where it is used.
+STATISTICS = {"provider": provider_statistics, "member": member_statistics, "benefit": benefit_benchmarks}
 
 
 def saved_statistics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Training group statistics of the claim export, written once per run."""
     return {name: stored_once(spark, data_dir, f"statistics-{name}",
-                              lambda name=name: training_statistics(feature_table(spark, data_dir))[name])
-            for name in STATISTICS}
+                              lambda statistic=statistic: statistic(feature_table(spark, data_dir)))
+            for name, statistic in STATISTICS.items()}
 
 
 def training_statistics(full: DataFrame) -> dict[str, DataFrame]:
     """Group statistics of the training claims, saved with the model for scoring new claims."""
-    from claimlens.operators.features import benefit_benchmarks
-
-    provider = (full.filter(F.col("provider_name").isNotNull()).groupBy("provider_name")
-                    .agg(F.avg("invoice_inflation_ratio").alias("provider_avg_inflation"),
-                         F.count("hash_claim_no").cast(T.LongType()).alias("provider_claim_count")))
-    member = (full.groupBy("hash_membership_no")
-                  .agg(F.count("hash_claim_no").cast(T.LongType()).alias("member_claim_count")))
-    return {"provider": provider, "member": member, "benefit": benefit_benchmarks(full)}
+    return {name: statistic(full) for name, statistic in STATISTICS.items()}
 
 
 def report_frame(spark: SparkSession, reports: list[dict]) -> DataFrame:

@@ -222,3 +222,14 @@ def test_split_reads_the_wide_rows_once(spark, folder):
     split = TR.split_features(feature_table(spark, folder))
     plan = split._jdf.queryExecution().optimizedPlan().toString()
     assert "hash_claim_no" not in plan and "_rk" in plan
+
+
+def test_saved_statistics_take_the_medians_once(spark, folder, monkeypatch):
+    from claimlens.operators import features as FE
+
+    feature_table(spark, folder)
+    calls, quantiles = [], FE.exact_quantiles
+    monkeypatch.setattr(FE, "exact_quantiles", lambda *a, **k: calls.append(a) or quantiles(*a, **k))
+    monkeypatch.setattr(TR, "stored_once", lambda spark, data_dir, name, build: build())
+    assert set(TR.saved_statistics(spark, folder)) == {"provider", "member", "benefit"}
+    assert len(calls) == 1
