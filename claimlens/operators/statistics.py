@@ -36,9 +36,14 @@ def export_statistics(cleaned: DataFrame) -> DataFrame:
 
 
 def merge_statistics(saved: DataFrame, more: DataFrame) -> DataFrame:
-    """The statistics of all lines that either table was made from."""
-    return saved.unionByName(more).groupBy(*KEYS).agg(
-        *[F.sum(c).alias(c) for c in COUNTS], *[F.kll_merge_agg_double(c, SKETCH_SIZE).alias(c) for c in SKETCHES])
+    """The statistics of all lines that either table was made from.
+
+    Each table has a group once. A group that only one of them has is taken over without opening its sketches.
+    """
+    added = more.select(*KEYS, *[F.col(c).alias(f"more_{c}") for c in COUNTS + SKETCHES])
+    counts = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in COUNTS]
+    sketches = [F.coalesce(F.kll_sketch_merge_double(c, f"more_{c}"), c, f"more_{c}").alias(c) for c in SKETCHES]
+    return saved.join(added, KEYS, "full_outer").select(*KEYS, *counts, *sketches)
 
 
 def _median(sketch: str, values: str) -> Column:

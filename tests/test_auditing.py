@@ -49,6 +49,20 @@ def test_merged_exports_equal_one_export(spark, folder, scratch):
     assert ST.lookup_tables(saved)["member"].columns == ["hash_membership_no", "member_claim_count"]
 
 
+def test_groups_of_one_export_keep_their_sketches(spark):
+    columns = "provider_name string, hash_membership_no string, benefit_code string, invoice_amount double, settled_amount double"
+    saved, more = (ST.export_statistics(spark.createDataFrame(rows, columns)) for rows in (
+        [("a", "m1", "x", 10.0, 5.0), ("a", "m2", None, None, 5.0)], [("a", "m3", "x", 30.0, 10.0), (None, "m3", "y", 8.0, 0.0)]))
+    merged = ST.merge_statistics(saved, more)
+    # Opening and writing the sketches of every group anew, at each export, takes far longer than the export itself.
+    assert "kll_merge_agg" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r["kind"], r["group_key"]): tuple(r)[2:] for r in ST.readable_statistics(merged).collect()}
+    assert found == {
+        ("all", ""): (4, 2, 2.5, 2.0, 10.0), ("provider", "a"): (3, 2, 2.5, 2.0, 10.0),
+        ("member", "m1"): (1, 1, 2.0, 2.0, 10.0), ("member", "m2"): (1, 0, None, None, None),
+        ("member", "m3"): (2, 1, 3.0, 3.0, 8.0), ("benefit", "x"): (2, 2, 2.5, 2.0, 10.0), ("benefit", "y"): (1, 0, None, None, 8.0)}
+
+
 def test_members_keep_their_numbers(spark, folder, scratch):
     root = os.path.join(scratch, "members")
     full = {r["member_no"]: r for r in auditing.run_member_dictionary(spark, folder, root).collect()}
