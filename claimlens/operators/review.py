@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from claimlens.functions.ranking import global_positions
 from claimlens.schemas import FLAG_COLUMNS, REVIEW_DECISIONS
+from claimlens.session import stored
 
 
 def risk_level(rule_flag: Column, ml_flag: Column, score: Column, threshold: float = -0.1) -> Column:
@@ -144,10 +145,12 @@ def upsert_flags(current: DataFrame, updates: DataFrame, check: bool = True) ->
     """One row per claim: an update replaces the claim's row but keeps its first creation time.
 
     Exact repeated update rows count once; two different update rows for one claim are an
-    error (checked with one aggregate when ``check`` is set).
+    error (checked with one aggregate when ``check`` is set). The updates are written before
+    the check, so that claims are scored once and not again for the merge.
     """
     upd = updates.select(*FLAG_COLUMNS).dropDuplicates()
     if check:
+        upd = stored(upd, "flag-updates")
         clash = upd.groupBy("claim_id").count().filter(F.col("count") > 1).limit(1).collect()
         if clash:
             raise ValueError(f"claim {clash[0]['claim_id']} has two different update rows")

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.operators import events as EV
 from claimlens.operators import review as RV
@@ -112,6 +113,20 @@ def test_upsert_keeps_creation_time_and_is_idempotent(spark):
         RV.upsert_flags(current, clash)
 
 
+def test_upsert_scores_each_update_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(claim_id):
+        scored.add(1)
+        return float(claim_id)
+
+    updates = flags_frame(spark, [flag(i) for i in range(5)]).withColumn("anomaly_score", score("claim_id"))
+    rows = RV.upsert_flags(flags_frame(spark, [flag(7)]), updates).collect()
+    assert {r["claim_id"]: r["anomaly_score"] for r in rows if r["claim_id"] < 5} == {i: float(i) for i in range(5)}
+    assert scored.value == 5
+
+
 def test_record_overrides(spark):
     flags = flags_frame(spark, [flag(1, level="HIGH"), flag(2, level="MEDIUM")])
     t = dt.datetime(2025, 3, 1)
