@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ def test_backfill_with_plausible_years(spark):
 
 
 def test_dates_are_cut_by_position(spark):
-    """One pattern match per layout is enough; the parts of a date need no further ones."""
+    """Pattern matches only check the layout; the parts of a date need no further ones."""
     from pyspark.sql import functions as F
 
     from claimlens.functions.columns import parse_amount, parse_day_first
@@ -152,3 +153,23 @@ def test_dates_are_cut_by_position(spark):
     assert found == [day, "2021-11-05 23:59:00", day, day] + [None] * 7
     amounts = spark.createDataFrame([("\t KES 1,200.50\r\n",), ("1 2",)], "t string").select(parse_amount(F.col("t")))
     assert [r[0] for r in amounts.collect()] == [1200.5, None]
+
+
+def test_cleaning_runs_as_compiled_code(spark, scratch, capsys):
+    """The JVM only compiles methods of up to 8,000 bytes; larger ones are interpreted for every claim line."""
+    raw_frame(spark, [raw_row()]).write.parquet(f"{scratch}/export")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        C.clean_claims(load_raw_claims(spark, f"{scratch}/export")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_blanks_around_amounts_and_incomplete_dates(spark):
+    amounts = spark.createDataFrame([("\t1,250.5 KES\r\n",), ("\xa012",), ("1 2",), ("12d",), ("\x1f12",), ("-" + "9" * 400,)], "v string")
+    assert [r[0] for r in amounts.select(parse_amount(F.col("v"))).collect()] == [1250.5] + [None] * 5
+    dates = spark.createDataFrame([("01-02-2020 10:00",), ("01/02-2020",), ("01/02/2020 24:00",), ("2020-02-30",)], "v string")
+    assert [r[0] for r in dates.select(parse_day_first(F.col("v"))).collect()] == [None] * 4
